@@ -94,8 +94,8 @@ def keyed_tables(spark: SparkSession, data_dir: str, names: list[str],
     return found
 
 
-LOG_SCHEMA = T.StructType.fromDDL(
-    "run_id string, last_update timestamp_ntz, status string, leagues_updated array<string>")
+LOG_SCHEMA = "run_id string, last_update timestamp_ntz, status string, " \
+    "leagues_updated array<string>"
 
 
 def append_ingestion_log(spark: SparkSession, log_path: str, run_id: str,

@@ -19,13 +19,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table by name from ``data_dir`` with its declared schema."""
-    schema = schemas.TABLES.get(name)
+    schema = schemas.table_schema(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) for streaming a table's files.
+
+    A table stored as a folder of Parquet parts is streamed as that folder;
+    a table stored as a single file is streamed from its parent folder,
+    filtered to its file name.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return data_dir.rstrip("/"), f"{name}.parquet"
+
+
 class Tables:
     """Lazy accessors for the tables of one data folder."""
 
