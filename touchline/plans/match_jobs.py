@@ -76,3 +76,157 @@ def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.operators import ml
     res = M.results(Tables(spark, data_dir).matches)
     return ml.assign_split(res).select("match_id", "is_test")
+
+
+# --- reference SQL (DuckDB, over views named like the tables) -------------
+
+CURRENT_MATCHES_SQL = """
+SELECT match_id, league_id, season, stage, match_date, home_id, away_id,
+       home_goals, away_goals, loaded_at
+FROM matches
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1
+"""
+
+RESULTS_SQL = f"""
+SELECT * FROM ({CURRENT_MATCHES_SQL}) cur
+WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
+  AND home_goals >= 0 AND away_goals >= 0 AND home_id <> away_id
+"""
+
+MATCH_OUTCOME_LABELS_SQL = f"""
+SELECT match_id, home_id, away_id, home_goals, away_goals,
+       CASE WHEN home_goals IS NULL OR away_goals IS NULL OR home_goals < 0
+                 OR away_goals < 0 THEN NULL
+            WHEN home_goals > away_goals THEN 'win'
+            WHEN home_goals = away_goals THEN 'draw' ELSE 'loss' END AS home_label,
+       CASE WHEN home_goals IS NULL OR away_goals IS NULL OR home_goals < 0
+                 OR away_goals < 0 THEN NULL
+            WHEN home_goals < away_goals THEN 'win'
+            WHEN home_goals = away_goals THEN 'draw' ELSE 'loss' END AS away_label
+FROM ({CURRENT_MATCHES_SQL}) cur
+"""
+
+MATCH_ROW_VALIDATION_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL}),
+flags AS (
+  SELECT c.*, 'self_match' AS reason FROM cur c WHERE home_id = away_id
+  UNION ALL
+  SELECT c.*, 'unknown_home' FROM cur c
+  WHERE NOT EXISTS (SELECT 1 FROM teams t WHERE t.team_id = c.home_id)
+  UNION ALL
+  SELECT c.*, 'unknown_away' FROM cur c
+  WHERE NOT EXISTS (SELECT 1 FROM teams t WHERE t.team_id = c.away_id)
+  UNION ALL
+  SELECT c.*, 'negative_goals' FROM cur c WHERE home_goals < 0 OR away_goals < 0
+  UNION ALL
+  SELECT c.*, 'unplayed' FROM cur c WHERE home_goals IS NULL OR away_goals IS NULL)
+SELECT match_id, reason, home_id, away_id, home_goals, away_goals, loaded_at FROM flags
+"""
+
+TEAM_MATCHES_SQL = f"""
+WITH r AS ({RESULTS_SQL}),
+sides AS (
+  SELECT match_id, home_id AS team_id, true AS is_home, away_id AS opponent_id, league_id,
+         season, match_date, home_goals AS goals_for, away_goals AS goals_against FROM r
+  UNION ALL
+  SELECT match_id, away_id, false, home_id, league_id, season, match_date,
+         away_goals, home_goals FROM r)
+SELECT *,
+       CASE WHEN goals_for > goals_against THEN 'win'
+            WHEN goals_for = goals_against THEN 'draw' ELSE 'loss' END AS outcome,
+       CAST(CASE WHEN goals_for > goals_against THEN 3
+                 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS INTEGER) AS points,
+       CASE WHEN goals_for > goals_against THEN 1.0
+            WHEN goals_for = goals_against THEN 0.5 ELSE 0.0 END::DOUBLE AS score
+FROM sides
+"""
+
+HEAD_TO_HEAD_PROBABILITIES_SQL = f"""
+SELECT home_id, away_id, count(*) AS matches,
+       avg(CASE WHEN home_goals > away_goals THEN 1.0 ELSE 0.0 END)::DOUBLE AS home_win,
+       avg(CASE WHEN home_goals = away_goals THEN 1.0 ELSE 0.0 END)::DOUBLE AS draw,
+       avg(CASE WHEN home_goals < away_goals THEN 1.0 ELSE 0.0 END)::DOUBLE AS away_win
+FROM ({RESULTS_SQL}) r GROUP BY home_id, away_id
+"""
+
+PAIR_SCORE_RATE_SQL = f"""
+SELECT least(home_id, away_id) AS team_a, greatest(home_id, away_id) AS team_b,
+       count(*) AS matches,
+       avg(CASE WHEN home_goals > away_goals THEN 1.0
+                WHEN home_goals = away_goals THEN 0.5 ELSE 0.0 END)::DOUBLE AS host_score_rate
+FROM ({RESULTS_SQL}) r GROUP BY 1, 2
+"""
+
+SEASON_STANDINGS_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+agg AS (
+  SELECT league_id, season, team_id, count(*) AS played,
+         sum(CASE WHEN outcome = 'win' THEN 1 ELSE 0 END) AS wins,
+         sum(CASE WHEN outcome = 'draw' THEN 1 ELSE 0 END) AS draws,
+         sum(CASE WHEN outcome = 'loss' THEN 1 ELSE 0 END) AS losses,
+         sum(goals_for) AS goals_for, sum(goals_against) AS goals_against
+  FROM tm GROUP BY 1, 2, 3),
+ls AS (SELECT DISTINCT league_id, season FROM ({RESULTS_SQL}) r),
+members AS (
+  SELECT ls.league_id, ls.season, t.team_id FROM ls JOIN teams t USING (league_id)
+  UNION
+  SELECT league_id, season, team_id FROM agg)
+SELECT m.league_id, m.season, m.team_id,
+       CAST(coalesce(played, 0) AS INTEGER) AS played,
+       CAST(coalesce(wins, 0) AS INTEGER) AS wins,
+       CAST(coalesce(draws, 0) AS INTEGER) AS draws,
+       CAST(coalesce(losses, 0) AS INTEGER) AS losses,
+       CAST(coalesce(goals_for, 0) AS INTEGER) AS goals_for,
+       CAST(coalesce(goals_against, 0) AS INTEGER) AS goals_against,
+       CAST(3 * coalesce(wins, 0) + coalesce(draws, 0) AS INTEGER) AS points
+FROM members m LEFT JOIN agg USING (league_id, season, team_id)
+"""
+
+RANKED_SEASON_STANDINGS_SQL = f"""
+SELECT league_id, season,
+       CAST(row_number() OVER (PARTITION BY league_id, season
+                               ORDER BY points DESC, goals_for - goals_against DESC,
+                                        team_id) AS INTEGER) AS position,
+       team_id, played, points, CAST(goals_for - goals_against AS INTEGER) AS goal_difference
+FROM ({SEASON_STANDINGS_SQL}) s
+"""
+
+DISTINCT_TEAM_NAMES_SQL = """
+SELECT team_name, count(*) AS team_ids,
+       CAST(row_number() OVER (ORDER BY team_name COLLATE "binary") AS INTEGER) AS sort_order
+FROM teams WHERE team_name IS NOT NULL GROUP BY team_name
+"""
+
+TEAM_WEIGHTED_FORM_SQL = f"""
+WITH tm AS ({TEAM_MATCHES_SQL}),
+ranked AS (
+  SELECT team_id, points,
+         row_number() OVER (PARTITION BY team_id ORDER BY match_date DESC, match_id DESC) AS i
+  FROM tm),
+f AS (
+  SELECT team_id, count(*) AS n, sum(points / i) / (3 * sum(1.0 / i)) AS form
+  FROM ranked WHERE i <= 5 GROUP BY team_id)
+SELECT t.team_id, CAST(coalesce(n, 0) AS INTEGER) AS matches_used,
+       coalesce(form, 0.0)::DOUBLE AS form
+FROM teams t LEFT JOIN f USING (team_id)
+"""
+
+TEAMS_IN_LEAGUE_SQL = """
+SELECT team_id, team_name, league_id, league_name FROM teams
+WHERE league_key = (SELECT league_key FROM teams ORDER BY team_id LIMIT 1)
+"""
+
+ENCODED_OUTCOME_LABELS_SQL = f"""
+SELECT match_id, label,
+       CAST(CASE label WHEN 'draw' THEN 0 WHEN 'loss' THEN 1 ELSE 2 END AS INTEGER) AS label_code
+FROM (SELECT match_id, CASE WHEN home_goals > away_goals THEN 'win'
+                            WHEN home_goals = away_goals THEN 'draw' ELSE 'loss' END AS label
+      FROM ({RESULTS_SQL}) r) x
+"""
+
+TRAIN_TEST_ASSIGNMENT_SQL = f"""
+SELECT match_id,
+       ('0x' || substr(md5('42:' || CAST(match_id AS VARCHAR)), 1, 8))::BIGINT < 858993459
+         AS is_test
+FROM ({RESULTS_SQL}) r
+"""
