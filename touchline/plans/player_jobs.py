@@ -172,3 +172,280 @@ def player_market_report(spark: SparkSession, data_dir: str,
         report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
         summary.append((name, spark.read.option("header", True).csv(path).count(), path))
     return spark.createDataFrame(summary, "report string, rows bigint, path string")
+
+
+# --- reference SQL (DuckDB, over views named like the tables) -------------
+
+def _columns(table: str) -> list[tuple[str, str]]:
+    """(name, type) of a flat declared table layout."""
+    from touchline import schemas
+    pairs = [p.strip().split(" ", 1) for p in schemas.ddl(table).split(",")]
+    return [(n, t) for n, t in pairs]
+
+
+_P = [n for n, _ in _columns("PLAYERS")]
+_V = [n for n, _ in _columns("PLAYER_VALUATIONS")]
+_T = [n for n, _ in _columns("TRANSFERS")]
+_TRANSFER_ORDER = ["transfer_date", "transfer_fee", "to_club_id", "from_club_id",
+                   "transfer_season", "from_club_name", "to_club_name", "market_value_in_eur",
+                   "player_name"]
+
+
+def _desc(cols: list[str], alias: str = "") -> str:
+    return ", ".join(f"{alias}{c} DESC NULLS LAST" for c in cols)
+
+
+CLEAN_PLAYERS_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(height_in_cm) THEN NULL ELSE height_in_cm END AS height_in_cm)
+FROM players WHERE player_id IS NOT NULL
+"""
+
+DEDUPE_PLAYERS_BY_KEY_SQL = f"""
+SELECT * FROM ({CLEAN_PLAYERS_SQL}) p
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_P)}) = 1
+"""
+
+LATEST_PLAYER_VALUATION_SQL = f"""
+SELECT * FROM player_valuations WHERE player_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_V[1:])}) = 1
+"""
+
+_RANKED_VALUATIONS_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_V[1:])}) AS rk
+FROM (SELECT DISTINCT * FROM player_valuations WHERE player_id IS NOT NULL) v
+"""
+
+RECENT_CLUB_HISTORY_SQL = f"""
+SELECT player_id, list(current_club_id ORDER BY rk) AS club_history,
+       list(market_value_in_eur ORDER BY rk) AS value_history
+FROM ({_RANKED_VALUATIONS_SQL}) r WHERE rk <= 5 GROUP BY player_id
+"""
+
+_RANKED_TRANSFERS_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_TRANSFER_ORDER)}) AS rk
+FROM (SELECT DISTINCT * FROM transfers WHERE player_id IS NOT NULL) t
+"""
+
+PLAYER_MAX_TRANSFER_FEE_SQL = f"""
+SELECT player_id,
+       coalesce(list(transfer_fee ORDER BY rk) FILTER (WHERE rk <= 5 AND transfer_fee IS NOT NULL),
+                []::DOUBLE[]) AS fee_history,
+       max(transfer_fee) FILTER (WHERE rk <= 5) AS max_transfer_fee
+FROM ({_RANKED_TRANSFERS_SQL}) r GROUP BY player_id
+"""
+
+_AGE_EXACT = ("(epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us({col}))"
+              " / 1e6 / (365.25 * 86400)")
+
+PLAYER_AGES_SQL = f"""
+SELECT player_id, date_of_birth, {_AGE_EXACT.format(col="date_of_birth")} AS age_exact,
+       CAST(round_even({_AGE_EXACT.format(col="date_of_birth")}, 0) AS BIGINT) AS age
+FROM ({DEDUPE_PLAYERS_BY_KEY_SQL}) p
+"""
+
+
+def _missing_sql(name: str, typ: str, empty: bool) -> str:
+    cond = f"{name} IS NULL"
+    if typ == "double":
+        cond += f" OR isnan({name})"
+    if empty and typ == "string":
+        cond += f" OR {name} = ''"
+    return cond
+
+
+MISSING_VALUE_REPORT_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {_missing_sql(n, t, True)}) "
+    f"AS missing_count, round_even(100.0 * count(*) FILTER (WHERE {_missing_sql(n, t, True)})"
+    f" / count(*), 2)::DOUBLE AS missing_pct FROM players"
+    for n, t in _columns("PLAYERS")) + ") x WHERE missing_count > 0"
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, {i + 1} AS position, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {_missing_sql(n, t, False)}) AS null_count, "
+    f"count(*) AS row_count, {len(_P)} AS column_count FROM players"
+    for i, (n, t) in enumerate(_columns("PLAYERS")))
+
+
+def _text_sql(name: str, typ: str) -> str:
+    if typ == "string":
+        text = name
+    elif typ == "timestamp":
+        text = f"strftime({name}, '%Y-%m-%d %H:%M:%S')"
+    else:
+        text = f"CAST({name} AS VARCHAR)"
+    return f"CASE WHEN {_missing_sql(name, typ, True)} THEN 'N/A' ELSE {text} END AS {name}"
+
+
+EXPORT_FILL_MISSING_SQL = "SELECT " + ", ".join(
+    _text_sql(n, t) for n, t in _columns("PLAYERS")) + " FROM players"
+
+_GREATEST_VALUATIONS_SQL = f"""
+SELECT * FROM player_valuations WHERE player_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_V[1:])}) = 1
+"""
+
+_GREATEST_TRANSFERS_SQL = f"""
+SELECT * FROM transfers WHERE player_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_T[1:])}) = 1
+"""
+
+
+def _player_cols(alias: str) -> str:
+    return ", ".join(f"{alias}.{c} AS stats_{c}" if c in ("current_club_id", "market_value_in_eur")
+                     else f"{alias}.{c}" for c in _P[1:])
+
+
+def _transfer_cols(alias: str) -> str:
+    return ", ".join(f"{alias}.{c} AS transfers_{c}" if c == "market_value_in_eur"
+                     else f"{alias}.{c}" for c in _T[1:])
+
+
+PLAYER_CONSOLIDATION_SQL = f"""
+WITH v AS ({_GREATEST_VALUATIONS_SQL}), p AS ({DEDUPE_PLAYERS_BY_KEY_SQL}),
+t AS ({_GREATEST_TRANSFERS_SQL}),
+vp AS (SELECT coalesce(v.player_id, p.player_id) AS player_id,
+              {", ".join(f"v.{c}" for c in _V[1:])}, {_player_cols("p")}
+       FROM v FULL OUTER JOIN p ON v.player_id = p.player_id)
+SELECT coalesce(vp.player_id, t.player_id) AS player_id, vp.* EXCLUDE (player_id),
+       {_transfer_cols("t")}
+FROM vp FULL OUTER JOIN t ON vp.player_id = t.player_id
+"""
+
+COMBINED_PLAYER_EXPORT_SQL = f"""
+SELECT v.*, {_player_cols("p")}, {_transfer_cols("t")}
+FROM player_valuations v
+JOIN (SELECT * REPLACE (CASE WHEN isnan(height_in_cm) THEN NULL ELSE height_in_cm END
+                        AS height_in_cm) FROM players) p ON p.player_id = v.player_id
+JOIN transfers t ON t.player_id = v.player_id
+WHERE v.player_id IS NOT NULL
+"""
+
+PLAYER_PROFILE_BUILD_SQL = f"""
+WITH v AS (
+  SELECT * FROM player_valuations WHERE player_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_V[1:])}) = 1),
+p AS ({DEDUPE_PLAYERS_BY_KEY_SQL}),
+t AS (
+  SELECT * FROM transfers WHERE player_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY {_desc(_TRANSFER_ORDER)}) = 1),
+clubs AS (SELECT player_id, club_history FROM ({RECENT_CLUB_HISTORY_SQL}) c),
+pos AS (
+  SELECT player_id, coalesce(list_sort(list(DISTINCT sub_position)
+                                      FILTER (WHERE sub_position IS NOT NULL)),
+                             []::VARCHAR[]) AS position_history
+  FROM players WHERE player_id IS NOT NULL GROUP BY player_id),
+fees AS ({PLAYER_MAX_TRANSFER_FEE_SQL})
+SELECT v.*, {_player_cols("p")}, {_transfer_cols("t")},
+       clubs.club_history AS current_club_id_history, pos.position_history,
+       fees.fee_history AS transfer_fee_history,
+       CAST(round_even({_AGE_EXACT.format(col="p.date_of_birth")}, 0) AS BIGINT) AS age,
+       fees.max_transfer_fee
+FROM v JOIN p USING (player_id) JOIN t USING (player_id) JOIN clubs USING (player_id)
+JOIN pos USING (player_id) JOIN fees USING (player_id)
+"""
+
+MARKET_PROFILES_SQL = f"""
+WITH p AS ({DEDUPE_PLAYERS_BY_KEY_SQL}),
+val AS (SELECT player_id, arg_max(market_value_in_eur, (date, market_value_in_eur)) AS value
+        FROM player_valuations WHERE player_id IS NOT NULL GROUP BY player_id),
+fees AS ({PLAYER_MAX_TRANSFER_FEE_SQL})
+SELECT p.player_id, p.sub_position AS position, p.current_club_name AS club, p.name,
+       p.country_of_citizenship AS country, p.date_of_birth, p.height_in_cm, val.value,
+       fees.max_transfer_fee,
+       CAST(round_even({_AGE_EXACT.format(col="p.date_of_birth")}, 0) AS BIGINT) AS age
+FROM p JOIN val USING (player_id) JOIN fees USING (player_id)
+"""
+
+_PROF = f"({MARKET_PROFILES_SQL}) prof"
+
+PLAYER_BASIC_STATS_SQL = f"""
+SELECT count(*) AS total_players, count(DISTINCT club) AS unique_clubs,
+       avg(value)::DOUBLE AS avg_market_value, max(value) AS max_market_value FROM {_PROF}
+"""
+
+POSITION_COUNTS_SQL = f"""
+SELECT position, count(*) AS players,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, position) AS INTEGER) AS rank
+FROM {_PROF} WHERE position IS NOT NULL GROUP BY position
+"""
+
+POSITION_VALUE_STATS_SQL = f"""
+SELECT position, round_even(avg(value), 2)::DOUBLE AS mean_value,
+       round_even(median(value), 2)::DOUBLE AS median_value, count(*) AS value_count
+FROM {_PROF} WHERE position IS NOT NULL GROUP BY position
+"""
+
+VALUE_BY_AGE_SQL = f"""
+SELECT age, avg(value)::DOUBLE AS mean_value, count(*) AS players
+FROM {_PROF} WHERE age IS NOT NULL GROUP BY age
+"""
+
+CLUB_VALUE_STATS_SQL = f"""
+SELECT club, count(*) AS players, round_even(avg(value), 2)::DOUBLE AS mean_value,
+       CAST(sum(value) AS BIGINT) AS total_value
+FROM {_PROF} WHERE club IS NOT NULL GROUP BY club
+"""
+
+VALUE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT value::DOUBLE AS v FROM {_PROF} WHERE value IS NOT NULL),
+s AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 50.0 AS w FROM v),
+b AS (SELECT CASE WHEN hi = lo THEN 1
+                  ELSE least(50, CAST(floor((v - lo) / w) AS INTEGER) + 1) END AS bin
+      FROM v, s),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
+SELECT bins.bin, lo + (bins.bin - 1) * w AS lower, lo + bins.bin * w AS upper,
+       coalesce(c.n, 0) AS players
+FROM bins CROSS JOIN s LEFT JOIN c ON c.bin = bins.bin
+"""
+
+VALUE_BOX_STATS_SQL = f"""
+WITH v AS (SELECT position, value FROM {_PROF} WHERE position IS NOT NULL AND value IS NOT NULL),
+q AS (SELECT position, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v GROUP BY position),
+b AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT b.position, b.q1::DOUBLE AS q1, b.median::DOUBLE AS median, b.q3::DOUBLE AS q3,
+       min(v.value) FILTER (WHERE v.value >= b.lo AND v.value <= b.hi) AS whisker_low,
+       max(v.value) FILTER (WHERE v.value >= b.lo AND v.value <= b.hi) AS whisker_high,
+       count(*) FILTER (WHERE v.value < b.lo OR v.value > b.hi) AS outliers
+FROM b JOIN v USING (position) GROUP BY b.position, b.q1, b.median, b.q3
+"""
+
+_CORR_VARS = ["age", "height_in_cm", "value", "max_transfer_fee"]
+
+VALUE_CORRELATION_MATRIX_SQL = f"WITH d AS (SELECT {', '.join(f'{c}::DOUBLE AS {c}' for c in _CORR_VARS)} FROM {_PROF}) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS var_a, '{b}' AS var_b, "
+    f"CASE WHEN regr_sxx({b}, {a}) * regr_syy({b}, {a}) > 0 "
+    f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS corr, "
+    f"regr_count({b}, {a}) AS pairs FROM d"
+    for a in _CORR_VARS for b in _CORR_VARS)
+
+TOP_VALUABLE_PLAYERS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY value DESC, player_id) AS INTEGER) AS rank,
+         player_id, name, club, value FROM {_PROF} WHERE value IS NOT NULL) x
+WHERE rank <= 10
+"""
+
+TOP_CLUBS_BY_VALUE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_value DESC, club) AS INTEGER) AS rank,
+         club, players, mean_value, total_value FROM ({CLUB_VALUE_STATS_SQL}) c) x
+WHERE rank <= 10
+"""
+
+TOP_NATIONALITIES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, country) AS INTEGER) AS rank,
+         country, count(*) AS players FROM {_PROF} WHERE country IS NOT NULL
+  GROUP BY country) x
+WHERE rank <= 10
+"""
+
+TOP_TRANSFER_FEES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY max_transfer_fee DESC, player_id) AS INTEGER) AS rank,
+         player_id, name, max_transfer_fee FROM {_PROF}
+  WHERE name IS NOT NULL AND max_transfer_fee IS NOT NULL) x
+WHERE rank <= 10
+"""
