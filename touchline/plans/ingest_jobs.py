@@ -88,3 +88,62 @@ def match_row_validation(spark: SparkSession, data_dir: str,
     out = quarantine_dir or job_dir(spark, "match_quarantine", source_tag(data_dir))
     files.write_parquet(flagged, out)
     return spark.read.parquet(out)
+
+
+# --- reference SQL (DuckDB, over views named like the tables) -------------
+
+_GOOD_RESPONSES_SQL = """
+SELECT DISTINCT response_id, league_key, league_name, requested_at,
+       (body::JSON)->'$.response[0].league.standings' AS groups
+FROM standings_responses WHERE status_code = 200 AND json_valid(body)
+"""
+
+_ENTRY_FIELDS_SQL = """
+       e->>'rank' AS rank_text, e->'team'->>'name' AS team_name,
+       (e->>'points')::INTEGER AS points, (e->'all'->>'played')::INTEGER AS played,
+       (e->'all'->>'win')::INTEGER AS win, (e->'all'->>'draw')::INTEGER AS draw,
+       (e->'all'->>'lose')::INTEGER AS lose, (e->>'goalsDiff')::INTEGER AS goals_diff,
+       e->>'form' AS form, try_cast(e->>'update' AS TIMESTAMPTZ) AS last_update
+"""
+
+FLATTEN_STANDINGS_RESPONSES_SQL = f"""
+WITH g AS (SELECT * FROM ({_GOOD_RESPONSES_SQL}) x WHERE json_array_length(groups) > 0),
+e AS (SELECT response_id, league_key, requested_at, league_name AS league,
+             unnest(from_json(groups->0, '["JSON"]')) AS e FROM g)
+SELECT response_id, league_key, requested_at, league, CAST(rank_text AS INTEGER) AS rank,
+       team_name, points, played, win, draw, lose, goals_diff, form, last_update
+FROM (SELECT response_id, league_key, requested_at, league, {_ENTRY_FIELDS_SQL} FROM e) y
+"""
+
+STANDINGS_INGEST_SQL = f"""
+WITH g AS (SELECT * FROM ({_GOOD_RESPONSES_SQL}) x WHERE json_array_length(groups) > 0),
+latest AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY league_key
+                                                      ORDER BY requested_at DESC,
+                                                               response_id DESC) = 1),
+e AS (SELECT league_key, response_id, league_name AS league,
+             unnest(from_json(groups->0, '["JSON"]')) AS e FROM latest)
+SELECT league_key, league, CAST(rank_text AS INTEGER) AS rank, team_name, points, played, win,
+       draw, lose, goals_diff, form, last_update
+FROM (SELECT league_key, league, {_ENTRY_FIELDS_SQL} FROM e) y
+"""
+
+STANDINGS_STREAM_LATEST_SQL = f"""
+WITH g AS (SELECT * FROM ({_GOOD_RESPONSES_SQL}) x WHERE json_array_length(groups) > 0),
+latest AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY league_key
+                                                      ORDER BY requested_at DESC,
+                                                               response_id DESC) = 1),
+e AS (SELECT league_key, response_id, league_name AS league,
+             unnest(from_json(groups->0, '["JSON"]')) AS e FROM latest)
+SELECT league_key, response_id, league, CAST(rank_text AS INTEGER) AS rank, team_name, points,
+       played, win, draw, lose, goals_diff, form, last_update
+FROM (SELECT league_key, response_id, league, {_ENTRY_FIELDS_SQL} FROM e) y
+"""
+
+DATA_FRESHNESS_CHECK_SQL = """
+WITH l AS (SELECT max(last_update) AS last_update FROM ingestion_runs),
+e AS (SELECT last_update,
+             epoch_us(TIMESTAMP '2025-06-01 00:00:00') - epoch_us(last_update) AS us FROM l)
+SELECT last_update, CAST(floor(us / 86400e6) AS BIGINT) AS age_days,
+       CAST(floor((us - 86400e6 * floor(us / 86400e6)) / 3600e6) AS BIGINT) AS age_hours
+FROM e
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import matches as M
 from touchline.operators import ml
+from touchline.plans.match_jobs import RESULTS_SQL
 from touchline.schemas import RATINGS
 from touchline.session import job_dir
 from touchline.sources.tables import Tables
@@ -55,3 +56,48 @@ def outcome_model_training(spark: SparkSession, data_dir: str,
         log.info("%s precision=%s recall=%s f1=%s support=%s", r["class"], r.precision,
                  r.recall, r.f1, r.support)
     return held_out
+
+
+# --- reference SQL (DuckDB, over views named like the tables) -------------
+
+IMPUTE_FEATURE_MEANS_SQL = "SELECT snapshot_id, team_id, " + ", ".join(
+    f"coalesce({c}::DOUBLE, avg({c}) OVER ()) AS {c}" for c in RATINGS) + " FROM team_attributes"
+
+STANDARDIZED_FEATURES_SQL = "WITH f AS (" + IMPUTE_FEATURE_MEANS_SQL + ") SELECT snapshot_id, " + \
+    ", ".join(f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 ELSE "
+              f"({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+              for c in RATINGS) + " FROM f"
+
+OUTCOME_CLASSIFICATION_REPORT_SQL = f"""
+WITH r AS (
+  SELECT match_id, home_id, away_id, match_date,
+         CASE WHEN home_goals > away_goals THEN 'win'
+              WHEN home_goals = away_goals THEN 'draw' ELSE 'loss' END AS label
+  FROM ({RESULTS_SQL}) x),
+p AS (SELECT label, coalesce(lag(label) OVER (PARTITION BY home_id, away_id
+                                              ORDER BY match_date, match_id), 'win') AS pred
+      FROM r),
+k AS (SELECT * FROM (VALUES ('draw'), ('loss'), ('win')) v(class)),
+c AS (
+  SELECT k.class,
+         count(*) FILTER (WHERE p.label = k.class AND p.pred = k.class) AS tp,
+         count(*) FILTER (WHERE p.pred = k.class) AS np,
+         count(*) FILTER (WHERE p.label = k.class) AS support
+  FROM k CROSS JOIN p GROUP BY k.class),
+m AS (
+  SELECT class, CASE WHEN np > 0 THEN tp / np ELSE 0.0 END AS precision,
+         CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall, support FROM c),
+f AS (SELECT *, CASE WHEN precision + recall > 0
+                     THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+      FROM m),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = pred) AS ok FROM p)
+SELECT class, precision::DOUBLE, recall::DOUBLE, f1::DOUBLE, support FROM f
+UNION ALL
+SELECT 'accuracy', NULL, NULL, (ok / n)::DOUBLE, n FROM tot
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT n FROM tot) FROM f
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / (SELECT n FROM tot),
+       sum(recall * support) / (SELECT n FROM tot), sum(f1 * support) / (SELECT n FROM tot),
+       (SELECT n FROM tot) FROM f
+"""
