@@ -74,36 +74,19 @@ def newest_distinct_rows(df: DataFrame, key: str, order: list[str], n: int) -> D
     return top.dropDuplicates([key, "rk"])
 
 
-def _ordered_list(df: DataFrame, key: str, fields: dict[str, Column]) -> DataFrame:
-    """Per key, arrays of the given fields ordered by ``rk``."""
-    packed = df.groupBy(key).agg(F.array_sort(F.collect_list(
-        F.struct(F.col("rk"), *[c.alias(name) for name, c in fields.items()]))).alias("__l"))
-    return packed.select(key, *[F.transform("__l", _field(name)).alias(name)
-                                for name in fields])
-
-
-def _field(name: str):
-    return lambda x: x[name]
-
-
 def recent_club_history(valuations: DataFrame, n: int = PLAYERS.history_entries) -> DataFrame:
     """Clubs and values of each player's ``n`` newest distinct valuations."""
-    v = valuations.filter(F.col("player_id").isNotNull())
-    top = newest_distinct_rows(v, "player_id", VALUATION_ORDER, n)
-    out = _ordered_list(top, "player_id", {"club_history": F.col("current_club_id"),
-                                           "value_history": F.col("market_value_in_eur")})
-    return out
+    return valuation_summary(valuations, n).select(
+        "player_id",
+        F.transform("recent", lambda x: x["current_club_id"]).alias("club_history"),
+        F.transform("recent", lambda x: x["market_value_in_eur"]).alias("value_history"))
 
 
 def recent_fees(transfers: DataFrame, n: int = PLAYERS.history_entries) -> DataFrame:
     """Non-null fees of each player's ``n`` newest distinct transfers, newest
     first, and the largest of them."""
-    t = transfers.filter(F.col("player_id").isNotNull())
-    top = newest_distinct_rows(t, "player_id", TRANSFER_ORDER, n)
-    fees = _ordered_list(top, "player_id", {"fee": F.col("transfer_fee")})
-    hist = F.filter("fee", lambda x: x.isNotNull())
-    return fees.select("player_id", hist.alias("fee_history")).withColumn(
-        "max_transfer_fee", F.array_max("fee_history"))
+    return transfer_summary(transfers, n).select("player_id", "fee_history",
+                                                 "max_transfer_fee")
 
 
 def age_years(birth: Column, as_of: str = PLAYERS.as_of) -> tuple[Column, Column]:
@@ -146,19 +129,33 @@ def combine_player_tables(valuations: DataFrame, players: DataFrame,
     """Every (valuation, player row, transfer) triple of the same player.
 
     The per-player product is the requested output.  Players and transfers
-    are joined first (few rows per player), then the valuations join last so
-    both sides arrive shuffled on player_id and AQE can split a hot
-    player's partition.
+    are joined first (few rows per player); the valuations join last, with
+    players that hold a large share of the valuations split over several
+    tasks, so one hot player's fan-out does not land in one task.
     """
+    from touchline.operators.skew import salted_join
     v = valuations.filter(F.col("player_id").isNotNull())
     p = _renamed(nan_as_null(players), set(v.columns), "stats_", "player_id")
     t = _renamed(transfers, set(v.columns) | set(p.columns), "transfers_", "player_id")
     pt = p.join(t, "player_id")
-    out = v.join(pt, "player_id")
+    out = salted_join(v, pt, "player_id")
     return out.select(*v.columns, *[c for c in p.columns if c != "player_id"],
                       *[c for c in t.columns if c != "player_id"])
 
 
+def combined_row_count(valuations: DataFrame, players: DataFrame,
+                       transfers: DataFrame) -> int:
+    """Rows of ``combine_player_tables`` without running the join: the sum
+    over players of the product of their row counts in the three tables."""
+    def per_player(df, name):
+        return (df.filter(F.col("player_id").isNotNull())
+                .groupBy("player_id").agg(F.count(F.lit(1)).alias(name)))
+    prod = (per_player(valuations, "nv").join(per_player(players, "np"), "player_id")
+            .join(per_player(transfers, "nt"), "player_id"))
+    total = prod.agg(F.sum(F.col("nv") * F.col("np") * F.col("nt"))).first()[0]
+    return int(total or 0)
+
+
 def profile_members(valuations: DataFrame, players: DataFrame,
                     transfers: DataFrame) -> DataFrame:
     """player_ids present (non-null) in all three tables."""
@@ -166,6 +163,42 @@ def profile_members(valuations: DataFrame, players: DataFrame,
     return ids(players).join(ids(valuations), "player_id").join(ids(transfers), "player_id")
 
 
+def valuation_summary(valuations: DataFrame, n: int = PLAYERS.history_entries) -> DataFrame:
+    """Per player: the newest valuation and the ``n`` newest distinct ones.
+
+    One ranked pass with a partial per-group limit, then one aggregate on
+    the already player-partitioned rows: ``latest`` is the newest row and
+    ``recent`` the list of at most ``n`` rows, newest first.
+    """
+    v = valuations.filter(F.col("player_id").isNotNull())
+    top = newest_distinct_rows(v, "player_id", VALUATION_ORDER, n)
+    packed = top.groupBy("player_id").agg(F.array_sort(F.collect_list(
+        F.struct("rk", *VALUATION_ORDER))).alias("recent"))
+    return packed.select("player_id", F.col("recent")[0].alias("latest"), "recent")
+
+
+def transfer_summary(transfers: DataFrame, n: int = PLAYERS.history_entries) -> DataFrame:
+    """Per player: the newest transfer, the non-null fees of the ``n`` newest
+    distinct transfers (newest first) and the largest of them."""
+    t = transfers.filter(F.col("player_id").isNotNull())
+    top = newest_distinct_rows(t, "player_id", TRANSFER_ORDER, n)
+    packed = top.groupBy("player_id").agg(F.array_sort(F.collect_list(
+        F.struct("rk", *TRANSFER_ORDER))).alias("recent"))
+    fees = F.filter(F.transform("recent", lambda x: x["transfer_fee"]), lambda f: f.isNotNull())
+    return packed.select("player_id", F.col("recent")[0].alias("latest"),
+                         fees.alias("fee_history"),
+                         F.array_max(fees).alias("max_transfer_fee"))
+
+
+def player_summary(players: DataFrame) -> DataFrame:
+    """Per player: the greatest players row (NaN heights as null) and the
+    sorted distinct sub-positions of all its rows, in one aggregate."""
+    clean = nan_as_null(players.filter(F.col("player_id").isNotNull()))
+    return clean.groupBy("player_id").agg(
+        F.max(F.struct(*[F.col(c) for c in clean.columns])).alias("row"),
+        F.array_sort(F.collect_set("sub_position")).alias("position_history"))
+
+
 def market_profiles(valuations: DataFrame, players: DataFrame, transfers: DataFrame,
                     as_of: str = PLAYERS.as_of) -> DataFrame:
     """The per-player facts the market report uses, one row per player in
@@ -173,13 +206,13 @@ def market_profiles(valuations: DataFrame, players: DataFrame, transfers: DataFr
     height, age and the largest of the five newest distinct fees."""
     value = newest_per_key(valuations.filter(F.col("player_id").isNotNull()),
                            ["player_id"], ["date", "market_value_in_eur"],
-                           ["market_value_in_eur"]).withColumnRenamed(
-        "market_value_in_eur", "value")
+                           ["market_value_in_eur"]).withColumnRenamed("market_value_in_eur",
+                                                                      "value")
     prow = greatest_rows(players).select(
         "player_id", F.col("sub_position").alias("position"),
         F.col("current_club_name").alias("club"), "name",
         F.col("country_of_citizenship").alias("country"), "date_of_birth", "height_in_cm")
-    fees = recent_fees(transfers).select("player_id", "max_transfer_fee")
+    fees = transfer_summary(transfers).select("player_id", "max_transfer_fee")
     exact, age = age_years(F.col("date_of_birth"), as_of)
     return (prow.join(value, "player_id").join(fees, "player_id")
             .withColumn("age", age))
@@ -190,29 +223,27 @@ def player_profiles(valuations: DataFrame, players: DataFrame, transfers: DataFr
     """One full profile per player present in all three tables.
 
     Newest valuation, greatest players row (renamed stats_*), newest
-    transfer, histories of clubs, positions and fees, age and largest
-    recent fee.  Each part is reduced to one row per player before the
-    inner joins.
+    transfer (renamed transfers_market_value_in_eur), histories of clubs,
+    positions and fees, age and largest recent fee.  Each table is reduced
+    to one row per player by a single shuffle on player_id, and the three
+    summaries are joined on that same partitioning.
     """
-    v = valuations.filter(F.col("player_id").isNotNull())
-    newest_v = latest_valuations(v)
-    prow = _renamed(greatest_rows(players), set(v.columns), "stats_", "player_id")
-    t = transfers.filter(F.col("player_id").isNotNull())
-    newest_t = newest_per_key(t, ["player_id"], TRANSFER_ORDER, TRANSFER_ORDER)
-    newest_t = _renamed(newest_t.select(*transfers.columns),
-                        set(v.columns) | set(prow.columns), "transfers_", "player_id")
-    clubs = recent_club_history(v, n).select(
-        "player_id", F.col("club_history").alias("current_club_id_history"))
-    positions = (players.filter(F.col("player_id").isNotNull())
-                 .groupBy("player_id")
-                 .agg(F.array_sort(F.collect_set("sub_position")).alias("position_history")))
-    fees = recent_fees(t, n).select("player_id",
-                                    F.col("fee_history").alias("transfer_fee_history"),
-                                    "max_transfer_fee")
-    exact, age = age_years(F.col("date_of_birth"), as_of)
-    out = (newest_v.join(prow, "player_id").join(newest_t, "player_id")
-           .join(clubs, "player_id").join(positions, "player_id").join(fees, "player_id"))
-    return out.select(*newest_v.columns, *[c for c in prow.columns if c != "player_id"],
-                      *[c for c in newest_t.columns if c != "player_id"],
-                      "current_club_id_history", "position_history", "transfer_fee_history",
-                      age.alias("age"), "max_transfer_fee")
+    vs = valuation_summary(valuations, n)
+    ps = player_summary(players)
+    ts = transfer_summary(transfers, n)
+    joined = vs.join(ps, "player_id").join(ts.withColumnRenamed("latest", "newest_t")
+                                             .withColumnRenamed("recent", "recent_t"),
+                                             "player_id")
+    v_cols = [F.col(f"latest.{c}").alias(c) for c in VALUATION_ORDER]
+    p_cols = [F.col(f"row.{c}").alias(f"stats_{c}" if c in ("current_club_id",
+                                                           "market_value_in_eur") else c)
+              for c in players.columns if c != "player_id"]
+    t_cols = [F.col(f"newest_t.{c}").alias("transfers_market_value_in_eur"
+                                           if c == "market_value_in_eur" else c)
+              for c in transfers.columns if c != "player_id"]
+    exact, age = age_years(F.col("row.date_of_birth"), as_of)
+    return joined.select(
+        "player_id", *v_cols, *p_cols, *t_cols,
+        F.transform("recent", lambda x: x["current_club_id"]).alias("current_club_id_history"),
+        "position_history", F.col("fee_history").alias("transfer_fee_history"),
+        age.alias("age"), "max_transfer_fee")

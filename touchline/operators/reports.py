@@ -121,21 +121,29 @@ CORRELATION_VARIABLES = ["age", "height_in_cm", "value", "max_transfer_fee"]
 def value_correlation_matrix(profiles: DataFrame,
                              variables: list[str] = CORRELATION_VARIABLES) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are
-    non-null; null with fewer than two rows or zero variance.  One aggregate
-    computes all pairs; the result is unpivoted to one row per pair."""
+    non-null; null with fewer than two rows or zero variance.
+
+    One aggregate computes the co-moments of each unordered pair once (the
+    matrix is symmetric); the result is unpivoted to one row per ordered
+    pair.
+    """
     data = profiles.select(*[F.col(c).cast("double").alias(c) for c in variables])
-    aggs = []
-    for a in variables:
-        for b in variables:
-            sxy = F.regr_sxy(F.col(b), F.col(a))
-            sxx = F.regr_sxx(F.col(b), F.col(a))
-            syy = F.regr_syy(F.col(b), F.col(a))
-            corr = F.try_divide(sxy, F.sqrt(sxx * syy))
-            aggs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                 corr.alias("corr"),
-                                 F.regr_count(F.col(b), F.col(a)).alias("pairs")))
-    one = data.agg(F.array(*aggs).alias("m"))
-    out = one.select(F.inline("m"))
+    cells, aggs = [], []
+    for i, a in enumerate(variables):
+        for b in variables[i:]:
+            k = len(aggs)
+            x, y = F.col(a), F.col(b)
+            aggs += [F.regr_sxy(y, x).alias(f"sxy{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
+                     F.regr_syy(y, x).alias(f"syy{k}"), F.regr_count(y, x).alias(f"n{k}")]
+            cells.append((a, b, k))
+    one = data.agg(*aggs)
+    rows = []
+    for a, b, k in cells:
+        corr = F.try_divide(F.col(f"sxy{k}"), F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}")))
+        for va, vb in {(a, b), (b, a)}:
+            rows.append(F.struct(F.lit(va).alias("var_a"), F.lit(vb).alias("var_b"),
+                                 corr.alias("corr"), F.col(f"n{k}").alias("pairs")))
+    out = one.select(F.inline(F.array(*rows)))
     return out.select("var_a", "var_b",
                       F.when(F.isnan("corr"), F.lit(None)).otherwise(F.col("corr"))
                       .cast("double").alias("corr"), "pairs")

@@ -77,17 +77,26 @@ def combined_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_player_export(spark: SparkSession, data_dir: str,
-                           output_path: str | None = None) -> DataFrame:
-    """Join every valuation, players row and transfer of each player, write
-    the rows as one CSV file with a header and report the row counts."""
+                           output_dir: str | None = None) -> DataFrame:
+    """Join every valuation, players row and transfer of each player, store
+    the rows, export them as one CSV file with a header and report the row
+    counts.
+
+    The join runs once: its rows are stored as Parquet, the CSV is written
+    from the stored rows, and the output count comes from per-player row
+    counts of the inputs (the product of the three), not from a second join.
+    """
     t = Tables(spark, data_dir)
     combined = PL.combine_player_tables(t.player_valuations, t.players, t.transfers)
-    path = output_path or job_dir(spark, "combined_player_export") + "/combined_players.csv"
-    files.write_single_csv(combined, path)
+    out = output_dir or job_dir(spark, "combined_player_export")
+    files.write_parquet(combined, out + "/rows")
+    stored = spark.read.parquet(out + "/rows")
+    files.write_single_csv(stored, out + "/combined_players.csv")
     counts = _row_counts({"player_valuations": t.player_valuations, "players": t.players,
-                          "transfers": t.transfers, "output": combined})
+                          "transfers": t.transfers})
+    counts["output"] = PL.combined_row_count(t.player_valuations, t.players, t.transfers)
     log.info("combined player export rows %s", counts)
-    return combined
+    return stored
 
 
 def player_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,17 +170,27 @@ def player_market_report(spark: SparkSession, data_dir: str,
     report is computed from the stored profiles and written as a small CSV
     report, and the result lists each report with its row count.
     """
+    from concurrent.futures import ThreadPoolExecutor
     out = output_dir or job_dir(spark, "player_market_report")
     files.write_parquet(market_profiles(spark, data_dir), out + "/profiles")
     profiles = spark.read.parquet(out + "/profiles")
-    summary = []
-    for name, fn in MARKET_REPORTS.items():
-        report = fn(profiles)
-        path = f"{out}/{name}"
+
+    def run(item):
+        name, fn = item
         # Reports hold one row per position, club, age or bin: small outputs.
-        report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-        summary.append((name, spark.read.option("header", True).csv(path).count(), path))
-    return spark.createDataFrame(summary, "report string, rows bigint, path string")
+        fn(profiles).coalesce(1).write.mode("overwrite").option("header", True).csv(
+            f"{out}/reports/{name}")
+
+    # The reports are independent jobs over the same stored profiles; Spark
+    # schedules their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(MARKET_REPORTS)) as pool:
+        list(pool.map(run, MARKET_REPORTS.items()))
+    written = spark.read.option("header", True).csv(
+        [f"{out}/reports/{name}" for name in MARKET_REPORTS])
+    folder = F.regexp_extract(F.input_file_name(), r"/reports/([^/]+)/", 1)
+    return (written.select(folder.alias("report")).groupBy("report")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("path", F.concat(F.lit(out + "/reports/"), F.col("report"))))
 
 
 # --- reference SQL (DuckDB, over views named like the tables) -------------

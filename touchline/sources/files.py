@@ -18,9 +18,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_by_league(df: DataFrame, path: str, key: str = "league_key") -> None:
     """One folder per league value.  With dynamic partition overwrite, a
     league absent from ``df`` keeps the folder an earlier run wrote."""
-    (df.write.mode("overwrite")
+    write_partitioned(df, path, [key])
+
+
+def write_partitioned(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace only the folders of the key values present in ``df``.
+
+    Rows are first hash-partitioned on the keys, so each folder is written
+    by one task as one file instead of one small file per task.  Meant for
+    per-league or per-season tables, whose folders are bounded in size.
+    """
+    (df.repartition(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+     .partitionBy(*keys).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +74,7 @@ def write_single_csv(df: DataFrame, path: str) -> str:
                 continue
             stream = fs.open(status.getPath())
             try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
             finally:
                 stream.close()
     finally:

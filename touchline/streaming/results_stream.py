@@ -97,8 +97,7 @@ def _write_batch(sink_dir: str, teams: DataFrame):
         live = full.join(empty.select("league_id", "season"), ["league_id", "season"],
                          "left_anti")
         out = live.unionByName(empty.select(*full.columns))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("league_id", "season").parquet(sink_dir)
+        files.write_partitioned(out, sink_dir, ["league_id", "season"])
     return write
 
 
