@@ -211,16 +211,13 @@ def team_weighted_form(results_df: DataFrame, teams: DataFrame, n: int = 5) -> D
 
 
 def distinct_team_names(teams: DataFrame) -> DataFrame:
-    """Distinct team names, the number of ids carrying each, sorted by code point.
-
-    The numbering window runs over the aggregated names only, whose count is
-    bounded by the number of teams.
-    """
+    """Distinct team names, the number of ids carrying each, sorted by code point
+    (Spark compares strings by their UTF-8 bytes, which is code-point order)."""
+    from touchline.operators.ordering import numbered
     names = (teams.filter(F.col("team_name").isNotNull())
              .groupBy("team_name").agg(F.count(F.lit(1)).alias("team_ids")))
-    # Spark compares strings by their UTF-8 bytes, which is code-point order.
-    w = Window.orderBy("team_name")
-    return names.withColumn("sort_order", F.row_number().over(w))
+    return numbered(names, [F.col("team_name")], "sort_order").select(
+        "team_name", "team_ids", "sort_order")
 
 
 def teams_in_league(teams: DataFrame, league_key: str) -> DataFrame:

@@ -27,8 +27,8 @@ def basic_stats(profiles: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    # Applied to aggregated rows only (one per position, club or country).
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    from touchline.operators.ordering import numbered
+    return numbered(df, order, name)
 
 
 def position_counts(profiles: DataFrame) -> DataFrame:
