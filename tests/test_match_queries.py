@@ -61,3 +61,22 @@ def test_weighted_form_worked_value(spark):
     assert form[1].matches_used == 5
     assert abs(form[1].form - 5.35 / 6.85) < 1e-12
     assert form[3].matches_used == 0 and form[3].form == 0.0
+
+
+def test_matches_for_names_and_pairs(spark, sf001):
+    from pyspark.sql import functions as F
+    from touchline.operators import matches as M
+    from touchline.sources.tables import read_table
+    res = M.results(read_table(spark, sf001, "matches"))
+    teams = read_table(spark, sf001, "teams")
+    two = teams.orderBy("team_id").limit(2).select("team_name", "team_id").collect()
+    names = spark.createDataFrame([(two[0].team_name,)], "team_name string")
+    ids = [r.team_id for r in teams.filter(F.col("team_name") == two[0].team_name).collect()]
+    got = M.matches_for(res, names, teams)
+    want = res.filter(F.col("home_id").isin(ids) | F.col("away_id").isin(ids))
+    assert got.count() == want.count() == got.select("match_id").distinct().count()
+    pairs = spark.createDataFrame([(two[0].team_name, two[1].team_name)],
+                                  "home_team string, away_team string")
+    pm = M.pair_matches(res, pairs, teams)
+    assert pm.count() == res.filter(F.col("home_id").isin(ids)
+                                    & (F.col("away_id") == two[1].team_id)).count()

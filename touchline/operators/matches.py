@@ -113,6 +113,30 @@ def team_matches(results_df: DataFrame, extra: list[str] | None = None) -> DataF
                            "goals_against", "outcome", "points", "score", *extra)
 
 
+def matches_for(results_df: DataFrame, names: DataFrame, teams: DataFrame,
+                name_col: str = "team_name") -> DataFrame:
+    """Results involving any team whose name is in ``names`` (a name may be
+    carried by several team ids).  A semi join, so each result appears once
+    however many requested names cover it."""
+    ids = (teams.select("team_id", "team_name")
+           .join(names.select(F.col(name_col).alias("team_name")).distinct(), "team_name")
+           .select("team_id"))
+    home = results_df.join(ids.withColumnRenamed("team_id", "home_id"), "home_id", "left_semi")
+    away = results_df.join(ids.withColumnRenamed("team_id", "away_id"), "away_id", "left_semi")
+    return home.unionByName(away).dropDuplicates(["match_id"])
+
+
+def pair_matches(results_df: DataFrame, pairs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Results whose host carries ``home_team`` and whose visitor carries
+    ``away_team`` of some row of ``pairs``, tagged with that pair."""
+    ids = teams.select("team_id", "team_name")
+    hc = ids.select(F.col("team_name").alias("home_team"), F.col("team_id").alias("home_id"))
+    ac = ids.select(F.col("team_name").alias("away_team"), F.col("team_id").alias("away_id"))
+    keyed = pairs.select("home_team", "away_team").distinct().join(hc, "home_team").join(
+        ac, "away_team")
+    return results_df.join(keyed, ["home_id", "away_id"])
+
+
 def head_to_head_probabilities(results_df: DataFrame) -> DataFrame:
     """Shares of home wins, draws and away wins per ordered (host, visitor)."""
     hw = F.sum(F.when(F.col("home_goals") > F.col("away_goals"), 1).otherwise(0))

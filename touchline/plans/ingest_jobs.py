@@ -53,7 +53,7 @@ def standings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     responses = Tables(spark, data_dir).standings_responses
     latest = S.latest_good_responses(responses)
     # Stored once: the tables, the log row and the run id read the same choice.
-    chosen_dir = f"{out}/_chosen/{new_run_id()}"
+    chosen_dir = f"{out}/_chosen"
     latest.select("league_key", "response_id").write.mode("overwrite").parquet(chosen_dir)
     chosen = spark.read.parquet(chosen_dir)
     table = S.flatten_entries(latest, ["league_key"]).select(*TABLE_COLUMNS)

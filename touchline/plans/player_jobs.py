@@ -16,7 +16,8 @@ from touchline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# The player files in merge order; tables without a player_id are skipped.
+# The player files in merge order.  Other tables found with a player_id
+# column follow them by name; tables without one are skipped.
 PLAYER_TABLES = ["player_valuations", "players", "transfers"]
 
 
@@ -60,7 +61,10 @@ def player_consolidation(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Find the player tables, keep one row per player in each, full-outer
     merge them on player_id, replace the stored table and return it."""
-    found = files.keyed_tables(spark, data_dir, PLAYER_TABLES, "player_id")
+    discovered = [name for name, _ in files.discover_tables(spark, data_dir, "player_id")]
+    order = ([n for n in PLAYER_TABLES if n in discovered]
+             + [n for n in discovered if n not in PLAYER_TABLES])
+    found = files.keyed_tables(spark, data_dir, order, "player_id")
     merged = PL.merge_on_key(found, "player_id")
     out = output_dir or job_dir(spark, "player_consolidation")
     files.write_parquet(merged, out)

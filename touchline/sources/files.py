@@ -90,6 +90,61 @@ def _csv_field(name: str) -> str:
     return name
 
 
+def read_csv(spark: SparkSession, path: str, schema=None,
+             null_value: str | None = None) -> DataFrame:
+    """CSV with a header row.  With ``schema`` the columns are typed as
+    declared (no inference pass over the data); ``null_value`` names the
+    text that stands for a missing value, such as ``N/A``."""
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", True)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
+
+
+def discover_tables(spark: SparkSession, root: str, key: str,
+                    fmt: str = "parquet") -> list[tuple[str, DataFrame]]:
+    """Every table below ``root`` (searched recursively) that has a ``key``
+    column, sorted by table name.
+
+    A table is a ``<name>.<fmt>`` file or folder.  Only file listings and
+    schemas are read (Parquet footers, or the CSV header with inference off),
+    so tables without the key cost no scan.
+    """
+    jvm, conf, base, fs = _jvm_fs(spark, root)
+    suffix = "." + fmt
+    found: dict[str, str] = {}
+    pending = [base]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            path = status.getPath()
+            name = path.getName()
+            if name.startswith((".", "_")):
+                continue
+            if name.endswith(suffix):
+                found.setdefault(name[: -len(suffix)], path.toString())
+            elif status.isDirectory():
+                pending.append(path)
+    tables = []
+    for name in sorted(found):
+        if fmt == "csv":
+            df = spark.read.option("header", True).csv(found[name])
+        else:
+            df = spark.read.format(fmt).load(found[name])
+        if key in df.columns:
+            tables.append((name, df))
+    return tables
+
+
+def combined_league_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All league tables written with ``write_by_league`` stacked into one
+    table (the league key comes back from the folder names)."""
+    return spark.read.parquet(folder)
+
+
 def keyed_tables(spark: SparkSession, data_dir: str, names: list[str],
                  key: str) -> list[tuple[str, DataFrame]]:
     """The named tables of ``data_dir`` that have a ``key`` column, in order.

@@ -1,0 +1,121 @@
+"""Reading a SQLite match database as DataFrames.
+
+``SQLiteTableSource`` is a Spark Python data source: the driver reads only
+the table's rowid range and splits it into ``partitions`` slices; each
+task opens the file read-only and streams its slice, so the table is never
+loaded in one place.  The file must sit on a path every executor can read.
+Values arrive in SQLite's storage types and are typed by Spark expressions
+afterwards (``read_match_database``), which keeps the Python side to a plain
+row copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+
+class RowidSlice(InputPartition):
+    def __init__(self, lo: int, hi: int):
+        self.lo, self.hi = lo, hi
+
+
+class SQLiteTableReader(DataSourceReader):
+    def __init__(self, options: dict, schema):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.columns = [f.name for f in schema.fields]
+        self.slices = int(options.get("partitions", "8"))
+
+    def _connect(self):
+        import sqlite3
+        return sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
+
+    def partitions(self):
+        con = self._connect()
+        try:
+            lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
+        finally:
+            con.close()
+        if lo is None:
+            return [RowidSlice(0, 0)]
+        step = max(1, (hi - lo + self.slices) // self.slices)
+        return [RowidSlice(a, min(a + step, hi + 1)) for a in range(lo, hi + 1, step)]
+
+    def read(self, partition: RowidSlice):
+        cols = ", ".join(f'"{c}"' for c in self.columns)
+        con = self._connect()
+        try:
+            cur = con.execute(f'SELECT {cols} FROM "{self.table}" WHERE rowid >= ? AND rowid < ?',
+                              (partition.lo, partition.hi))
+            for row in cur:
+                yield tuple(row)
+        finally:
+            con.close()
+
+
+class SQLiteTableSource(DataSource):
+    """Options: ``path`` (the database file), ``table``, ``schema`` (DDL of
+    the columns to read, in SQLite storage types) and ``partitions``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_table"
+
+    def schema(self):
+        return self.options["schema"]
+
+    def reader(self, schema):
+        return SQLiteTableReader(self.options, schema)
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: str,
+                      partitions: int = 8) -> DataFrame:
+    spark.dataSource.register(SQLiteTableSource)
+    return (spark.read.format("sqlite_table").option("path", path).option("table", table)
+            .option("schema", schema).option("partitions", str(partitions)).load())
+
+
+# Columns of the match database and the names and types they get here.
+MATCH_COLUMNS = [("id", "bigint", "match_id", "bigint"),
+                 ("league_id", "bigint", "league_id", "bigint"),
+                 ("season", "string", "season", "string"),
+                 ("stage", "bigint", "stage", "int"),
+                 ("date", "string", "match_date", "date"),
+                 ("home_team_api_id", "bigint", "home_id", "bigint"),
+                 ("away_team_api_id", "bigint", "away_id", "bigint"),
+                 ("home_team_goal", "bigint", "home_goals", "bigint"),
+                 ("away_team_goal", "bigint", "away_goals", "bigint")]
+TEAM_COLUMNS = [("team_api_id", "bigint", "team_id", "bigint"),
+                ("team_long_name", "string", "team_name", "string"),
+                ("team_short_name", "string", "short_name", "string")]
+TEAM_ATTRIBUTE_COLUMNS = [("id", "bigint", "snapshot_id", "bigint"),
+                          ("team_api_id", "bigint", "team_id", "bigint"),
+                          ("date", "string", "snapshot_date", "date"),
+                          ("buildUpPlaySpeed", "bigint", "build_up_speed", "int"),
+                          ("buildUpPlayPassing", "bigint", "build_up_passing", "int"),
+                          ("chanceCreationPassing", "bigint", "chance_passing", "int"),
+                          ("chanceCreationShooting", "bigint", "chance_shooting", "int"),
+                          ("defencePressure", "bigint", "defence_pressure", "int")]
+
+
+def _typed(spark: SparkSession, path: str, table: str, columns, partitions: int) -> DataFrame:
+    raw = read_sqlite_table(spark, path, table,
+                            ", ".join(f"`{src}` {typ}" for src, typ, _, _ in columns), partitions)
+    out = []
+    for src, _, dst, typ in columns:
+        c = F.col(f"`{src}`")
+        # Dates are stored as text such as '2008-08-17 00:00:00'.
+        c = F.to_date(F.substring(c, 1, 10)) if typ == "date" else c.cast(typ)
+        out.append(c.alias(dst))
+    return raw.select(*out)
+
+
+def read_match_database(spark: SparkSession, path: str, partitions: int = 8
+                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(matches, team_attributes, teams) from the database file at ``path``."""
+    matches = _typed(spark, path, "Match", MATCH_COLUMNS, partitions)
+    attrs = _typed(spark, path, "Team_Attributes", TEAM_ATTRIBUTE_COLUMNS, partitions)
+    teams = _typed(spark, path, "Team", TEAM_COLUMNS, partitions)
+    return matches, attrs, teams
