@@ -103,7 +103,7 @@ def match_feature_build(spark: SparkSession, data_dir: str, point_in_time: bool
         log.info("feed last updated %s (%s days %s hours ago)",
                  fresh.last_update, fresh.age_days, fresh.age_hours)
     out = output_dir or job_dir(spark, "match_feature_build",
-                                "point_in_time" if point_in_time else "reference")
+                                "point_in_time" if point_in_time else "historical")
     files.write_parquet(match_feature_table(spark, data_dir, point_in_time), out)
     return spark.read.parquet(out)
 
