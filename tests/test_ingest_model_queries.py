@@ -57,10 +57,26 @@ def test_current_match_results_any_batching(spark, sf001, scratch):
     whole = IJ.current_match_results(spark, sf001, os.path.join(scratch, "whole"))
     assert_same_rows(rows_of_spark(whole), want, label="one batch")
     parts = matches.randomSplit([0.3, 0.3, 0.4], seed=7)
-    table_dir = os.path.join(scratch, "split")
+    versioned, partitioned = os.path.join(scratch, "split"), os.path.join(scratch, "bys")
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        current = store.upsert_latest(spark, table_dir, part, ["match_id"], ["loaded_at"])
+        current = store.upsert_latest(spark, versioned, part, ["match_id"], ["loaded_at"])
+        by_season = store.upsert_partitioned(spark, partitioned, part, ["match_id"],
+                                             ["loaded_at"], ["season"])
     assert_same_rows(rows_of_spark(current.select(*whole.columns)), want, label="split")
+    assert_same_rows(rows_of_spark(by_season.select(*whole.columns)), want, label="by season")
+
+
+def test_partitioned_upsert_follows_a_key_that_moves(spark, scratch):
+    """A newer version in another partition replaces the old one there too."""
+    from touchline.sources import store
+    schema = "k long, part string, v long, t long"
+    table = os.path.join(scratch, "moves")
+    store.upsert_partitioned(spark, table, spark.createDataFrame(
+        [(1, "a", 10, 1), (2, "a", 20, 1)], schema), ["k"], ["t"], ["part"])
+    out = store.upsert_partitioned(spark, table, spark.createDataFrame(
+        [(1, "b", 11, 2)], schema), ["k"], ["t"], ["part"])
+    assert sorted(tuple(r) for r in out.select("k", "part", "v", "t").collect()) == [
+        (1, "b", 11, 2), (2, "a", 20, 1)]
 
 
 def test_match_row_validation_quarantine(spark, sf001, scratch):

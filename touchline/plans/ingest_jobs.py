@@ -72,11 +72,12 @@ def standings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def current_match_results(spark: SparkSession, data_dir: str,
                           table_dir: str | None = None) -> DataFrame:
     """Upsert the landed match rows into the stored match table (newest
-    loaded_at wins per match_id) and return the current table."""
+    loaded_at wins per match_id) and return the current table.  The table is
+    partitioned by season, so a batch rewrites only the seasons it touches."""
     matches = Tables(spark, data_dir).matches
     target = table_dir or job_dir(spark, "current_match_results", new_run_id())
-    return store.upsert_latest(spark, target, matches, ["match_id"], ["loaded_at"]).select(
-        *M.MATCH_COLUMNS)
+    return store.upsert_partitioned(spark, target, matches, ["match_id"], ["loaded_at"],
+                                    ["season"]).select(*M.MATCH_COLUMNS)
 
 
 def match_row_validation(spark: SparkSession, data_dir: str,

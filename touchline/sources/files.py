@@ -21,15 +21,22 @@ def write_by_league(df: DataFrame, path: str, key: str = "league_key") -> None:
     write_partitioned(df, path, [key])
 
 
-def write_partitioned(df: DataFrame, path: str, keys: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, keys: list[str],
+                      spread_by: list[str] | None = None) -> None:
     """Replace only the folders of the key values present in ``df``.
 
-    Rows are first hash-partitioned on the keys, so each folder is written
-    by one task as one file instead of one small file per task.  Meant for
-    per-league or per-season tables, whose folders are bounded in size.
+    Without ``spread_by``, rows are hash-partitioned on the keys, so each
+    folder is written by one task as one file: meant for per-league or
+    per-season tables whose folders are bounded in size.  With ``spread_by``
+    (columns that order rows inside a folder), rows are range-partitioned on
+    keys plus those columns, so a large folder is written by several tasks,
+    each holding a contiguous slice, and still gets few files.
     """
-    (df.repartition(*keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    if spread_by:
+        df = df.repartitionByRange(*keys, *spread_by)
+    else:
+        df = df.repartition(*keys)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
 
 

@@ -1,11 +1,17 @@
-"""A keyed table stored as Parquet versions, updated by idempotent upserts.
-
-Each upsert reads the newest complete version, merges a batch of rows with
-"greatest order wins" per key, and writes the result as the next version.
-A version counts only once Spark's ``_SUCCESS`` marker is present, so a
-stopped upsert leaves the previous version current and can simply be run
-again.  Because the merge is "keep the greatest", applying batches in any
-order, split differently, or twice, yields the same table.
+"""Keyed tables stored as Parquet and updated by idempotent upserts.
+
+The merge is "greatest order wins" per key, so applying batches in any
+order, split differently, or twice, yields the same table, and a stopped
+upsert can simply be run again.
+
+Two layouts:
+
+* ``upsert_latest`` keeps whole-table versions (``v=00000001``...); each
+  upsert writes the next version, which counts once Spark's ``_SUCCESS``
+  marker is present.  Simple, but every batch rewrites the table.
+* ``upsert_partitioned`` keeps one table partitioned by columns that group
+  keys (such as a season); a batch rewrites only the partitions it touches:
+  those of its rows and those where its keys currently live.
 """
 
 from __future__ import annotations
@@ -57,3 +63,43 @@ def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, key: li
     target = f"{table_dir}/v={nxt:08d}"
     merged.select(*columns).write.mode("overwrite").parquet(target)
     return spark.read.schema(batch.schema).parquet(target)
+
+
+def _has_data(spark: SparkSession, table_dir: str) -> bool:
+    jvm, p, fs = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith(("_", "."))
+               for s in fs.listStatus(p))
+
+
+def upsert_partitioned(spark: SparkSession, table_dir: str, batch: DataFrame, key: list[str],
+                       order: list[str], partition_by: list[str]) -> DataFrame:
+    """Merge ``batch`` into a table partitioned by ``partition_by``.
+
+    Only the touched partitions are read (a semi join on the partition
+    values, which Spark turns into partition pruning) and rewritten; the
+    merged rows are staged below the table folder first, so the table is
+    never read and overwritten by the same job.  Returns the whole table.
+    """
+    from touchline.session import new_run_id
+    from touchline.sources.files import write_partitioned
+    columns = batch.columns
+    others = [c for c in columns if c not in key]
+    if _has_data(spark, table_dir):
+        current = spark.read.schema(batch.schema).parquet(table_dir).select(*columns)
+        homes = (current.select(*key, *partition_by)
+                 .join(batch.select(*key).distinct(), key, "left_semi").select(*partition_by))
+        touched = batch.select(*partition_by).unionByName(homes).distinct()
+        rows = current.join(touched, partition_by, "left_semi").unionByName(batch)
+    else:
+        rows = batch
+    merged = newest_per_key(rows, key, order, others).select(*columns)
+    staged = f"{table_dir}/_staging/{new_run_id()}"
+    merged.write.mode("overwrite").parquet(staged)
+    write_partitioned(spark.read.schema(batch.schema).parquet(staged), table_dir, partition_by,
+                      spread_by=key)
+    # The staging folder was made by this call and is removed by it.
+    jvm, p, fs = _fs(spark, staged)
+    fs.delete(p, True)
+    return spark.read.schema(batch.schema).parquet(table_dir).select(*columns)
