@@ -267,7 +267,10 @@ def export_text(df: DataFrame, missing: str = "N/A") -> DataFrame:
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         elif isinstance(f.dataType, T.ArrayType):
-            text = F.array_join(F.transform(c, lambda x: x.cast("string")), ", ")
+            if isinstance(f.dataType.elementType, (T.DoubleType, T.FloatType)):
+                text = F.array_join(F.transform(c, _double_text), ", ")
+            else:
+                text = F.array_join(F.transform(c, lambda x: x.cast("string")), ", ")
         else:
             text = c.cast("string")
         cols.append(F.when(_missing(f, True), F.lit(missing)).otherwise(text).alias(f.name))
