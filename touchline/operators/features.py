@@ -176,3 +176,23 @@ def match_features(res: DataFrame, teams: DataFrame, attrs: DataFrame,
     return feats.select("match_id", "match_date", "home_id", "away_id", "team_name_home",
                         "team_name_away", O.label_outcome().alias("label"),
                         *FEATURE_COLUMNS)
+
+
+def feature_drift(features: DataFrame, seasons: DataFrame,
+                  columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Per season and feature: rows, share of nulls, mean and population
+    deviation of the non-null values.
+
+    The feature columns are unpivoted to (feature, value) rows and
+    aggregated once per (season, feature), so adding a feature adds rows,
+    not passes.
+    """
+    tagged = features.join(seasons.select("match_id", "season"), "match_id")
+    long = tagged.select("season", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for c in columns])))
+    return long.groupBy("season", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_if(F.col("value").isNull()) / F.count(F.lit(1))).alias("null_share"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("stddev"))

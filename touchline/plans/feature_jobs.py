@@ -138,13 +138,14 @@ FROM ({ROLLING_VENUE_SQL}) v
 """
 
 ROLLING_VENUE_FORM_SQL = f"""
-SELECT match_id, home_id, away_id, home_team_form::DOUBLE, away_team_form::DOUBLE
+SELECT match_id, home_id, away_id, home_team_form::DOUBLE AS home_team_form,
+       away_team_form::DOUBLE AS away_team_form
 FROM ({ROLLING_VENUE_SQL}) v
 """
 
 POINT_IN_TIME_VENUE_FEATURES_SQL = f"""
-SELECT match_id, home_goals_rolling_mean, home_team_form::DOUBLE,
-       away_goals_rolling_mean, away_team_form::DOUBLE
+SELECT match_id, home_goals_rolling_mean, home_team_form::DOUBLE AS home_team_form,
+       away_goals_rolling_mean, away_team_form::DOUBLE AS away_team_form
 FROM ({POINT_IN_TIME_VENUE_SQL}) v
 """
 
@@ -259,8 +260,8 @@ n AS ({MATCHES_WITH_TEAM_NAMES_SQL})
 SELECT r.match_id, r.match_date, r.home_id, r.away_id, n.team_name_home, n.team_name_away,
        CASE WHEN r.home_goals > r.away_goals THEN 'win'
             WHEN r.home_goals = r.away_goals THEN 'draw' ELSE 'loss' END AS label,
-       v.home_goals_rolling_mean, v.away_goals_rolling_mean, v.home_team_form::DOUBLE,
-       v.away_team_form::DOUBLE,
+       v.home_goals_rolling_mean, v.away_goals_rolling_mean,
+       v.home_team_form::DOUBLE AS home_team_form, v.away_team_form::DOUBLE AS away_team_form,
        {", ".join(f"l.{c}" for c in _RATINGS_SQL)},
        {", ".join(f"l.{c}_away" for c in _RATINGS_SQL)},
        h.head_to_head_wins, h.head_to_head_draws, s.home_goals_per_game,

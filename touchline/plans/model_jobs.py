@@ -91,7 +91,8 @@ f AS (SELECT *, CASE WHEN precision + recall > 0
                      THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
       FROM m),
 tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = pred) AS ok FROM p)
-SELECT class, precision::DOUBLE, recall::DOUBLE, f1::DOUBLE, support FROM f
+SELECT class, precision::DOUBLE AS precision, recall::DOUBLE AS recall, f1::DOUBLE AS f1,
+       support FROM f
 UNION ALL
 SELECT 'accuracy', NULL, NULL, (ok / n)::DOUBLE, n FROM tot
 UNION ALL
