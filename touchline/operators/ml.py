@@ -180,12 +180,14 @@ def fit_outcome_model(train: DataFrame, features: list[str], max_iter: int = 100
     """Mean imputation, standard scaling and multinomial logistic regression,
     all fitted on the training rows only.
 
-    The training rows are hash-partitioned on match_id and sorted, so the
-    fit sees the same partitions however the input was partitioned.
+    The training rows are hash-partitioned on match_id (into the session's
+    shuffle partition count) and sorted, so the fit sees the same partitions
+    however the input was partitioned.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     imputed = [f"{c}__i" for c in features]
     stages = [
         Imputer(strategy="mean", inputCols=features, outputCols=imputed),
@@ -197,7 +199,7 @@ def fit_outcome_model(train: DataFrame, features: list[str], max_iter: int = 100
                            elasticNetParam=0.0, standardization=False),
     ]
     data = (train.withColumn("label_code", O.label_code("label").cast("double"))
-            .repartition(8, "match_id").sortWithinPartitions("match_id"))
+            .repartition(partitions, "match_id").sortWithinPartitions("match_id"))
     return Pipeline(stages=stages).fit(data)
 
 

@@ -83,6 +83,9 @@ def season_tables_stream(matches: DataFrame) -> DataFrame:
 
 def _write_batch(sink_dir: str, teams: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read three times below; keep it so the stateful
+        # update runs once per micro-batch.
+        batch = batch.persist()
         counted = batch.filter(F.col("team_id").isNotNull())
         seasons = batch.select("league_id", "season").distinct()
         roster = seasons.join(teams.select("team_id", "league_id"), "league_id")
@@ -98,6 +101,7 @@ def _write_batch(sink_dir: str, teams: DataFrame):
                          "left_anti")
         out = live.unionByName(empty.select(*full.columns))
         files.write_partitioned(out, sink_dir, ["league_id", "season"])
+        batch.unpersist()
     return write
 
 
