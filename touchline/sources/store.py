@@ -86,14 +86,16 @@ def upsert_partitioned(spark: SparkSession, table_dir: str, batch: DataFrame, ke
     from touchline.sources.files import write_partitioned
     columns = batch.columns
     others = [c for c in columns if c not in key]
-    if _has_data(spark, table_dir):
-        current = spark.read.schema(batch.schema).parquet(table_dir).select(*columns)
-        homes = (current.select(*key, *partition_by)
-                 .join(batch.select(*key).distinct(), key, "left_semi").select(*partition_by))
-        touched = batch.select(*partition_by).unionByName(homes).distinct()
-        rows = current.join(touched, partition_by, "left_semi").unionByName(batch)
-    else:
-        rows = batch
+    if not _has_data(spark, table_dir):
+        # A first load reads nothing from the table, so it is written directly.
+        merged = newest_per_key(batch, key, order, others).select(*columns)
+        write_partitioned(merged, table_dir, partition_by, spread_by=key)
+        return spark.read.schema(batch.schema).parquet(table_dir).select(*columns)
+    current = spark.read.schema(batch.schema).parquet(table_dir).select(*columns)
+    homes = (current.select(*key, *partition_by)
+             .join(batch.select(*key).distinct(), key, "left_semi").select(*partition_by))
+    touched = batch.select(*partition_by).unionByName(homes).distinct()
+    rows = current.join(touched, partition_by, "left_semi").unionByName(batch)
     merged = newest_per_key(rows, key, order, others).select(*columns)
     staged = f"{table_dir}/_staging/{new_run_id()}"
     merged.write.mode("overwrite").parquet(staged)
