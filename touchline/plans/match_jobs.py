@@ -4,7 +4,6 @@ views, head-to-head tables and league standings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.functions import outcomes as O
 from touchline.operators import matches as M
