@@ -11,6 +11,7 @@ from touchline.plans import summary_jobs as SJ
 from oracle import check
 
 CASES = [(SJ.transfer_network_summary, SJ.TRANSFER_NETWORK_SUMMARY_SQL),
+         (SJ.team_season_summary, SJ.TEAM_SEASON_SUMMARY_SQL),
          (SJ.feature_drift_report, SJ.FEATURE_DRIFT_REPORT_SQL)]
 
 

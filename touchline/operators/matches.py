@@ -248,3 +248,15 @@ def teams_in_league(teams: DataFrame, league_key: str) -> DataFrame:
     """The teams rows whose feed league key equals ``league_key`` exactly."""
     return (teams.filter(F.col("league_key") == F.lit(league_key))
             .select("team_id", "team_name", "league_id", "league_name"))
+
+
+def team_season_summary(results_df: DataFrame, teams: DataFrame) -> DataFrame:
+    """The full table of every league and season with team names and final
+    positions (points, then goal difference, then team id): one aggregation
+    and one ranking window per league and season."""
+    table = season_standings(results_df, teams).withColumn(
+        "goal_difference", (F.col("goals_for") - F.col("goals_against")).cast("int"))
+    ranked = rank_standings(table, ["league_id", "season"],
+                            [F.desc("points"), F.desc("goal_difference"), F.asc("team_id")])
+    names = teams.select("team_id", "team_name")
+    return ranked.join(names, "team_id", "left")

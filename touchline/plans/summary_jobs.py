@@ -8,7 +8,7 @@ from touchline.operators import clubs
 from touchline.operators import features as FT
 from touchline.operators import matches as M
 from touchline.plans.feature_jobs import MATCH_FEATURE_BUILD_SQL
-from touchline.plans.match_jobs import RESULTS_SQL
+from touchline.plans.match_jobs import RESULTS_SQL, SEASON_STANDINGS_SQL
 from touchline.sources.tables import Tables
 
 
@@ -18,6 +18,15 @@ def transfer_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "fees_paid", "fees_received", "net_spend")
 
 
+def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per team, league and season: results, goals, points and final
+    position, with the team's name."""
+    t = Tables(spark, data_dir)
+    return M.team_season_summary(M.results(t.matches), t.teams).select(
+        "league_id", "season", "team_id", "team_name", "position", "played", "wins", "draws",
+        "losses", "goals_for", "goals_against", "goal_difference", "points")
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the historical match features per season."""
     t = Tables(spark, data_dir)
@@ -66,3 +75,13 @@ SELECT season, feature, count(*) AS rows,
        avg(value) AS mean, stddev_pop(value) AS stddev
 FROM long GROUP BY season, feature
 """
+
+TEAM_SEASON_SUMMARY_SQL = f"""
+SELECT s.league_id, s.season, s.team_id, t.team_name,
+       CAST(row_number() OVER (PARTITION BY s.league_id, s.season
+                               ORDER BY s.points DESC, s.goals_for - s.goals_against DESC,
+                                        s.team_id) AS INTEGER) AS position,
+       s.played, s.wins, s.draws, s.losses, s.goals_for, s.goals_against,
+       CAST(s.goals_for - s.goals_against AS INTEGER) AS goal_difference, s.points
+FROM ({SEASON_STANDINGS_SQL}) s LEFT JOIN teams t ON t.team_id = s.team_id
+"""
