@@ -247,3 +247,36 @@ def player_profiles(valuations: DataFrame, players: DataFrame, transfers: DataFr
         F.transform("recent", lambda x: x["current_club_id"]).alias("current_club_id_history"),
         "position_history", F.col("fee_history").alias("transfer_fee_history"),
         age.alias("age"), "max_transfer_fee")
+
+
+def value_trajectory(valuations: DataFrame, players: DataFrame, days: int = 365) -> DataFrame:
+    """Per valued player: the newest value, the value ``days`` earlier (the
+    newest valuation dated on or before the newest date minus ``days``), the
+    change and the relative change, with the player's position.
+
+    Both lookups are aggregates that combine map-side (newest row per
+    player, then newest earlier row per player), so a player with a very
+    long history is reduced before any shuffle; no per-player window is
+    used, and the join of valuations to their cutoff splits hot players.
+    """
+    v = valuations.filter(F.col("player_id").isNotNull())
+    latest = newest_per_key(v, ["player_id"], ["date", "market_value_in_eur"],
+                            ["date", "market_value_in_eur"]).select(
+        "player_id", F.col("date").alias("latest_date"),
+        F.col("market_value_in_eur").alias("latest_value"))
+    cutoff = latest.select("player_id", F.date_sub("latest_date", days).alias("cutoff"))
+    from touchline.operators.skew import salted_join
+    # Every valuation meets its player's cutoff; hot players are split.
+    before = salted_join(v, cutoff, "player_id").filter(F.col("date") <= F.col("cutoff"))
+    earlier = newest_per_key(
+        before,
+        ["player_id"], ["date", "market_value_in_eur"], ["date", "market_value_in_eur"]).select(
+        "player_id", F.col("date").alias("earlier_date"),
+        F.col("market_value_in_eur").alias("earlier_value"))
+    position = greatest_rows(players).select("player_id", F.col("sub_position").alias("position"))
+    out = latest.join(earlier, "player_id", "left").join(position, "player_id", "left")
+    change = F.col("latest_value") - F.col("earlier_value")
+    return out.select(
+        "player_id", "position", "latest_date", "latest_value", "earlier_date",
+        "earlier_value", change.alias("value_change"),
+        F.try_divide(change.cast("double"), F.col("earlier_value")).alias("relative_change"))

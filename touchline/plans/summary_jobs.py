@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import clubs
 from touchline.operators import features as FT
 from touchline.operators import matches as M
+from touchline.operators import players as PL
 from touchline.plans.feature_jobs import MATCH_FEATURE_BUILD_SQL
 from touchline.plans.match_jobs import RESULTS_SQL, SEASON_STANDINGS_SQL
+from touchline.plans.player_jobs import DEDUPE_PLAYERS_BY_KEY_SQL
 from touchline.sources.tables import Tables
 
 
@@ -27,6 +29,13 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "losses", "goals_for", "goals_against", "goal_difference", "points")
 
 
+def player_value_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valued player's market value now and a year before its newest
+    valuation, with the change."""
+    t = Tables(spark, data_dir)
+    return PL.value_trajectory(t.player_valuations, t.players)
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the historical match features per season."""
     t = Tables(spark, data_dir)
@@ -85,3 +94,25 @@ SELECT s.league_id, s.season, s.team_id, t.team_name,
        CAST(s.goals_for - s.goals_against AS INTEGER) AS goal_difference, s.points
 FROM ({SEASON_STANDINGS_SQL}) s LEFT JOIN teams t ON t.team_id = s.team_id
 """
+
+PLAYER_VALUE_TRAJECTORY_SQL = f"""
+WITH v AS (SELECT * FROM player_valuations WHERE player_id IS NOT NULL),
+latest AS (
+  SELECT player_id, max(date) AS latest_date,
+         arg_max(market_value_in_eur, (date, market_value_in_eur)) AS latest_value
+  FROM v GROUP BY player_id),
+earlier AS (
+  SELECT v.player_id, max(v.date) AS earlier_date,
+         arg_max(v.market_value_in_eur, (v.date, v.market_value_in_eur)) AS earlier_value
+  FROM v JOIN latest l ON l.player_id = v.player_id
+  WHERE v.date <= l.latest_date - INTERVAL 365 DAY
+  GROUP BY v.player_id),
+p AS (SELECT player_id, sub_position AS position FROM ({DEDUPE_PLAYERS_BY_KEY_SQL}) d)
+SELECT l.player_id, p.position, l.latest_date, l.latest_value, e.earlier_date, e.earlier_value,
+       l.latest_value - e.earlier_value AS value_change,
+       CASE WHEN e.earlier_value <> 0
+            THEN (l.latest_value - e.earlier_value)::DOUBLE / e.earlier_value END
+         AS relative_change
+FROM latest l LEFT JOIN earlier e ON e.player_id = l.player_id
+LEFT JOIN p ON p.player_id = l.player_id
+"""
