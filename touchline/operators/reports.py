@@ -99,20 +99,33 @@ def value_box_stats(profiles: DataFrame) -> DataFrame:
                                             "whisker_low", "whisker_high", "outliers")
 
 
-def approx_position_value_quantiles(profiles: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_position_value_quantiles(profiles: DataFrame, accuracy: int = 10_000,
+                                    grid: int = 1_000) -> DataFrame:
     """Approximate quartiles and 90th percentile per position.
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
-    1 / accuracy of the group size), so it scales to any group size.
+    1 / accuracy of the group size), so it scales to any group size.  The
+    sketch answers with the value at rank ceil(q * n) - 1, while the wanted
+    rank is p * (n - 1); so it is asked for a grid of ``grid + 1``
+    probabilities and, per group, the grid point landing on rank
+    round(p * (n - 1)) is taken.  That is exact for groups up to ``grid``
+    values and within about (1 / grid + 1 / accuracy) of the group size above.
     """
     vals = profiles.filter(F.col("position").isNotNull() & F.col("value").isNotNull())
-    probs = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.9)])
     q = vals.groupBy("position").agg(
         F.count(F.lit(1)).alias("players"),
-        F.percentile_approx("value", probs, accuracy).alias("q"))
-    return q.select("position", "players",
-                    *[F.col("q")[i].cast("bigint").alias(n)
-                      for i, n in enumerate(["p25", "p50", "p75", "p90"])])
+        F.percentile_approx("value", F.lit([j / grid for j in range(grid + 1)]),
+                            accuracy).alias("q"))
+    n = F.col("players")
+
+    def at(p: float):
+        k = F.round(F.lit(p) * (n - 1))
+        j = F.least(F.lit(grid), F.floor(k * grid / n) + 1)
+        return F.element_at("q", (j + 1).cast("int")).cast("bigint")
+
+    return q.select("position", "players", *[at(p).alias(name) for p, name in
+                                              ((0.25, "p25"), (0.5, "p50"),
+                                               (0.75, "p75"), (0.9, "p90"))])
 
 
 CORRELATION_VARIABLES = ["age", "height_in_cm", "value", "max_transfer_fee"]
