@@ -13,6 +13,7 @@ from oracle import check
 CASES = [(SJ.transfer_network_summary, SJ.TRANSFER_NETWORK_SUMMARY_SQL),
          (SJ.team_season_summary, SJ.TEAM_SEASON_SUMMARY_SQL),
          (SJ.player_value_trajectory, SJ.PLAYER_VALUE_TRAJECTORY_SQL),
+         (SJ.club_squad_value_trend, SJ.CLUB_SQUAD_VALUE_TREND_SQL),
          (SJ.feature_drift_report, SJ.FEATURE_DRIFT_REPORT_SQL)]
 
 

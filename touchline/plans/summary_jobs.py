@@ -36,6 +36,12 @@ def player_value_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.value_trajectory(t.player_valuations, t.players)
 
 
+def club_squad_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed newest-of-year market value of each club's players, year by year."""
+    return clubs.club_squad_value_trend(Tables(spark, data_dir).player_valuations).select(
+        "club_id", "year", "players", "squad_value", "previous_year", "change")
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the historical match features per season."""
     t = Tables(spark, data_dir)
@@ -116,3 +122,20 @@ SELECT l.player_id, p.position, l.latest_date, l.latest_value, e.earlier_date, e
 FROM latest l LEFT JOIN earlier e ON e.player_id = l.player_id
 LEFT JOIN p ON p.player_id = l.player_id
 """
+
+CLUB_SQUAD_VALUE_TREND_SQL = """
+WITH v AS (SELECT *, year(date) AS year FROM player_valuations WHERE player_id IS NOT NULL),
+newest AS (
+  SELECT * FROM v
+  QUALIFY row_number() OVER (PARTITION BY player_id, year
+                             ORDER BY date DESC, market_value_in_eur DESC,
+                                      current_club_id DESC) = 1),
+per_club AS (
+  SELECT current_club_id AS club_id, year, count(*) AS players,
+         CAST(sum(market_value_in_eur) AS BIGINT) AS squad_value
+  FROM newest GROUP BY 1, 2)
+SELECT club_id, CAST(year AS INTEGER) AS year, players, squad_value,
+       CAST(lag(year) OVER (PARTITION BY club_id ORDER BY year) AS INTEGER) AS previous_year,
+       squad_value - lag(squad_value) OVER (PARTITION BY club_id ORDER BY year) AS change
+FROM per_club
+"""
