@@ -47,6 +47,10 @@ JOBS = {
     "touchline.plans.ingest_jobs": ["flatten_standings_responses", "data_freshness_check"],
     "touchline.plans.model_jobs": ["impute_feature_means", "standardized_features",
                                    "outcome_classification_report"],
+    "touchline.plans.backtest_jobs": ["forecast_backtest", "forecast_calibration"],
+    "touchline.plans.summary_jobs": ["transfer_network_summary", "feature_drift_report",
+                                     "team_season_summary", "player_value_trajectory",
+                                     "club_squad_value_trend"],
 }
 CASES = [(m, f) for m, fs in JOBS.items() for f in fs]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
