@@ -38,18 +38,15 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that every executor and the Spark driver can reach.
 
-    Jobs write their stored tables and streaming checkpoints below it, so
-    the folder must be visible to every executor.
+    It is the one named by ``spark.checkpoint.dir``, or the session's warehouse
+    folder where that is unset.  Jobs write their stored tables and streaming
+    checkpoints below it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach")
+    path = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return path.rstrip("/")
 
 
