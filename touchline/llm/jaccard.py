@@ -10,9 +10,11 @@ set may lack.  Sets that share a signature are then compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ RARE_SETS = 32
 SIEVE = 4
 #: Sizes of sets whose signatures are compared grow by this factor.
 SIZE_STEP = 1.3
+#: Columns of a set's bitmap.
+BITS = [f"bits{k}" for k in range(8)]
 
 
 def token_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +90,17 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)).select("a", "b"))
 
 
-def _close(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Parity of the tokens that fall on each of 512 bits: two sets differ in as many tokens as bits, or more."""
+    bits = np.bincount((mix(tokens) % np.uint64(64 * len(BITS))).astype(np.int64), minlength=64 * len(BITS)) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes, tokens that no other set holds, and bitmaps leave a link possible."""
+    x, y = (lambda name: F.col(f"{a}.{name}")), (lambda name: F.col(f"{b}.{name}"))
+    apart = reduce(lambda total, bit: total + F.bit_count(x(bit).bitwiseXOR(y(bit))), BITS, x("sole") + y("sole"))
+    return (100 + percent) * apart <= (100 - percent) * (x("size") + y("size"))
 
 
 def link_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -139,23 +152,29 @@ def link_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             found = [signatures(n.as_py(), c.values.to_numpy(), t.values.to_numpy().view(np.uint64), percent)
                      for n, c, t in zip(batch.column(1), batch.column(2), batch.column(3))]
             many = [len(f) for f in found]
-            yield pa.record_batch({"key": np.repeat(batch.column(0).to_numpy(), many), "size": np.repeat(batch.column(1).to_numpy(), many),
-                                   "signature": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)})
-
-    signed = stored(sets.mapInArrow(sign, "key long, size long, signature long"), "jaccard-signatures")
-    hubs = signed.groupBy("signature").agg(F.min(F.struct(F.xxhash64("signature", "key").alias("order"), "key", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    first = (signed.join(hubs, "signature").where(F.col("key") != F.col("hub.key")).where(_close(F.col("size"), F.col("hub.size"), percent))
-             .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
+            maps = np.stack([bitmap(t.values.to_numpy().view(np.uint64)) for t in batch.column(3)])
+            sole = batch.column(1).to_numpy() - pc.list_value_length(batch.column(3)).to_numpy()
+            columns = {"key": batch.column(0).to_numpy(), "size": batch.column(1).to_numpy(), "sole": sole, **dict(zip(BITS, maps.T))}
+            yield pa.record_batch({"signature": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64),
+                                   **{name: np.repeat(values, many) for name, values in columns.items()}})
+
+    member = ["key", "size", "sole", *BITS]
+    signed = stored(sets.mapInArrow(sign, "signature long, " + ", ".join(f"{name} long" for name in member)), "jaccard-signatures")
+    # The first to compare with is the member with the fewest tokens of its own: the likely origin of a group.
+    hubs = stored(signed.groupBy("signature").agg(F.min(F.struct("sole", F.xxhash64("signature", "key").alias("order"), *member[:2], *BITS)).alias("hub"), F.count("*").alias("n"))
+                  .where("n > 1").select("signature", "hub.*").select("signature", *member), "jaccard-hubs")
+    first = (signed.alias("m").join(hubs.alias("h"), (F.col("m.signature") == F.col("h.signature")) & (F.col("m.key") != F.col("h.key")) & _may_link("m", "h", percent))
+             .select(F.least("m.key", "h.key").alias("a"), F.greatest("m.key", "h.key").alias("b")).distinct())
     links = stored(_linked(first, sets, percent), "jaccard-links")
 
     joined = components(links)
-    grouped = stored(signed.join(hubs.select("signature", F.col("hub.key").alias("hub")), "signature")
+    grouped = stored(signed.join(hubs.select("signature", F.col("key").alias("hub")), "signature")
                      .join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
                      .join(joined.select(F.col("key").alias("hub"), F.col("component").alias("main")), "hub", "left")
-                     .withColumn("main", F.coalesce("main", "hub")).select("signature", "key", "size", "component", "main"), "jaccard-grouped")
-    apart = grouped.where("component <> main").select("signature", F.col("key").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component"))
-    second = (grouped.join(apart, "signature").where((F.col("component") != F.col("x_component")) & _close(F.col("size"), F.col("x_size"), percent))
-              .select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct())
+                     .withColumn("main", F.coalesce("main", "hub")).select("signature", *member, "component", "main"), "jaccard-grouped")
+    apart = grouped.where("component <> main")
+    second = (grouped.alias("m").join(apart.alias("x"), (F.col("m.signature") == F.col("x.signature")) & (F.col("m.component") != F.col("x.component")) & _may_link("m", "x", percent))
+              .select(F.least("m.key", "x.key").alias("a"), F.greatest("m.key", "x.key").alias("b")).distinct())
     more = stored(_linked(second, sets, percent), "jaccard-links")
 
     joined = components(links.union(more))
