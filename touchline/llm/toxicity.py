@@ -72,10 +72,13 @@ def fit(texts: Iterable[str], labels: Iterable[int], rounds: int = 300, rate: fl
     labels = np.asarray(list(labels), float)
     if not 0 < labels.sum() < len(labels):
         return SentenceModel(np.zeros(WORD_BINS), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))))
-    _, raw, bounds = next(slices([data], limit=1 << 62))
-    bins, first_word, first_sentence, _ = sentences(raw, bounds)
+    found = [sentences(raw, bounds)[:3] for _, raw, bounds in slices([data])]
+    bins = np.concatenate([b.astype(np.int32) for b, _, _ in found])
+    first_word, first_sentence = (np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f[k]) for f in found]))]) for k in (1, 2))
+    del found
     row = row_of(first_sentence)
-    pairs = np.unique(np.repeat(row, np.diff(first_word))[:, None] * WORD_BINS + bins)
+    pairs = np.concatenate([np.unique(np.repeat(row[a:b], np.diff(first_word[a:b + 1]))[:, None] * WORD_BINS + bins[first_word[a]:first_word[b]])
+                            for a, b in zip(first_sentence[:-1:500], [*first_sentence[500:-1:500], first_sentence[-1]])])
     share, held_by = labels.mean(), np.bincount(pairs % WORD_BINS, minlength=WORD_BINS + 1)
     toxic = np.bincount(pairs % WORD_BINS, labels[pairs // WORD_BINS], WORD_BINS + 1)
     telling = toxic - share * held_by >= LEAST_DEVIATIONS * np.sqrt(share * (1 - share) * np.maximum(held_by, 1))
