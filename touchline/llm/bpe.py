@@ -23,11 +23,11 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import documents
+from touchline.llm.tables import bound_batches, documents
 
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 2_000
+REMEMBERED_WORDS = 100_000
+TEXTS_AT_ONCE = 500
 NEVER = 1 << 30
 
 _SPACES = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -143,6 +143,10 @@ class WordEncoder:
         text = text.lower()
         return _SPACES.split(text.strip()) if _ASCII_SEPARATORS.search(text) else text.split()
 
+    def forget(self) -> None:
+        """Free the memory that encoded words take."""
+        self.known, self.piece_ids = {"": b""}, {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         out = []
@@ -152,7 +156,7 @@ class WordEncoder:
                 parts = self.marks.split(text) if text and "<|" in text else [text or ""]
                 rows.append([self.special.get(p) or self._words(p) for p in parts])
             if len(self.known) > REMEMBERED_WORDS:
-                self.known, self.piece_ids = {"": b""}, {}
+                self.forget()
             new = set().union(*(p for row in rows for p in row if type(p) is list)).difference(self.known)
             if new:
                 self.learn(new)
@@ -177,6 +181,7 @@ def encode(text: Column, path: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(encoder(path).encode(batch.to_pylist()), pa.binary())
+        encoder(path).forget()  # the worker goes on to other tasks
     return ids(text)
 
 
@@ -194,6 +199,7 @@ def with_token_ids(docs: DataFrame, path: str, column: str = "token_ids") -> Dat
 
     A null or empty text has no ids (an empty value).  Other columns stay as they are.
     """
+    bound_batches(docs.sparkSession)
     return docs.withColumn(column, encode(F.col("text"), path))
 
 

@@ -191,10 +191,14 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group, with its columns as they came; blank ones all stay."""
+    """The document with the smallest id of each group, with its columns as they came.
+
+    Blank ones all stay, equal rows (id and text) once; one without an id stands
+    for a group only if none has an id.
+    """
     groups = link_groups(docs, size, percent)
     blank = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash"))
-    keep = stored(groups.groupBy("component_id", blank.alias("blank")).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    keep = stored(groups.groupBy("component_id", blank.alias("blank")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
                   .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")), "jaccard-kept")
     keep = small_side(keep, 24)
     return (docs.withColumn("_text_hash", F.xxhash64("text"))

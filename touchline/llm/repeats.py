@@ -24,6 +24,8 @@ from touchline.llm.text_arrays import Spans, byte_spans, mix, slices, words
 
 #: Groups that runs are dealt to, for each partition of the input.
 GROUPS = 8
+#: Text that is dealt at once: more makes fewer and larger rows.
+DEALT_BYTES = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
 #: Takes the units of all edge runs (one after the other), the first unit of each, and their documents;
@@ -99,7 +101,7 @@ def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match
     groups = GROUPS * max(2, input_partitions(docs))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches):
+        for rows, data, bounds in slices(batches, limit=DEALT_BYTES):
             _, spans, first = units(data, bounds, by_word)
             start, _, anchor, whole = runs(spans, first, length, gram)
             if not len(start):

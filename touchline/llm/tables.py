@@ -12,8 +12,17 @@ from touchline.session import shared_dir
 #: A table up to this many rows times bytes a row may be broadcast; beyond it, joins shuffle.
 BROADCAST_BYTES = 32 << 20
 
+#: Bytes that Spark hands to Python at once; long texts would fill memory if rows alone were counted.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the bytes, not only the rows, of each batch between Spark and Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
@@ -24,6 +33,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     later use sees the same rows.
     """
     spark = frame.sparkSession
+    bound_batches(spark)
     path = f"{shared_dir(spark)}/touchline/llm/{name}-{uuid.uuid4().hex[:12]}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

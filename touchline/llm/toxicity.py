@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import documents
+from touchline.llm.tables import bound_batches, documents
 from touchline.llm.text_arrays import SLICE_BYTES, byte_spans, row_of, slices, words
 
 #: Labelled documents that the model is fitted on, at most; all others are only scored.
@@ -111,6 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     ``labels`` has doc_id and toxic (0 or 1); null ids and labels take no part,
     and an id labelled both ways counts as toxic.
     """
+    bound_batches(docs.sparkSession)
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
