@@ -57,12 +57,10 @@ def test_current_match_results_any_batching(spark, sf001, scratch):
     whole = IJ.current_match_results(spark, sf001, os.path.join(scratch, "whole"))
     assert_same_rows(rows_of_spark(whole), want, label="one batch")
     parts = matches.randomSplit([0.3, 0.3, 0.4], seed=7)
-    versioned, partitioned = os.path.join(scratch, "split"), os.path.join(scratch, "bys")
+    partitioned = os.path.join(scratch, "bys")
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        current = store.upsert_latest(spark, versioned, part, ["match_id"], ["loaded_at"])
         by_season = store.upsert_partitioned(spark, partitioned, part, ["match_id"],
                                              ["loaded_at"], ["season"])
-    assert_same_rows(rows_of_spark(current.select(*whole.columns)), want, label="split")
     assert_same_rows(rows_of_spark(by_season.select(*whole.columns)), want, label="by season")
 
 
@@ -121,3 +119,11 @@ def test_results_stream_matches_batch_standings(spark, odd, scratch):
     q = RS.run_results_stream(spark, src, teams, sink, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     assert_same_rows(rows_of_spark(RS.read_results_sink(spark, sink)), got, label="restart")
+
+
+def test_combined_league_tables_stack_the_current_ones(spark, sf0001, scratch):
+    path = os.path.join(scratch, "tables.csv")
+    got = IJ.combined_league_tables(spark, sf0001, path)
+    want = IJ.standings_ingest(spark, sf0001, os.path.join(scratch, "ingest")).drop("league_key")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), label="stacked")
+    assert spark.read.option("header", True).csv(path).count() == got.count()

@@ -21,6 +21,8 @@ CASES = [
     (MJ.team_weighted_form, MJ.TEAM_WEIGHTED_FORM_SQL),
     (MJ.teams_in_league, MJ.TEAMS_IN_LEAGUE_SQL),
     (MJ.encoded_outcome_labels, MJ.ENCODED_OUTCOME_LABELS_SQL),
+    (MJ.home_advantage_by_league, MJ.HOME_ADVANTAGE_BY_LEAGUE_SQL),
+    (MJ.named_team_matches, MJ.NAMED_TEAM_MATCHES_SQL),
     (MJ.train_test_assignment, MJ.TRAIN_TEST_ASSIGNMENT_SQL),
 ]
 

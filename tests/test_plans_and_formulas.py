@@ -113,19 +113,18 @@ def test_bound_and_expected_worked_values(spark):
     assert list(e) == pytest.approx([1.127298, 0.876905, 1.63375, 1.099375], abs=1e-6)
 
 
+# Names invented for the test: noise words go, "&" parts words, and the rest is sorted.
 @pytest.mark.parametrize("name,tokens", [
-    ("AFC Bournemouth", ["bournemouth"]), ("AFC Wimbledon", ["wimbledon"]),
-    ("Manchester United", ["manchester"]), ("Newcastle United", ["newcastle"]),
-    ("Brighton & Hove Albion", ["brighton", "hove"]), ("Brighton&Hove", ["brighton", "hove"]),
-    ("West Ham United", ["ham", "west"]), ("Queens Park Rangers", ["park", "queens", "rangers"]),
-    ("Felicity", ["feli"]), ("Dorna City Rovers", ["dorna", "rovers"])])
+    ("AFC Holheim", ["holheim"]), ("Lundeby United", ["lundeby"]),
+    ("Vastra&Ostra", ["ostra", "vastra"]), ("Dorna City Rovers", ["dorna", "rovers"]),
+    ("Port Quill Rangers", ["port", "quill", "rangers"]), ("Felicity", ["feli"])])
 def test_name_tokens(spark, name, tokens):
     assert _one(spark, N.name_tokens(F.lit(name)))[0] == tokens
 
 
 @pytest.mark.parametrize("name,want", [("AFC Holheim", "Holheim"), ("FC Tor", "Tor"),
                                        ("AFC FC Tor", "Tor"), (" FC Tor", " FC Tor"),
-                                       ("& Hove Albion", " Albion"), ("fc Tor", "fc Tor")])
+                                       ("& Hove Tor", " Tor"), ("fc Tor", "fc Tor")])
 def test_strip_club_prefix(spark, name, want):
     assert _one(spark, N.strip_club_prefix(F.lit(name)))[0] == want
 
@@ -136,16 +135,16 @@ def test_resolve_rules(spark):
     The names below are made up for the test."""
     from touchline.operators.names import resolve_feed_team_names
     fixtures = spark.createDataFrame(
-        [("Arsenal", "AFC Bournemouth"), ("Real Tor FC", "Nowhere Town")],
+        [("Holheim", "AFC Lundeby"), ("Real Tor FC", "Nowhere Town")],
         "home_team string, away_team string")
-    aliases = spark.createDataFrame([("AFC Bournemouth", "Bournemouth", "curated")],
+    aliases = spark.createDataFrame([("AFC Lundeby", "Lundeby", "curated")],
                                     "feed_name string, history_name string, source string")
-    teams = spark.createDataFrame([(1, "Arsenal"), (2, "Tor Real"), (3, "Real Tor"),
+    teams = spark.createDataFrame([(1, "Holheim"), (2, "Tor Real"), (3, "Real Tor"),
                                    (4, "Sporting Tor")], "team_id long, team_name string")
     got = {r.feed_name: r for r in resolve_feed_team_names(fixtures, aliases, teams).collect()}
-    assert got["Arsenal"].method == "exact" and got["Arsenal"].resolved_name == "Arsenal"
-    assert got["AFC Bournemouth"].resolved_name == "Bournemouth"
-    assert got["AFC Bournemouth"].method == "alias"
+    assert got["Holheim"].method == "exact" and got["Holheim"].resolved_name == "Holheim"
+    assert got["AFC Lundeby"].resolved_name == "Lundeby"
+    assert got["AFC Lundeby"].method == "alias"
     tok = got["Real Tor FC"]
     assert (tok.resolved_name, tok.method, tok.overlap, tok.ties) == ("Real Tor", "tokens", 2, 2)
     assert "Nowhere Town" not in got

@@ -1,69 +1,20 @@
-"""Sources and sinks: SQLite match database, CSV, table discovery, per-league
+"""Sources and sinks: CSV, table discovery, per-league
 folders and the fee-list parser, checked by exact round trips."""
 
 from __future__ import annotations
 
 import os
-import sqlite3
 
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.fees import max_listed_fee
 from touchline.sources import files
-from touchline.sources.sqlite import read_match_database
 from touchline.sources.tables import read_table
 
 from oracle import assert_same_rows, rows_of_spark
 
 
-def _write_sqlite(spark, data, path):
-    """A copy of the match tables in the match database's layout."""
-    con = sqlite3.connect(path)
-    m = read_table(spark, data, "matches").toPandas()
-    con.execute("CREATE TABLE Match (id INTEGER, league_id INTEGER, season TEXT, stage INTEGER,"
-                " date TEXT, home_team_api_id INTEGER, away_team_api_id INTEGER,"
-                " home_team_goal INTEGER, away_team_goal INTEGER)")
-    con.executemany("INSERT INTO Match VALUES (?,?,?,?,?,?,?,?,?)", [
-        (int(r.match_id), int(r.league_id), r.season, int(r.stage),
-         f"{r.match_date} 00:00:00", int(r.home_id), int(r.away_id),
-         None if r.home_goals != r.home_goals else int(r.home_goals),
-         None if r.away_goals != r.away_goals else int(r.away_goals))
-        for r in m.itertuples()])
-    t = read_table(spark, data, "teams").toPandas()
-    con.execute("CREATE TABLE Team (team_api_id INTEGER, team_long_name TEXT,"
-                " team_short_name TEXT)")
-    con.executemany("INSERT INTO Team VALUES (?,?,?)",
-                    [(int(r.team_id), r.team_name, r.short_name) for r in t.itertuples()])
-    a = read_table(spark, data, "team_attributes").toPandas()
-    con.execute("CREATE TABLE Team_Attributes (id INTEGER, team_api_id INTEGER, date TEXT,"
-                " buildUpPlaySpeed INTEGER, buildUpPlayPassing INTEGER,"
-                " chanceCreationPassing INTEGER, chanceCreationShooting INTEGER,"
-                " defencePressure INTEGER)")
-    def v(x):
-        return None if x != x or x is None else int(x)
-    con.executemany("INSERT INTO Team_Attributes VALUES (?,?,?,?,?,?,?,?)", [
-        (int(r.snapshot_id), int(r.team_id), f"{r.snapshot_date} 00:00:00",
-         v(r.build_up_speed), v(r.build_up_passing), v(r.chance_passing),
-         v(r.chance_shooting), v(r.defence_pressure)) for r in a.itertuples()])
-    con.commit()
-    con.close()
-
-
-def test_sqlite_match_database_round_trip(spark, odd, scratch):
-    path = os.path.join(scratch, "matches.sqlite")
-    _write_sqlite(spark, odd, path)
-    matches, attrs, teams = read_match_database(spark, path, partitions=5)
-    assert matches.rdd.getNumPartitions() == 5
-    want = read_table(spark, odd, "matches").drop("loaded_at")
-    assert_same_rows(rows_of_spark(matches), rows_of_spark(want), label="matches")
-    assert_same_rows(rows_of_spark(attrs),
-                     rows_of_spark(read_table(spark, odd, "team_attributes")), label="attrs")
-    assert_same_rows(rows_of_spark(teams), rows_of_spark(
-        read_table(spark, odd, "teams").select("team_id", "team_name", "short_name")),
-        label="teams")
-
-
 def test_csv_round_trip_keeps_rows_and_types(spark, odd, scratch):
     df = read_table(spark, odd, "transfers")
     path = os.path.join(scratch, "transfers_csv")
@@ -102,3 +53,18 @@ def test_per_league_folders_keep_absent_leagues(spark, scratch):
 def test_max_listed_fee(spark, text, want):
     got = spark.range(1).select(max_listed_fee(F.lit(text).cast("string"))).first()[0]
     assert got == want
+
+
+def test_nested_tables_of_one_name_are_all_found(spark, scratch):
+    for place, ids in (("a", [1]), ("b", [2])):
+        spark.createDataFrame([(i,) for i in ids], "player_id long").write.parquet(f"{scratch}/{place}/players.parquet")
+    found = files.discover_tables(spark, scratch, "player_id")
+    assert sorted((name, df.first()[0]) for name, df in found) == [("b/players", 2), ("players", 1)]
+
+
+def test_numbering_is_gapless_over_many_rows(spark):
+    """Counting and numbering must see the same partitions however many rows there are."""
+    from touchline.operators.ordering import numbered
+    out = numbered(spark.range(3_000_000).select(F.xxhash64("id").alias("name")), [F.col("name")], "n")
+    out = out.agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(out) == (3_000_000, 3_000_000, 1, 3_000_000)

@@ -40,10 +40,11 @@ def point_in_time_forecast(res: DataFrame, cfg: ForecastConfig = FORECAST) -> Da
     n = cfg.form_matches
     w_team = (Window.partitionBy("team_id").orderBy("match_date", "match_id")
               .rowsBetween(-n, -1))
-    sides = team_matches(res).select(
-        "match_id", "is_home",
-        _weighted_form(F.collect_list(F.col("points").cast("double")).over(w_team))
-        .alias("form"))
+    # Every match of a day sees what its first match saw: results of earlier days.
+    w_team_day = Window.partitionBy("team_id", "match_date").orderBy("match_id")
+    sides = team_matches(res).withColumn(
+        "form", _weighted_form(F.collect_list(F.col("points").cast("double")).over(w_team))
+    ).select("match_id", "is_home", F.first("form").over(w_team_day).alias("form"))
     forms = sides.groupBy("match_id").agg(
         F.max(F.when(F.col("is_home"), F.col("form"))).alias("form_home"),
         F.max(F.when(~F.col("is_home"), F.col("form"))).alias("form_away"))
@@ -56,6 +57,8 @@ def point_in_time_forecast(res: DataFrame, cfg: ForecastConfig = FORECAST) -> Da
              .withColumn("h2h_n", F.count(F.lit(1)).over(w_pair))
              .withColumn("h2h_hw", F.sum(host_win).over(w_pair))
              .withColumn("h2h_aw", F.sum(away_win).over(w_pair)))
+    w_pair_day = Window.partitionBy("home_id", "away_id", "match_date").orderBy("match_id")
+    prior = prior.withColumns({c: F.first(c).over(w_pair_day) for c in ("h2h_n", "h2h_hw", "h2h_aw")})
     scored = prior.join(forms, "match_id")
     has = F.col("h2h_n") > 0
     h2h_home = F.when(has, F.col("h2h_hw") / F.col("h2h_n")).otherwise(F.lit(cfg.prior_home))

@@ -45,15 +45,16 @@ sides AS (
          CASE WHEN away_goals > home_goals THEN 3.0 WHEN home_goals = away_goals THEN 1.0
               ELSE 0.0 END FROM r),
 lists AS (
-  SELECT match_id, is_home,
+  SELECT match_id, is_home, team_id, match_date,
          coalesce(list(pts) OVER (PARTITION BY team_id ORDER BY match_date, match_id
                                   ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), []) AS l
   FROM sides),
 forms AS (
   SELECT match_id, max(CASE WHEN is_home THEN f END) AS form_home,
          max(CASE WHEN NOT is_home THEN f END) AS form_away
-  FROM (SELECT match_id, is_home, {_WEIGHTED} AS f FROM lists) x GROUP BY match_id),
-prior AS (
+  FROM (SELECT match_id, is_home, first_value({_WEIGHTED}) OVER (
+          PARTITION BY team_id, match_date ORDER BY match_id) AS f FROM lists) x GROUP BY match_id),
+met AS (
   SELECT *,
     count(*) OVER w AS n,
     sum(CASE WHEN home_goals > away_goals THEN 1 ELSE 0 END) OVER w AS hw,
@@ -61,6 +62,10 @@ prior AS (
   FROM r
   WINDOW w AS (PARTITION BY home_id, away_id ORDER BY match_date, match_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+prior AS (
+  SELECT * REPLACE (first_value(n) OVER d AS n, first_value(hw) OVER d AS hw,
+                    first_value(aw) OVER d AS aw)
+  FROM met WINDOW d AS (PARTITION BY home_id, away_id, match_date ORDER BY match_id)),
 raw AS (
   SELECT p.match_id, p.home_id, p.away_id, f.form_home, f.form_away,
          CASE WHEN home_goals > away_goals THEN 'win'

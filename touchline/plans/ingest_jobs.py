@@ -3,7 +3,6 @@ and freshness, the current-match table and the match quarantine."""
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from datetime import datetime, timezone
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import matches as M
 from touchline.operators.ingest import data_freshness
-from touchline.session import job_dir, new_run_id
+from touchline.session import job_dir, new_run_id, source_tag
 from touchline.sources import files, store
 from touchline.sources import standings as S
 from touchline.sources.tables import Tables
@@ -21,11 +20,6 @@ from touchline.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def source_tag(data_dir: str) -> str:
-    """A stable folder name for outputs derived from one input folder."""
-    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def flatten_standings_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.flatten_standings_responses(Tables(spark, data_dir).standings_responses).select(
         "response_id", "league_key", "requested_at", "league", "rank", "team_name", "points",
@@ -61,14 +55,29 @@ def standings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     key = (chosen.agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list(
         F.concat_ws(":", "league_key", F.col("response_id").cast("string"))))), 256))
            .first()[0])
-    status = "success" if key else "failed"
+    status = "failed" if chosen.isEmpty() else "success"
     run_at = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
     files.append_ingestion_log(spark, f"{out}/ingestion_log", key or new_run_id(), run_at,
                                status, chosen.select("league_key"))
-    return (spark.read.schema(schemas.LEAGUE_TABLE).parquet(f"{out}/tables")
+    # Folders of leagues without rows in this run stay on disk but are not its result.
+    stored = spark.read.schema(schemas.LEAGUE_TABLE).parquet(f"{out}/tables")
+    return (stored.join(table.select("league_key").distinct(), "league_key", "left_semi")
             .select(*TABLE_COLUMNS))
 
 
+def combined_league_tables(spark: SparkSession, data_dir: str,
+                           output_file: str | None = None) -> DataFrame:
+    """The current tables of all leagues in one table, also written as one CSV
+    file with a header row."""
+    latest = S.latest_good_responses(Tables(spark, data_dir).standings_responses)
+    out = output_file or job_dir(spark, "combined_league_tables", source_tag(data_dir))
+    stored = f"{out}.rows" if output_file else f"{out}/rows"
+    files.write_parquet(S.flatten_entries(latest, ["league_key"]).select(*TABLE_COLUMNS[1:]), stored)
+    table = spark.read.parquet(stored)
+    files.write_single_csv(table, output_file or f"{out}/league_tables.csv")
+    return table
+
+
 def current_match_results(spark: SparkSession, data_dir: str,
                           table_dir: str | None = None) -> DataFrame:
     """Upsert the landed match rows into the stored match table (newest

@@ -4,6 +4,7 @@ views, head-to-head tables and league standings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions import outcomes as O
 from touchline.operators import matches as M
@@ -229,3 +230,60 @@ SELECT match_id,
          AS is_test
 FROM ({RESULTS_SQL}) r
 """
+
+
+def home_advantage_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured shares of home wins, draws and away wins per league and season."""
+    res = M.results(Tables(spark, data_dir).matches)
+    margin = F.col("home_goals") - F.col("away_goals")
+    share = lambda test: F.avg(F.when(test, 1.0).otherwise(0.0))
+    return res.groupBy("league_id", "season").agg(
+        F.count("*").alias("matches"), share(margin > 0).alias("home_win"),
+        share(margin == 0).alias("draw"), share(margin < 0).alias("away_win"))
+
+
+HOME_ADVANTAGE_BY_LEAGUE_SQL = f"""
+WITH r AS ({RESULTS_SQL})
+SELECT league_id, season, count(*) AS matches,
+       avg(CASE WHEN home_goals > away_goals THEN 1.0 ELSE 0.0 END) AS home_win,
+       avg(CASE WHEN home_goals = away_goals THEN 1.0 ELSE 0.0 END) AS draw,
+       avg(CASE WHEN home_goals < away_goals THEN 1.0 ELSE 0.0 END) AS away_win
+FROM r GROUP BY league_id, season
+"""
+
+
+def named_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All played matches of every team that the fixtures name, from its side.
+
+    A name goes through the alias table once and covers every team of the
+    resulting name.
+    """
+    t = Tables(spark, data_dir)
+    aliases = t.team_aliases.groupBy("feed_name").agg(F.min("history_name").alias("history_name"))
+    names = t.fixtures.select(F.explode(F.array("home_team", "away_team")).alias("feed_name")).distinct()
+    covered = (names.where("feed_name is not null").join(aliases, "feed_name", "left")
+               .withColumn("team_name", F.coalesce("history_name", "feed_name"))
+               .join(t.teams.select("team_id", "team_name"), "team_name").select("feed_name", "team_id"))
+    opponents = t.teams.select(F.col("team_id").alias("opponent_id"), F.col("team_name").alias("opponent_name"))
+    return (M.team_matches(M.results(t.matches)).join(covered, "team_id").join(opponents, "opponent_id", "left")
+            .select("feed_name", "match_id", "is_home", "match_date", "opponent_id", "opponent_name",
+                    "goals_for", "goals_against", "outcome"))
+
+
+NAMED_TEAM_MATCHES_SQL = f"""
+WITH r AS ({RESULTS_SQL}),
+names AS (SELECT home_team AS feed_name FROM fixtures UNION SELECT away_team FROM fixtures),
+alias AS (SELECT feed_name, min(history_name) AS history_name FROM team_aliases GROUP BY feed_name),
+covered AS (
+  SELECT n.feed_name, t.team_id FROM names n LEFT JOIN alias a USING (feed_name)
+  JOIN teams t ON t.team_name = coalesce(a.history_name, n.feed_name)),
+sides AS (
+  SELECT match_id, match_date, home_id AS team_id, true AS is_home, away_id AS opponent_id,
+         home_goals AS goals_for, away_goals AS goals_against FROM r
+  UNION ALL SELECT match_id, match_date, away_id, false, home_id, away_goals, home_goals FROM r)
+SELECT c.feed_name, s.match_id, s.is_home, s.match_date, s.opponent_id, o.team_name AS opponent_name,
+       s.goals_for, s.goals_against,
+       CASE WHEN goals_for > goals_against THEN 'win' WHEN goals_for = goals_against THEN 'draw'
+            ELSE 'loss' END AS outcome
+FROM sides s JOIN covered c USING (team_id) LEFT JOIN teams o ON o.team_id = s.opponent_id
+"""

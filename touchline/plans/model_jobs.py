@@ -12,7 +12,7 @@ from touchline.operators import matches as M
 from touchline.operators import ml
 from touchline.plans.match_jobs import RESULTS_SQL
 from touchline.schemas import RATINGS
-from touchline.session import job_dir
+from touchline.session import job_dir, source_tag
 from touchline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def outcome_model_training(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     rows = ml.leak_free_features(M.results(t.matches), t.teams, t.team_attributes)
     rows = ml.assign_split(rows)
-    out = output_dir or job_dir(spark, "outcome_model_training")
+    out = output_dir or job_dir(spark, "outcome_model_training", source_tag(data_dir))
     # Stored once so the fit and the scoring read the same feature rows.
     rows.write.mode("overwrite").parquet(out + "/rows")
     rows = spark.read.parquet(out + "/rows")

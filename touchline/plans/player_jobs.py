@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import players as PL
 from touchline.operators import reports as R
-from touchline.session import job_dir
+from touchline.session import job_dir, source_tag
 from touchline.sources import files
 from touchline.sources.tables import Tables
 
@@ -61,12 +61,12 @@ def player_consolidation(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Find the player tables, keep one row per player in each, full-outer
     merge them on player_id, replace the stored table and return it."""
-    discovered = [name for name, _ in files.discover_tables(spark, data_dir, "player_id")]
+    discovered = dict(files.discover_tables(spark, data_dir, "player_id"))
     order = ([n for n in PLAYER_TABLES if n in discovered]
              + [n for n in discovered if n not in PLAYER_TABLES])
-    found = files.keyed_tables(spark, data_dir, order, "player_id")
+    found = [(name, discovered[name]) for name in order]
     merged = PL.merge_on_key(found, "player_id")
-    out = output_dir or job_dir(spark, "player_consolidation")
+    out = output_dir or job_dir(spark, "player_consolidation", source_tag(data_dir))
     files.write_parquet(merged, out)
     stored = spark.read.parquet(out)
     counts = _row_counts({name: df for name, df in found})
@@ -92,7 +92,7 @@ def combined_player_export(spark: SparkSession, data_dir: str,
     """
     t = Tables(spark, data_dir)
     combined = PL.combine_player_tables(t.player_valuations, t.players, t.transfers)
-    out = output_dir or job_dir(spark, "combined_player_export")
+    out = output_dir or job_dir(spark, "combined_player_export", source_tag(data_dir))
     files.write_parquet(combined, out + "/rows")
     stored = spark.read.parquet(out + "/rows")
     files.write_single_csv(stored, out + "/combined_players.csv")
@@ -112,7 +112,7 @@ def player_profile_build(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Build the profiles, store them with typed nulls, report missing
     values and export ten CSV parts with N/A for missing values."""
-    out = output_dir or job_dir(spark, "player_profile_build")
+    out = output_dir or job_dir(spark, "player_profile_build", source_tag(data_dir))
     files.write_parquet(player_profile_table(spark, data_dir), out + "/profiles")
     stored = spark.read.parquet(out + "/profiles")
     report = R.missing_value_report(stored)
@@ -175,7 +175,7 @@ def player_market_report(spark: SparkSession, data_dir: str,
     report, and the result lists each report with its row count.
     """
     from concurrent.futures import ThreadPoolExecutor
-    out = output_dir or job_dir(spark, "player_market_report")
+    out = output_dir or job_dir(spark, "player_market_report", source_tag(data_dir))
     files.write_parquet(market_profiles(spark, data_dir), out + "/profiles")
     profiles = spark.read.parquet(out + "/profiles")
 

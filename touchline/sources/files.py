@@ -123,15 +123,19 @@ def discover_tables(spark: SparkSession, root: str, key: str,
     jvm, conf, base, fs = _jvm_fs(spark, root)
     suffix = "." + fmt
     found: dict[str, str] = {}
+    base_path = fs.makeQualified(base).toString()
     pending = [base]
     while pending:
-        for status in fs.listStatus(pending.pop()):
+        for status in sorted(fs.listStatus(pending.pop(0)), key=lambda s: s.getPath().getName()):
             path = status.getPath()
             name = path.getName()
             if name.startswith((".", "_")):
                 continue
             if name.endswith(suffix):
-                found.setdefault(name[: -len(suffix)], path.toString())
+                # A second table of a name goes by its place below the root.
+                name = name[: -len(suffix)]
+                below = path.getParent().toString().removeprefix(base_path).strip("/")
+                found[name if name not in found else f"{below}/{name}"] = path.toString()
             elif status.isDirectory():
                 pending.append(path)
     tables = []

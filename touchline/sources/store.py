@@ -4,14 +4,9 @@ The merge is "greatest order wins" per key, so applying batches in any
 order, split differently, or twice, yields the same table, and a stopped
 upsert can simply be run again.
 
-Two layouts:
-
-* ``upsert_latest`` keeps whole-table versions (``v=00000001``...); each
-  upsert writes the next version, which counts once Spark's ``_SUCCESS``
-  marker is present.  Simple, but every batch rewrites the table.
-* ``upsert_partitioned`` keeps one table partitioned by columns that group
-  keys (such as a season); a batch rewrites only the partitions it touches:
-  those of its rows and those where its keys currently live.
+The table is partitioned by columns that group keys (such as a season); a batch
+rewrites only the partitions it touches: those of its rows and those where its
+keys currently live.
 """
 
 from __future__ import annotations
@@ -28,43 +23,6 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(conf)
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm, p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    versions = complete_versions(spark, table_dir)
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir}/v={versions[-1]:08d}")
-
-
-def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, key: list[str],
-                  order: list[str]) -> DataFrame:
-    """Merge ``batch`` into the table, keeping per key the row with the
-    greatest ``order``; returns the new current version."""
-    columns = batch.columns
-    current = read_current(spark, table_dir, batch.schema)
-    rows = batch if current is None else current.select(*columns).unionByName(batch)
-    merged = newest_per_key(rows, key, order, [c for c in columns if c not in key])
-    versions = complete_versions(spark, table_dir)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = f"{table_dir}/v={nxt:08d}"
-    merged.select(*columns).write.mode("overwrite").parquet(target)
-    return spark.read.schema(batch.schema).parquet(target)
-
-
 def _has_data(spark: SparkSession, table_dir: str) -> bool:
     jvm, p, fs = _fs(spark, table_dir)
     if not fs.exists(p):
