@@ -77,6 +77,19 @@ def test_partitioned_upsert_follows_a_key_that_moves(spark, scratch):
         (1, "b", 11, 2), (2, "a", 20, 1)]
 
 
+def test_upsert_clears_a_partition_whose_only_key_moves(spark, scratch):
+    from touchline.sources import store
+    schema, table = "k long, part string, v long, t long", os.path.join(scratch, "moves")
+    first, second = [(1, "a", 10, 1)], [(1, "b", 11, 2)]
+    for batch in (first, second, first, second):
+        out = store.upsert_partitioned(spark, table, spark.createDataFrame(batch, schema),
+                                       ["k"], ["t"], ["part"])
+    assert [tuple(r) for r in out.select("k", "part", "v", "t").collect()] == second
+    out = store.upsert_partitioned(spark, table, spark.createDataFrame([(2, "a", 5, 1), (1, None, 12, 3)], schema),
+                                   ["k"], ["t"], ["part"])
+    assert sorted(tuple(r) for r in out.select("k", "part", "v", "t").collect()) == [(1, None, 12, 3), (2, "a", 5, 1)]
+
+
 def test_match_row_validation_quarantine(spark, sf001, scratch):
     out = os.path.join(scratch, "quarantine")
     got = rows_of_spark(IJ.match_row_validation(spark, sf001, out))
@@ -121,6 +134,47 @@ def test_results_stream_matches_batch_standings(spark, odd, scratch):
     assert_same_rows(rows_of_spark(RS.read_results_sink(spark, sink)), got, label="restart")
 
 
+def test_live_standings_follow_a_match_to_another_season(spark, scratch):
+    """Matches made up for the test; a second call resumes with the new file alone."""
+    import datetime
+    from touchline import schemas
+    day, data = datetime.datetime(2020, 1, 1), os.path.join(scratch, "data")
+    spark.createDataFrame([(1, 7), (2, 7)], "team_id long, league_id long").write.parquet(f"{data}/teams.parquet")
+
+    def land(season, hour):
+        row = (1, 7, season, 1, day.date(), 1, 2, 3, 0, day.replace(hour=hour))
+        spark.createDataFrame([row], schemas.MATCHES).write.mode("append").parquet(f"{data}/matches.parquet")
+
+    def played():
+        rows = RS.live_results_standings_stream(spark, data).collect()
+        return sorted((r.season, r.team_id, r.played, r.points) for r in rows)
+
+    land("a", 1)
+    assert played() == [("a", 1, 1, 3), ("a", 2, 1, 0)]
+    land("b", 2)
+    assert played() == played() == [("b", 1, 1, 3), ("b", 2, 1, 0)]
+    assert [r.season for r in IJ.current_match_results(spark, data).collect()] == ["b"]
+
+
+def test_an_empty_newer_table_replaces_the_streamed_one(spark, scratch):
+    """Responses made up for the test."""
+    import datetime
+    from touchline import schemas
+    data = os.path.join(scratch, "data")
+    names = spark.createDataFrame([], schemas.STANDINGS_RESPONSES).columns
+
+    def land(number, group):
+        body = '{"response": [{"league": {"standings": [%s]}}]}' % group
+        row = {"response_id": number, "league_key": "x", "league_name": "X", "status_code": 200, "body": body,
+               "requested_at": datetime.datetime(2024, 1, number)}
+        spark.createDataFrame([tuple(row.get(n) for n in names)], schemas.STANDINGS_RESPONSES).write.mode("append").parquet(f"{data}/standings_responses.parquet")
+
+    land(1, '[{"rank": 1, "team": {"name": "Oakmere"}, "points": 3}]')
+    assert [r.team_name for r in SS.standings_stream_latest(spark, data).collect()] == ["Oakmere"]
+    land(2, "[]")
+    assert SS.standings_stream_latest(spark, data).count() == 0
+
+
 def test_combined_league_tables_stack_the_current_ones(spark, sf0001, scratch):
     path = os.path.join(scratch, "tables.csv")
     got = IJ.combined_league_tables(spark, sf0001, path)

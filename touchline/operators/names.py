@@ -3,17 +3,20 @@
 The feed spells names its own way.  Names are resolved as tables: every
 distinct feed name is matched in one plan by alias, exact name, or the
 candidate sharing most words, instead of one lookup per name.  The word
-match is an equi-join on tokens (no pairwise comparison of all names), run
-only for names that neither an alias nor an exact name resolves.
+match is an equi-join on sets of words (no pairwise comparison of all names),
+run only for names that neither an alias nor an exact name resolves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import names as N
 
+#: Names of up to this many words are matched by subsets of their words.
+SUBSET_WORDS = 8
+
 
 def feed_names(fixtures: DataFrame) -> DataFrame:
     """Distinct names among fixtures.home_team and away_team, in one scan."""
@@ -68,42 +71,56 @@ def candidate_names(teams: DataFrame) -> DataFrame:
     return teams.select("team_name").filter(F.col("team_name").isNotNull()).distinct()
 
 
+def word_subsets(tokens: Column) -> Column:
+    """All non-empty subsets of a word list, each in the list's order."""
+    grown = F.aggregate(tokens, F.array(F.array().cast("array<string>")), lambda found, word: F.concat(
+        found, F.transform(found, lambda subset: F.concat(subset, F.array(word)))))
+    return F.filter(grown, lambda subset: F.size(subset) > 0)
+
+
 def token_matches(names: DataFrame, candidates: DataFrame,
                   name_col: str = "feed_name") -> DataFrame:
     """Best candidate by shared words for each name.
 
-    Names and candidates are first reduced to distinct token sets, so a
-    common word joins token sets rather than raw rows.  Returns one row per
-    name with at least one shared word: the candidate with most shared
-    tokens (ties to the smallest name), the overlap and the tie count.
+    Each candidate is filed under every subset of its words, with the smallest
+    name and the number of candidates per subset.  A name looks up its own
+    subsets: at the largest size found, each candidate shares exactly one
+    subset with it, so the smallest name and the summed count are exact, and a
+    word that all names hold costs one row.  Subsets double with each word;
+    where one side has more than SUBSET_WORDS, pairs are matched by single
+    words.  Returns one row per name with at least one shared word: the
+    candidate with most shared words (ties to the smallest name), the overlap
+    and the tie count.
     """
     name_sets = names.select(name_col, N.name_tokens(name_col).alias("tokens"))
-    cand_sets = candidates.select(F.col("team_name").alias("candidate"),
-                                  N.name_tokens("team_name").alias("tokens"))
-    # Distinct token sets on each side, with the smallest candidate per set
-    # and the number of candidates carrying it.
-    cset = (cand_sets.groupBy("tokens")
-            .agg(F.min("candidate").alias("candidate"),
-                 F.count(F.lit(1)).alias("carriers")))
     nset = name_sets.select("tokens").distinct()
-    n_tok = nset.select("tokens", F.explode("tokens").alias("token"))
-    c_tok = cset.select(F.col("tokens").alias("ctokens"), "candidate", "carriers",
-                        F.explode("tokens").alias("token"))
-    shared = (n_tok.join(c_tok, "token")
-              .groupBy("tokens", "ctokens")
-              .agg(F.count(F.lit(1)).cast("int").alias("overlap"),
-                   F.first("candidate").alias("candidate"),
-                   F.first("carriers").alias("carriers")))
-    best_overlap = Window.partitionBy("tokens")
-    ranked = (shared
-              .withColumn("__max", F.max("overlap").over(best_overlap))
-              .filter(F.col("overlap") == F.col("__max"))
-              .groupBy("tokens")
-              .agg(F.min("candidate").alias("resolved_name"),
-                   F.first("overlap").alias("overlap"),
-                   F.sum("carriers").cast("int").alias("ties")))
-    return name_sets.join(ranked, "tokens").select(
-        name_col, "resolved_name", "overlap", "ties")
+    cset = (candidates.groupBy(N.name_tokens("team_name").alias("ctokens"))
+            .agg(F.min("team_name").alias("candidate"), F.count(F.lit(1)).alias("carriers")))
+    short, cshort = F.size("tokens") <= SUBSET_WORDS, F.size("ctokens") <= SUBSET_WORDS
+
+    filed = (cset.filter(cshort)
+             .select(F.explode(word_subsets(F.col("ctokens"))).alias("subset"), "candidate", "carriers")
+             .groupBy("subset").agg(F.min("candidate").alias("candidate"),
+                                    F.sum("carriers").alias("carriers")))
+    by_subset = (nset.filter(short)
+                 .select("tokens", F.explode(word_subsets(F.col("tokens"))).alias("subset"))
+                 .join(filed, "subset")
+                 .select("tokens", F.size("subset").alias("overlap"), "candidate", "carriers"))
+
+    def by_word(some_names: DataFrame, some_candidates: DataFrame) -> DataFrame:
+        words = some_candidates.select("*", F.explode("ctokens").alias("word"))
+        return (some_names.select("tokens", F.explode("tokens").alias("word")).join(words, "word")
+                .groupBy("tokens", "ctokens", "candidate", "carriers")
+                .agg(F.count(F.lit(1)).cast("int").alias("overlap"))
+                .select("tokens", "overlap", "candidate", "carriers"))
+
+    found = (by_subset.unionByName(by_word(nset.filter(~short), cset))
+             .unionByName(by_word(nset.filter(short), cset.filter(~cshort))))
+    best = (found.groupBy("tokens", "overlap")
+            .agg(F.min("candidate").alias("resolved_name"), F.sum("carriers").cast("int").alias("ties"))
+            .groupBy("tokens").agg(F.max(F.struct("overlap", "resolved_name", "ties")).alias("best")))
+    return name_sets.join(best, "tokens").select(
+        name_col, "best.resolved_name", "best.overlap", "best.ties")
 
 
 def resolve_feed_team_names(fixtures: DataFrame, aliases: DataFrame,

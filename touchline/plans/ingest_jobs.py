@@ -82,9 +82,10 @@ def current_match_results(spark: SparkSession, data_dir: str,
                           table_dir: str | None = None) -> DataFrame:
     """Upsert the landed match rows into the stored match table (newest
     loaded_at wins per match_id) and return the current table.  The table is
-    partitioned by season, so a batch rewrites only the seasons it touches."""
+    partitioned by season, so a batch rewrites only the seasons it touches;
+    each input folder has a table of its own by default."""
     matches = Tables(spark, data_dir).matches
-    target = table_dir or job_dir(spark, "current_match_results", new_run_id())
+    target = table_dir or job_dir(spark, "current_match_results", source_tag(data_dir))
     return store.upsert_partitioned(spark, target, matches, ["match_id"], ["loaded_at"],
                                     ["season"]).select(*M.MATCH_COLUMNS)
 

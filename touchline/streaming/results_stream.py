@@ -1,107 +1,44 @@
 """Maintain league standings per season from match rows as they land.
 
-Rows arrive in any order, repeated, late or corrected.  The stream is keyed
-by (league_id, season) and keeps, in the state store, the newest-loaded
-version of each of that season's matches (a league season holds a bounded
-number of matches).  When rows for a season arrive, its table is
-recomputed from the state: a newer version replaces the older one's
-contribution and a newer unplayed version removes it.  Each micro-batch
-rewrites the folders of the seasons it touched, adding the league's
-roster with zeros, so a replayed batch leaves the same table.
+Rows arrive in any order, repeated, late or corrected.  The stream keeps the
+newest-loaded version of each match in Spark's state store (a streaming
+``max`` per match_id).  Each micro-batch merges the versions that changed
+into a stored match table and recomputes the standings of the seasons that
+those matches are in or have left.  Both steps leave the same tables when a
+batch is repeated, so a restart never counts a match twice.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline import schemas
-from touchline.sources import files
+from touchline.functions import outcomes as O
+from touchline.operators import matches as M
+from touchline.sources import files, store
 from touchline.sources.tables import read_table, stream_source
 
-STATE_SCHEMA = "versions string"
 TABLE_SCHEMA = ("league_id bigint, season string, team_id bigint, played int, wins int, "
                 "draws int, losses int, goals_for int, goals_against int, points int")
 COUNTS = ["played", "wins", "draws", "losses", "goals_for", "goals_against", "points"]
-VERSION_COLUMNS = ["match_id", "loaded_us", "home_id", "away_id", "home_goals", "away_goals"]
-
-
-def _season_table(league_id, season, versions: pd.DataFrame) -> pd.DataFrame:
-    """League table of one season from its current match versions."""
-    ok = (versions["home_goals"].notna() & versions["away_goals"].notna()
-          & (versions["home_goals"] >= 0) & (versions["away_goals"] >= 0)
-          & (versions["home_id"] != versions["away_id"]))
-    played = versions[ok]
-    if played.empty:
-        # A tombstone row: the season has no counted match (any more).
-        return pd.DataFrame([{"league_id": league_id, "season": season, "team_id": None,
-                              **{c: 0 for c in COUNTS}}])
-    sides = []
-    for me, other in (("home", "away"), ("away", "home")):
-        gf, ga = played[f"{me}_goals"].astype("int64"), played[f"{other}_goals"].astype("int64")
-        sides.append(pd.DataFrame({"team_id": played[f"{me}_id"].astype("int64"),
-                                   "played": 1, "wins": (gf > ga).astype("int64"),
-                                   "draws": (gf == ga).astype("int64"),
-                                   "losses": (gf < ga).astype("int64"),
-                                   "goals_for": gf, "goals_against": ga}))
-    table = pd.concat(sides).groupby("team_id", as_index=False).sum()
-    table["points"] = 3 * table["wins"] + table["draws"]
-    table.insert(0, "season", season)
-    table.insert(0, "league_id", league_id)
-    return table
-
-
-def _update_season(key, batches, state):
-    league_id, season = key
-    frames = [b[VERSION_COLUMNS] for b in batches]
-    if state.exists:
-        frames.append(pd.DataFrame(json.loads(state.get[0]), columns=VERSION_COLUMNS))
-    rows = pd.concat(frames, ignore_index=True)
-    for c in VERSION_COLUMNS:
-        rows[c] = pd.to_numeric(rows[c])
-    # Newest version per match; rows equal in (match_id, loaded_at) are copies.
-    rows = rows.sort_values(["match_id", "loaded_us"]).drop_duplicates("match_id", keep="last")
-    state.update((rows.to_json(orient="values"),))
-    out = _season_table(league_id, season, rows)
-    for c in COUNTS:
-        out[c] = out[c].astype("int32")
-    yield out[["league_id", "season", "team_id", *COUNTS]]
-
-
-def season_tables_stream(matches: DataFrame) -> DataFrame:
-    rows = matches.select(
-        "league_id", "season", "match_id",
-        F.unix_micros("loaded_at").alias("loaded_us"),
-        "home_id", "away_id", "home_goals", "away_goals")
-    return rows.groupBy("league_id", "season").applyInPandasWithState(
-        _update_season, TABLE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def _write_batch(sink_dir: str, teams: DataFrame):
+def _write_batch(spark: SparkSession, sink_dir: str, teams: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times below; keep it so the stateful
-        # update runs once per micro-batch.
-        batch = batch.persist()
-        counted = batch.filter(F.col("team_id").isNotNull())
-        seasons = batch.select("league_id", "season").distinct()
-        roster = seasons.join(teams.select("team_id", "league_id"), "league_id")
-        full = roster.join(counted, ["league_id", "season", "team_id"], "full")
-        full = full.select("league_id", "season", "team_id",
-                           *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
-                             for c in COUNTS])
-        # Seasons left with no counted match keep only their tombstone.
-        empty = batch.filter(F.col("team_id").isNull())
-        empty = empty.join(counted.select("league_id", "season").distinct(),
-                           ["league_id", "season"], "left_anti")
-        live = full.join(empty.select("league_id", "season"), ["league_id", "season"],
-                         "left_anti")
-        out = live.unionByName(empty.select(*full.columns))
-        files.write_partitioned(out, sink_dir, ["league_id", "season"])
-        batch.unpersist()
+        # Several jobs read the batch; it is stored so that the state is updated once.
+        files.write_parquet(batch, f"{sink_dir}/changes")
+        batch = spark.read.schema(batch.schema).parquet(f"{sink_dir}/changes")
+        matches_dir = f"{sink_dir}/matches"
+        current = store.upsert_partitioned(spark, matches_dir, batch, ["match_id"],
+                                           ["loaded_at"], ["season"])
+        touched = store.homes(spark, matches_dir, batch, ["match_id"], ["season"])
+        played = current.filter(store.in_partitions(touched) & O.is_result())
+        # One row without a team stands for each season, so that one left
+        # without a counted match is replaced too.
+        seasons = spark.createDataFrame(touched, "season string")
+        tables = M.season_standings(played, teams).unionByName(seasons, allowMissingColumns=True)
+        files.write_partitioned(tables, f"{sink_dir}/tables", ["season"])
     return write
 
 
@@ -113,29 +50,29 @@ def run_results_stream(spark: SparkSession, source: str, teams: DataFrame, sink_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    stream = season_tables_stream(reader.parquet(source))
-    writer = (stream.writeStream.outputMode("update")
+    writer = (M.current_matches(reader.parquet(source)).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_batch(sink_dir, teams)))
+              .foreachBatch(_write_batch(spark, sink_dir, teams)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_results_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    table = spark.read.schema(TABLE_SCHEMA).parquet(sink_dir)
-    return table.filter(F.col("team_id").isNotNull()).select(
+    table = spark.read.schema(TABLE_SCHEMA).parquet(f"{sink_dir}/tables")
+    return table.filter(F.col("league_id").isNotNull() | F.col("team_id").isNotNull()).select(
         "league_id", "season", "team_id", *COUNTS)
 
 
 def live_results_standings_stream(spark: SparkSession, data_dir: str,
                                   work_dir: str | None = None) -> DataFrame:
-    """Run the stream over the landed match rows until all have arrived and
-    return the standings."""
-    from touchline.session import job_dir, new_run_id
-    base = work_dir or job_dir(spark, "live_results_standings_stream", new_run_id())
+    """Run the stream over the match rows that landed since the last call and
+    return the standings.  Tables and checkpoint stay in ``work_dir``, by
+    default one folder for each input folder."""
+    from touchline.session import job_dir, source_tag
+    base = work_dir or job_dir(spark, "live_results_standings_stream", source_tag(data_dir))
     teams = read_table(spark, data_dir, "teams")
     source, file_filter = stream_source(spark, data_dir, "matches")
-    query = run_results_stream(spark, source, teams, f"{base}/tables", f"{base}/checkpoint",
+    query = run_results_stream(spark, source, teams, base, f"{base}/checkpoint",
                                file_filter=file_filter)
     query.awaitTermination()
-    return read_results_sink(spark, f"{base}/tables")
+    return read_results_sink(spark, base)

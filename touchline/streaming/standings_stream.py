@@ -38,8 +38,11 @@ def latest_responses_stream(responses: DataFrame) -> DataFrame:
 
 def _write_batch(sink_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = S.flatten_entries(batch, ["league_key", "response_id"]).select(*OUTPUT_COLUMNS)
-        files.write_by_league(rows, sink_dir, "league_key")
+        # An empty new table leaves one row without a response, which replaces the old table.
+        filled = F.size(F.get("groups", F.lit(0))) > 0
+        rows = S.flatten_entries(batch.withColumn("response_id", F.when(filled, F.col("response_id"))),
+                                 ["league_key", "response_id"], keep_empty=True)
+        files.write_by_league(rows.select(*OUTPUT_COLUMNS), sink_dir, "league_key")
     return write
 
 
@@ -65,15 +68,17 @@ def run_standings_stream(spark: SparkSession, source: str, sink_dir: str,
 
 
 def read_standings_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir).select(*OUTPUT_COLUMNS)
+    table = spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir)
+    return table.filter(F.col("response_id").isNotNull()).select(*OUTPUT_COLUMNS)
 
 
 def standings_stream_latest(spark: SparkSession, data_dir: str,
                             work_dir: str | None = None) -> DataFrame:
-    """Run the stream over the saved responses until all have arrived and
-    return the resulting current tables."""
-    from touchline.session import job_dir, new_run_id
-    base = work_dir or job_dir(spark, "standings_stream_latest", new_run_id())
+    """Run the stream over the responses saved since the last call and return
+    the resulting current tables.  Tables and checkpoint stay in ``work_dir``,
+    by default one folder for each input folder."""
+    from touchline.session import job_dir, source_tag
+    base = work_dir or job_dir(spark, "standings_stream_latest", source_tag(data_dir))
     source, file_filter = stream_source(spark, data_dir, "standings_responses")
     query = run_standings_stream(spark, source, f"{base}/tables", f"{base}/checkpoint",
                                  file_filter=file_filter)
