@@ -178,3 +178,18 @@ def test_toxicity_learns_words_and_places(spark, sf001):
     assert ((scored.score >= 0.5) == (scored.toxic == 1)).mean() > 0.9
     kept = toxicity.without_toxic(spark, docs.union(docs.limit(1).withColumn("text", F.lit(None))), sf001)
     assert kept.columns == docs.columns and kept.where("text is null").count() == 1
+
+
+def test_long_clean_text_is_not_toxic(spark):
+    # Invented texts: "vile" and "rotten" stand for offence, "sour" is a hint that clean texts hold now and then.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(5, 8))) for _ in range(2000)]
+    plain = lambda n: " ".join(" ".join(rng.choices(words, k=8)) + "." for _ in range(n))
+    texts = [plain(10) + (" You vile rotten lot." if i % 8 == 0 else " A sour, sour day." if i % 8 == 1 else " A sour day." if i % 40 == 2 else "") for i in range(1600)]
+    model = toxicity.fit(texts, [int(i % 8 < 2) for i in range(1600)])
+    clean = " ".join(plain(300) + " A sour day." for _ in range(70))
+    assert len(clean) > 1_000_000
+    rows = [(0, clean), (1, f"{clean} You vile rotten lot. {plain(5)}"), (2, "")]
+    got = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", toxicity.toxicity(F.col("text"), model).alias("found")).collect()
+    assert {r.doc_id: r.found.score >= 0.5 for r in got} == {0: False, 1: True, 2: False}
+    assert [[rows[r.doc_id][1][s.first_byte:][:8] for s in r.found.offending] for r in got if r.doc_id == 1] == [["You vile"]]

@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
-A sentence's probability is logistic in its words.  A document is toxic if any of
-its sentences is (noisy-or), so labels of whole documents train the sentence
-model, which then also says which sentences offend.
+A sentence's probability is logistic in its telling words, less what a sentence
+without any would get: plain text adds nothing, however long it is.  A document is
+toxic if any of its sentences is (noisy-or), so labels of whole documents train the
+sentence model, which then also says which sentences offend.  A document scores as
+its worst passage does, since hints that lie far apart are chance in a long text.
 """
 
 from __future__ import annotations
@@ -23,8 +25,12 @@ TRAINING_DOCUMENTS = 6_000
 #: Text of one training document that is fitted on, at most, in bytes.
 TRAINING_BYTES = 20_000
 WORD_BINS = 1 << 18
-#: A bin gets a weight if it lies in so many standard deviations more toxic training documents than chance gives.
-LEAST_DEVIATIONS = 4
+#: Log-odds that the weights of a sentence add to; their own probability is taken out again.
+BASE_LOG_ODDS = -2.0
+#: Share of documents labelled toxic for no reason that their words show: fitting expects it, scores leave it out.
+UNEXPLAINED = 0.01
+#: Sentences in a row whose hints count together.
+PASSAGE_SENTENCES = 16
 #: Words also count by their first bytes, so that inflected forms share a weight.
 STEM_BYTES = 4
 
@@ -36,14 +42,14 @@ _STOP[[ord(c) for c in ".!?\n"]] = True
 
 @dataclass
 class SentenceModel:
-    """Weight of each bin of words and stems, and the log-odds of a sentence without known words."""
+    """Weight of each bin of words and stems: 0 for all but telling ones, never less."""
 
     weights: np.ndarray
-    bias: float
 
     def sentence_scores(self, bins: np.ndarray, first_word: np.ndarray) -> np.ndarray:
         total = np.concatenate([[0.0], np.cumsum(self.weights[bins].sum(1), dtype=np.float64)])
-        return 1 / (1 + np.exp(-np.clip(self.bias + total[first_word[1:]] - total[first_word[:-1]], -30, 30)))
+        found = total[first_word[1:]] - total[first_word[:-1]]
+        return -np.expm1(np.logaddexp(0, BASE_LOG_ODDS) - np.logaddexp(0, BASE_LOG_ODDS + found))
 
 
 def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,12 +72,29 @@ def noisy_or(scores: np.ndarray, first_sentence: np.ndarray) -> np.ndarray:
     return np.clip(1 - np.exp(clean[first_sentence[1:]] - clean[first_sentence[:-1]]), 0, 1)
 
 
+def worst_passage(scores: np.ndarray, first_sentence: np.ndarray) -> np.ndarray:
+    """The largest noisy-or of PASSAGE_SENTENCES sentences in a row, for each row; 0 without sentences."""
+    clean = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(scores, 1 - 1e-12)))])
+    ends = np.minimum(np.arange(len(scores)) + PASSAGE_SENTENCES, first_sentence[1:][row_of(first_sentence)])
+    worst, some = np.zeros(len(first_sentence) - 1), np.diff(first_sentence) > 0
+    if some.any():
+        worst[some] = np.maximum.reduceat(1 - np.exp(clean[ends] - clean[:-1]), first_sentence[:-1][some])
+    return np.clip(worst, 0, 1)
+
+
+def telling_bins(held_by: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Bins that lie in more toxic documents than chance gives to any bin (Chernoff bound)."""
+    part = np.clip(toxic / np.maximum(held_by, 1), 1e-12, 1 - 1e-12)
+    surprise = held_by * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+    return (part > share) & (surprise > np.log(max(1, np.count_nonzero(held_by))))
+
+
 def fit(texts: Iterable[str], labels: Iterable[int], rounds: int = 300, rate: float = 0.3, shrink: float = 1e-4) -> SentenceModel:
     """Fit word weights to document labels by gradient steps on the noisy-or likelihood."""
     data = pa.record_batch({"text": pa.array(list(texts), pa.large_string())})
     labels = np.asarray(list(labels), float)
     if not 0 < labels.sum() < len(labels):
-        return SentenceModel(np.zeros(WORD_BINS), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))))
+        return SentenceModel(np.zeros(WORD_BINS))
     found = [sentences(raw, bounds)[:3] for _, raw, bounds in slices([data])]
     bins = np.concatenate([b.astype(np.int32) for b, _, _ in found])
     first_word, first_sentence = (np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f[k]) for f in found]))]) for k in (1, 2))
@@ -81,28 +104,27 @@ def fit(texts: Iterable[str], labels: Iterable[int], rounds: int = 300, rate: fl
                             for a, b in zip(first_sentence[:-1:500], [*first_sentence[500:-1:500], first_sentence[-1]])])
     share, held_by = labels.mean(), np.bincount(pairs % WORD_BINS, minlength=WORD_BINS + 1)
     toxic = np.bincount(pairs % WORD_BINS, labels[pairs // WORD_BINS], WORD_BINS + 1)
-    telling = toxic - share * held_by >= LEAST_DEVIATIONS * np.sqrt(share * (1 - share) * np.maximum(held_by, 1))
+    telling = telling_bins(held_by, toxic, share)
     bins[~telling[bins]] = WORD_BINS
     keep = (bins < WORD_BINS).any(1)
     first_word = np.concatenate([[0], np.cumsum(keep)])[first_word]
     bins, used = np.unique(bins[keep], return_inverse=True)
     used, silent = used.reshape(-1, 2), bins == WORD_BINS
     sentence = row_of(first_word)
-    weights, bias, seen, seen_bias = np.zeros(len(bins)), -5.0, np.full(len(bins), 1e-8), 1e-8
+    weights, seen = np.zeros(len(bins)), np.full(len(bins), 1e-8)
     balance = 1 / len(labels)
     for _ in range(rounds):
-        p = SentenceModel(weights, bias).sentence_scores(used, first_word)
-        whole = np.maximum(noisy_or(p, first_sentence), 1e-9)
+        p = SentenceModel(weights).sentence_scores(used, first_word)
+        whole = 1 - (1 - UNEXPLAINED) * (1 - noisy_or(p, first_sentence))
         # d log-likelihood / d log-odds of a sentence
-        step = (np.where(labels == 1, (1 - whole) / whole, -1) * balance)[row] * p
+        step = (np.where(labels == 1, (1 - whole) / whole, -1) * balance)[row] * (1 - (1 - p) / (1 + np.exp(BASE_LOG_ODDS)))
         slope = sum(np.bincount(used[:, k], step[sentence], len(bins)) for k in (0, 1)) - shrink * weights
         slope[silent] = 0
-        seen, seen_bias = 0.9 * seen + 0.1 * slope**2, 0.9 * seen_bias + 0.1 * step.sum() ** 2
-        weights += rate * slope / (np.sqrt(seen) + 1e-5)
-        bias += 0.1 * rate * step.sum() / (np.sqrt(seen_bias) + 1e-5)
+        seen = 0.9 * seen + 0.1 * slope**2
+        weights = np.maximum(weights + rate * slope / (np.sqrt(seen) + 1e-5), 0)
     full = np.zeros(WORD_BINS + 1)
     full[bins] = weights
-    return SentenceModel(full[:WORD_BINS], bias)
+    return SentenceModel(full[:WORD_BINS])
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SentenceModel:
@@ -127,7 +149,7 @@ def toxicity(text: Column, model: SentenceModel) -> Column:
     Each offending sentence (probability of at least 0.5) is given by its first
     byte in the text and its score.  Null and empty texts score 0.
     """
-    weights, bias = model.weights.astype(np.float32), model.bias
+    weights = model.weights.astype(np.float32)
 
     @F.arrow_udf("score double, offending array<struct<first_byte: int, score: double>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -135,13 +157,13 @@ def toxicity(text: Column, model: SentenceModel) -> Column:
             parts = []
             for _, data, bounds in slices([pa.record_batch({"text": texts})], limit=SLICE_BYTES):
                 bins, first_word, first_sentence, starts = sentences(data, bounds)
-                p = SentenceModel(weights, bias).sentence_scores(bins, first_word)
+                p = SentenceModel(weights).sentence_scores(bins, first_word)
                 bad = np.flatnonzero(p >= 0.5)
                 offsets = np.searchsorted(bad, first_sentence)
                 place = starts[first_word[bad]] - bounds[row_of(first_sentence)[bad]]
                 spans = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(p[bad])], ["first_byte", "score"])
                 parts.append(pa.StructArray.from_arrays(
-                    [pa.array(noisy_or(p, first_sentence)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)],
+                    [pa.array(worst_passage(p, first_sentence)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)],
                     ["score", "offending"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("score", pa.float64()), ("offending", pa.list_(pa.struct([("first_byte", pa.int32()), ("score", pa.float64())])))]))
     return scored(text)
