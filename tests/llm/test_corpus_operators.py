@@ -107,12 +107,27 @@ def test_secrets_and_ownership(spark):
     live, example = "q7Zt0pLm2Xw9Rb4Kd8Vs1NcY", "changeme1234"  # invented values
     rows = [(1, f"é password = '{live}' end", "en", "a"), (2, f"TOKEN:{example}", "en", "a"), (3, f"x token={example} token=short", "en", "b"),
             (4, None, "en", "a"), (5, "", None, None), (6, "AKIA" + "B2" * 8 + " " + "0f" * 20, "en", "c"), (6, f"see {live} here", "de", "a")]
+    manuals = [(100 + i, f"Manual {i} of maker{i} says token={example} in chapter{i}", "en", f"m{i}") for i in range(secrets.MOST_OWNERS)]
+    rows += manuals
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    got = {(r.doc_id, r.n_live): r.spans for r in secrets.secret_report(secrets.secret_spans(docs), docs).collect()}
+    got = {(r.doc_id, r.n_live): r.spans for r in secrets.secret_report(secrets.secret_spans(docs), docs).where("doc_id < 100").collect()}
     assert got == {(1, 1): "assign:2:38", (2, 0): "assign:0:18", (3, 0): "assign:2:20", (4, 0): "", (5, 0): "",
                    (6, 2): "access:0:20,hex:21:61", (6, 1): "bare:4:28"}
     clean = {r.text for r in secrets.without_live_secrets(docs).collect()}
-    assert "é [secret]' end" in clean and f"TOKEN:{example}" in clean and "see [secret] here" in clean and len(clean) == 7
+    assert "é [secret]' end" in clean and f"TOKEN:{example}" in clean and "see [secret] here" in clean and len(clean) == len(rows)
+
+
+def test_copied_secrets_stay_live(spark):
+    key, bare, shared = "AKIA" + "C3" * 8, "u8Jd2Kf9Qm4Zx7Lp1Vb6Tn3R", "h7Gk2mPq9w"  # invented values
+    rng = random.Random(4)
+    prose = lambda: " ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(200))
+    text = f"{prose()} {key} and {bare} {prose()}"
+    rows = [(i, text if i < 15 else f"{text} copy{i}", f"s{i}") for i in range(30)]  # copies and near copies, each with another owner
+    rows += [(30 + i, f"{prose()} password={shared}", f"s{i}") for i in range(2)]  # two documents of two owners
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    got = secrets.secret_report(secrets.secret_spans(docs), docs).collect()
+    assert {r.doc_id: r.n_live for r in got} == {i: 2 if i < 30 else 1 for i in range(32)}
+    assert not [r for r in secrets.without_live_secrets(docs).collect() if key in r.text or bare in r.text or shared in r.text]
 
 
 def test_shards_are_balanced_and_gapless(docs, rows):

@@ -1,7 +1,7 @@
 """Secrets in a corpus, told apart by how widely each value is copied.
 
-A value that many owners hold is an example from some manual.  A value that one
-owner alone holds looks live.  Everything is built from SQL functions: matches
+A value that many independent owners hold is an example from some manual.  Any other
+looks live, also where copies of one document carry it to several owners.  Everything is built from SQL functions: matches
 and the pieces of text between them give positions in code points.
 """
 
@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.components import components
 from touchline.llm.tables import documents, small_side, stored
 
-#: A value held by more owners than this is a widely copied example.
-MOST_OWNERS = 1
+#: A value held by more independent owners than this is a widely copied example.
+MOST_OWNERS = 9
+#: Texts that agree in one of so many pairs of sampled word triples are near copies.
+SAMPLED_PAIRS = 8
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-#: Long runs of mixed letters and digits that no keyword announces: they count only if one owner alone holds them.
+#: Long runs of mixed letters and digits that no keyword announces: they count only if they are no widely copied example.
 BARE_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 KINDS = ("assign", "access", "hex", "bare")
 
@@ -50,12 +53,18 @@ def candidate_spans(text: Column) -> tuple[Column, Column]:
     return certain, bare
 
 
+def _samples(triples: Column) -> Column:
+    """Hashes of pairs of sampled triples: similar texts mostly sample the same ones."""
+    least = [F.array_min(F.transform(triples, lambda t, k=k: t.bitwiseXOR(F.xxhash64(F.lit(k))))) for k in range(2 * SAMPLED_PAIRS)]
+    return F.array(*[F.xxhash64(F.lit(k), least[2 * k], least[2 * k + 1]) for k in range(SAMPLED_PAIRS)])
+
+
 def secret_spans(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """For every row with a candidate: doc_id, text_hash, and ``spans`` with owner and repository counts.
 
-    Equal values are counted over all rows by distinct owners and repositories
-    before anything is joined, so a value that a third of all rows hold costs one
-    row for each owner.  Spans are sorted by start, then kind.  A bare token is
+    Copies and near copies of a text count as one owner, the first by name.  Equal
+    values are counted over all rows before anything is joined to them, so a value
+    that a third of all rows hold costs one row for each group of copies.  Spans are sorted by start, then kind.  A bare token is
     kept only if at most MOST_OWNERS owners hold it.  ``live`` says the same of
     every span.  A null owner counts as one owner; null and empty texts hold
     nothing.  Equal rows (id and text) give one row.
@@ -63,13 +72,18 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: tuple[str,
     certain, bare = candidate_spans(F.col("text"))
     key = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in repository]
     found = (docs.where("text is not null").select("doc_id", "text", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.concat_ws("/", *key).alias("repository"))
-             .select("doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository", certain.alias("certain"), bare.alias("bare")))
+             .select("doc_id", "text", "owner", "repository", certain.alias("certain"), bare.alias("bare")))
     free = F.filter("bare", lambda b: ~F.exists("certain", lambda c: (c["start"] < b["end"]) & (b["start"] < c["end"])))
-    spans = stored(found.select("doc_id", "text_hash", "owner", "repository", F.concat("certain", free).alias("spans"))
-                   .where(F.size("spans") > 0), "secrets").select(
-        "doc_id", "text_hash", "owner", "repository", F.explode("spans").alias("span")).withColumn("value_hash", F.sha2("span.value", 256))
-    held = (spans.select("value_hash", "owner", "repository").distinct()
-            .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
+    words = F.col("words")
+    triples = F.transform(F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words))), lambda t: F.xxhash64(t))
+    holders = stored(found.select("doc_id", "text", "owner", "repository", F.concat("certain", free).alias("spans")).where(F.size("spans") > 0)
+                     .select("doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository", "spans", F.split(F.lower("text"), r"\s+").alias("words"))
+                     .withColumn("triples", triples).withColumn("samples", _samples(F.col("triples"))).drop("words", "triples"), "secrets")
+    copies = components(holders.select(F.col("text_hash").alias("a"), F.explode("samples").alias("b")).distinct())
+    spans = holders.select("doc_id", "text_hash", "owner", "repository", F.explode("spans").alias("span")).withColumn("value_hash", F.sha2("span.value", 256))
+    held = (spans.groupBy("value_hash", "text_hash").agg(F.min(F.struct("owner", "repository")).alias("first"))
+            .join(copies, F.col("text_hash") == F.col("key")).groupBy("value_hash", "component").agg(F.min("first").alias("first"))
+            .select("value_hash", "first.*").distinct().groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = spans.join(held, "value_hash").where((F.col("span.kind") < 3) | (F.col("owners") <= MOST_OWNERS))
     return judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct(
