@@ -7,6 +7,7 @@ next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.llm import bpe, jaccard, mixing, secrets, toxicity
 from touchline.llm.tables import documents, stored
@@ -33,8 +34,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts become token ids."""
-    return bpe.with_token_ids(docs, bpe.default_vocabulary()).drop("text")
+    """Texts become token ids, with the digest of the text that these decode to."""
+    vocabulary = bpe.default_vocabulary()
+    return (bpe.with_token_ids(docs, vocabulary).drop("text")
+            .withColumn("decoded_sha256", F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256)))
 
 
 STAGES = [
@@ -42,7 +45,7 @@ STAGES = [
     ("n-gram Jaccard join", drop_near_copies),
     ("secret scans", blank_secrets),
     ("mixing sources to target weights", mix),
-    ("BPE encoding", tokenize),
+    ("BPE encoding and decoding", tokenize),
 ]
 
 

@@ -5,12 +5,14 @@ All texts, passages and credentials here are invented.
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import bpe, inner_products, mixing, quality, secrets, sharding, toxicity
 from touchline.llm.byte_repeats import match_bytes, without_repeats
 from touchline.llm.jaccard import link_groups, one_of_each_group
@@ -177,6 +179,16 @@ def test_token_ids_match_the_library(spark, docs):
         assert r.back == library.decode(want, skip_special_tokens=False)
 
 
+def test_tokens_come_with_their_decoded_text(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(bpe.default_vocabulary())
+    decoded = lambda text: library.decode(library.encode(text, add_special_tokens=False).ids, skip_special_tokens=False)
+    texts = ["Plain words, twice twice.", "é 日本語\n  x", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in got} == {i: hashlib.sha256(decoded(t).encode()).hexdigest() for i, t in enumerate(texts)}
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, f"w{i} " * 10, "en", "big" if i < 900 else "small", i) for i in range(1000)] + [(None, None, None, None, None), (7, "", "en", "big", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, tokens long")
