@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -119,12 +120,31 @@ def test_secrets_and_ownership(spark):
     assert "é [secret]' end" in clean and f"TOKEN:{example}" in clean and "see [secret] here" in clean and len(clean) == len(rows)
 
 
+def _base_spans(text: str) -> list[tuple[int, int, int]]:
+    """Start, kind and end of each certain secret, by plain regular expressions."""
+    patterns = [r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "()AKIA[A-Z0-9]+", "()[0-9a-f]+"]
+    least = [lambda m: len(m[1]) >= 8, lambda m: len(m[0]) >= 16, lambda m: len(m[0]) >= 32]
+    return sorted((m.start(), kind, m.end()) for kind, pattern in enumerate(patterns) for m in re.finditer(pattern, text) if least[kind](m))
+
+
+def test_secret_report_matches_plain_patterns(spark, odd):
+    texts = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
+    got = secrets.corpus_secrets(spark, odd).collect()
+    want = []
+    for r in texts:
+        spans = _base_spans(r.text or "")
+        written = ",".join(f"{secrets.KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        want.append((r.doc_id, *[sum(kind == k for _, kind, _ in spans) for k in range(3)], hashlib.sha256(written.encode()).hexdigest()))
+    assert sum(r.n_hex for r in got) and sorted(tuple(r)[:5] for r in got) == sorted(want)
+
+
 def test_copied_secrets_stay_live(spark):
     key, bare, shared = "AKIA" + "C3" * 8, "u8Jd2Kf9Qm4Zx7Lp1Vb6Tn3R", "h7Gk2mPq9w"  # invented values
     rng = random.Random(4)
     prose = lambda: " ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(200))
     text = f"{prose()} {key} and {bare} {prose()}"
-    rows = [(i, text if i < 15 else f"{text} copy{i}", f"s{i}") for i in range(30)]  # copies and near copies, each with another owner
+    # Copies and near copies, which differ at the start or the end, each with another owner.
+    rows = [(i, text if i < 10 else f"{text} copy{i}" if i < 20 else f"copy{i} {text}", f"s{i}") for i in range(30)]
     rows += [(30 + i, f"{prose()} password={shared}", f"s{i}") for i in range(2)]  # two documents of two owners
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
     got = secrets.secret_report(secrets.secret_spans(docs), docs).collect()
@@ -207,13 +227,27 @@ def test_toxicity_learns_words_and_places(spark, sf001):
     assert kept.columns == docs.columns and kept.where("text is null").count() == 1
 
 
+def test_toxic_passages_are_learned_anywhere_in_a_text(spark):
+    # Invented texts: "vile" stands for offence, and lies behind the first 30,000 characters.
+    rng = random.Random(9)
+    plain = " ".join(" ".join(rng.choices("one two three four five six seven".split(), k=9)) + "." for _ in range(700))
+    rows = [(i, plain + (" You vile lot." if i % 4 == 0 else " You dear lot."), int(i % 4 == 0), "x") for i in range(80)]
+    docs = spark.createDataFrame([*rows, (None, plain, 1, None), (500, None, 1, None), rows[0]], "doc_id long, text string, toxic int, bins string")
+    model = toxicity.train(docs, docs)
+    asked = spark.createDataFrame([(0, "A vile one."), (1, plain), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in asked.select("doc_id", toxicity.toxicity(F.col("text"), model)["score"].alias("score")).collect()}
+    assert got[0] >= 0.5 and got[1] < 0.1 and got[2] == 0
+    assert not toxicity.train(docs.limit(0), docs).weights.any() and not toxicity.train(docs, docs.where("toxic = 1")).weights.any()
+
+
 def test_long_clean_text_is_not_toxic(spark):
     # Invented texts: "vile" and "rotten" stand for offence, "sour" is a hint that clean texts hold now and then.
     rng = random.Random(8)
     words = ["".join(rng.choices("aeinorst", k=rng.randint(5, 8))) for _ in range(2000)]
     plain = lambda n: " ".join(" ".join(rng.choices(words, k=8)) + "." for _ in range(n))
     texts = [plain(10) + (" You vile rotten lot." if i % 8 == 0 else " A sour, sour day." if i % 8 == 1 else " A sour day." if i % 40 == 2 else "") for i in range(1600)]
-    model = toxicity.fit(texts, [int(i % 8 < 2) for i in range(1600)])
+    labelled = spark.createDataFrame([(i, t, int(i % 8 < 2)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     clean = " ".join(plain(300) + " A sour day." for _ in range(70))
     assert len(clean) > 1_000_000
     rows = [(0, clean), (1, f"{clean} You vile rotten lot. {plain(5)}"), (2, "")]

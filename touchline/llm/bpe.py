@@ -145,7 +145,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         """Free the memory that encoded words take."""
-        self.known, self.piece_ids = {"": b""}, {}
+        self.known, self.piece_ids, self.fits = {"": b""}, {}, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -194,6 +194,21 @@ def decode(ids: Column, path: str) -> Column:
     return text(ids)
 
 
+def encode_and_decode(text: Column, path: str) -> Column:
+    """A struct of ``token_ids``, as ``encode`` gives them, and the ``decoded`` text they stand for.
+
+    Both come from one Python worker, which holds one copy of the vocabulary.
+    """
+    @F.arrow_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = encoder(path)
+        for batch in batches:
+            ids = words.encode(batch.to_pylist())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(words.decode, ids), pa.string())], ["token_ids", "decoded"])
+        words.forget()  # the worker goes on to other tasks
+    return both(text)
+
+
 def with_token_ids(docs: DataFrame, path: str, column: str = "token_ids") -> DataFrame:
     """Add the token ids of ``text``; an input column of that name is replaced.
 
@@ -210,8 +225,8 @@ def default_vocabulary() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return counts and digests of both."""
     path = default_vocabulary()
-    ids = with_token_ids(documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
-    return ids.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    coded = documents(spark, data_dir).select("doc_id", encode_and_decode(F.col("text"), path).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))

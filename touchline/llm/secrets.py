@@ -7,6 +7,8 @@ and the pieces of text between them give positions in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from touchline.llm.tables import documents, small_side, stored
 
 #: A value held by more independent owners than this is a widely copied example.
 MOST_OWNERS = 9
-#: Texts that agree in one of so many pairs of sampled word triples are near copies.
-SAMPLED_PAIRS = 8
+#: Texts that agree in one of so many groups of sampled word triples are near copies.
+SAMPLE_GROUPS = 8
+GROUP_SAMPLES = 4
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
@@ -53,10 +56,14 @@ def candidate_spans(text: Column) -> tuple[Column, Column]:
     return certain, bare
 
 
+def _mixed_with(seed: int) -> Callable[[Column], Column]:
+    return lambda triple: triple.bitwiseXOR(F.xxhash64(F.lit(seed)))
+
+
 def _samples(triples: Column) -> Column:
-    """Hashes of pairs of sampled triples: similar texts mostly sample the same ones."""
-    least = [F.array_min(F.transform(triples, lambda t, k=k: t.bitwiseXOR(F.xxhash64(F.lit(k))))) for k in range(2 * SAMPLED_PAIRS)]
-    return F.array(*[F.xxhash64(F.lit(k), least[2 * k], least[2 * k + 1]) for k in range(SAMPLED_PAIRS)])
+    """Hashes of groups of sampled triples: near copies share one, other texts hardly ever."""
+    least = [F.array_min(F.transform(triples, _mixed_with(k))) for k in range(SAMPLE_GROUPS * GROUP_SAMPLES)]
+    return F.array(*[F.xxhash64(F.lit(k), *least[k::SAMPLE_GROUPS]) for k in range(SAMPLE_GROUPS)])
 
 
 def secret_spans(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang")) -> DataFrame:
@@ -100,9 +107,10 @@ def secret_report(spans_of: DataFrame, docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     spans = F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint,live:boolean>>"))
     count = lambda test: F.size(F.filter("spans", test)).cast("long")
+    of_kind = lambda kind: count(lambda s: s["kind"] == kind)
     return (rows.join(spans_of, (rows.doc_id.eqNullSafe(spans_of.doc_id)) & (rows.text_hash == spans_of.text_hash), "left")
             .select(rows.doc_id, spans.alias("spans")).select(
-        "doc_id", *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)],
+        "doc_id", *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(_joined(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"), count(lambda s: s["live"]).alias("n_live")))
 

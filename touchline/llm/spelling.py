@@ -40,7 +40,9 @@ def vocabulary(docs: DataFrame, misspelt: int = MISSPELT) -> DataFrame:
     texts hold no words; a null id counts as empty text.  Equal rows count as often
     as they come.
     """
-    text = F.translate("text", _CAPITALS, _CAPITALS.lower())
+    # Where all is ASCII, lower-casing everything is the same and much faster.
+    text = (F.when(F.octet_length("text") == F.length("text"), F.lower("text"))
+            .otherwise(F.translate("text", _CAPITALS, _CAPITALS.lower())))
     runs = (docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
                         F.explode(F.regexp_extract_all(text, F.lit("[a-zÀ-ÿ]+"), F.lit(0))).alias("run"))
             .where(F.length("run") >= LEAST_LENGTH)
@@ -52,7 +54,13 @@ def vocabulary(docs: DataFrame, misspelt: int = MISSPELT) -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
-def signatures(word: Column, shorter: int) -> list[Column]:
+def letter_classes(word: Column) -> Column:
+    """A hash of a word's letters in each of the PARTS classes, whatever their order."""
+    ordered = F.array_join(F.array_sort(F.split(word, "")), "")
+    return F.array(*[F.xxhash64(F.translate(ordered, "".join(chr(c) for c in _LETTERS if c % PARTS != part), "")) for part in range(PARTS)])
+
+
+def signatures(word: Column, classes: Column, shorter: int) -> Column:
     """Hashes that a word shares with any word one edit away.
 
     ``shorter`` is 0 to meet words of at least the same length, and 1 to meet those
@@ -60,16 +68,17 @@ def signatures(word: Column, shorter: int) -> list[Column]:
     """
     size = F.length(word) - shorter
     half = F.floor(size / 2).cast("int")
-    ordered = F.array_join(F.array_sort(F.split(word, "")), "")
-    classes = [F.translate(ordered, "".join(chr(c) for c in _LETTERS if c % PARTS != part), "") for part in range(PARTS)]
-    ends = [F.substring(word, F.lit(1), half), F.substring(word, F.length(word) - half + 1, half)]
-    return [F.xxhash64(F.lit(number), F.lit(side), size, end, *[classes[k] for k in chosen])
-            for number, chosen in enumerate(combinations(range(PARTS), PARTS - 2)) for side, end in enumerate(ends)]
+    ends = [F.xxhash64(F.substring(word, F.lit(1), half), size), F.xxhash64(size, F.substring(word, F.length(word) - half + 1, half))]
+    return F.array(*[F.xxhash64(F.lit(number), end, *[classes[k] for k in chosen])
+                     for number, chosen in enumerate(combinations(range(PARTS), PARTS - 2)) for end in ends])
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """Each two words (a, b) with exactly one inserted, deleted or replaced letter between them, once, with n_a and n_b."""
-    signed = lambda shorter: words.select("word", "n", F.explode(F.array(*signatures(F.col("word"), shorter))).alias("signature"))
+    """Each two words (a, b) with exactly one inserted, deleted or replaced letter between them, once, with n_a and n_b.
+
+    ``words`` has word, n and the word's letter ``classes``.
+    """
+    signed = lambda shorter: words.select("word", "n", F.explode(signatures(F.col("word"), F.col("classes"), shorter)).alias("signature"))
     first = signed(0).select("signature", F.col("word").alias("a"), F.col("n").alias("n_a"))
     second = (signed(0).withColumn("longer", F.lit(False)).union(signed(1).withColumn("longer", F.lit(True)))
               .select("signature", "longer", F.col("word").alias("b"), F.col("n").alias("n_b")))
@@ -101,7 +110,7 @@ def spelling_groups(words: DataFrame) -> DataFrame:
     least DOMINANCE times as frequent, else null; ``root`` is where following forms ends.
     Words must be distinct and not null.  An empty table gives an empty one.
     """
-    words = stored(words.select("word", "n"), "vocabulary")
+    words = stored(words.select("word", "n", letter_classes(F.col("word")).alias("classes")), "vocabulary")
     pairs = near_words(words)
     both = (pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("n_b").alias("near_n")),

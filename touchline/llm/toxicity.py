@@ -9,7 +9,7 @@ its worst passage does, since hints that lie far apart are chance in a long text
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import bound_batches, documents
+from touchline.llm.tables import bound_batches, documents, stored
 from touchline.llm.text_arrays import SLICE_BYTES, byte_spans, row_of, slices, words
 
 #: Labelled documents that the model is fitted on, at most; all others are only scored.
 TRAINING_DOCUMENTS = 6_000
-#: Text of one training document that is fitted on, at most, in bytes.
-TRAINING_BYTES = 20_000
 WORD_BINS = 1 << 18
 #: Log-odds that the weights of a sentence add to; their own probability is taken out again.
 BASE_LOG_ODDS = -2.0
@@ -89,26 +87,40 @@ def telling_bins(held_by: np.ndarray, toxic: np.ndarray, share: float) -> np.nda
     return (part > share) & (surprise > np.log(max(1, np.count_nonzero(held_by))))
 
 
-def fit(texts: Iterable[str], labels: Iterable[int], rounds: int = 300, rate: float = 0.3, shrink: float = 1e-4) -> SentenceModel:
-    """Fit word weights to document labels by gradient steps on the noisy-or likelihood."""
-    data = pa.record_batch({"text": pa.array(list(texts), pa.large_string())})
-    labels = np.asarray(list(labels), float)
-    if not 0 < labels.sum() < len(labels):
-        return SentenceModel(np.zeros(WORD_BINS))
-    found = [sentences(raw, bounds)[:3] for _, raw, bounds in slices([data])]
-    bins = np.concatenate([b.astype(np.int32) for b, _, _ in found])
-    first_word, first_sentence = (np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f[k]) for f in found]))]) for k in (1, 2))
-    del found
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents, and how many toxic ones, hold each bin; the last bin stands for any document."""
+    for rows, data, bounds in slices(batches):
+        bins, first_word, first_sentence, _ = sentences(data, bounds)
+        toxic = rows.column("toxic").to_numpy()
+        row = np.repeat(np.arange(rows.num_rows), np.diff(first_word[first_sentence]))
+        held = np.unique(np.append((row[:, None] * (WORD_BINS + 1) + bins).ravel(), np.arange(1, rows.num_rows + 1) * (WORD_BINS + 1) - 1))
+        bins, place = np.unique(held % (WORD_BINS + 1), return_inverse=True)
+        yield pa.record_batch({"bin": bins, "held": np.bincount(place), "toxic": np.bincount(place, toxic[held // (WORD_BINS + 1)]).astype(np.int64)})
+
+
+def _telling_words(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The telling words of each document, and how many each sentence with any has."""
+    for rows, data, bounds in slices(batches):
+        bins, first_word, first_sentence, _ = sentences(data, bounds)
+        bins[~telling[bins]] = WORD_BINS
+        keep = (bins < WORD_BINS).any(1)
+        before = np.concatenate([[0], np.cumsum(keep)])[first_word]
+        sizes, bins = np.diff(before), bins[keep].astype(np.int32)
+        yield pa.record_batch({
+            "doc_id": rows.column("doc_id"), "toxic": rows.column("toxic"),
+            "bins": pa.array([bins[before[a]:before[b]].tobytes() for a, b in zip(first_sentence[:-1], first_sentence[1:])], pa.binary()),
+            "sizes": pa.array([sizes[a:b][sizes[a:b] > 0].tobytes() for a, b in zip(first_sentence[:-1], first_sentence[1:])], pa.binary())})
+
+
+def fit(bins: np.ndarray, first_word: np.ndarray, first_sentence: np.ndarray, labels: np.ndarray,
+        rounds: int = 300, rate: float = 0.3, shrink: float = 1e-4) -> SentenceModel:
+    """Fit word weights to document labels by gradient steps on the noisy-or likelihood.
+
+    ``bins`` holds the telling words of all documents; words without a stem (or the
+    other way round) that tells have WORD_BINS in its place.
+    """
     row = row_of(first_sentence)
-    pairs = np.concatenate([np.unique(np.repeat(row[a:b], np.diff(first_word[a:b + 1]))[:, None] * WORD_BINS + bins[first_word[a]:first_word[b]])
-                            for a, b in zip(first_sentence[:-1:500], [*first_sentence[500:-1:500], first_sentence[-1]])])
-    share, held_by = labels.mean(), np.bincount(pairs % WORD_BINS, minlength=WORD_BINS + 1)
-    toxic = np.bincount(pairs % WORD_BINS, labels[pairs // WORD_BINS], WORD_BINS + 1)
-    telling = telling_bins(held_by, toxic, share)
-    bins[~telling[bins]] = WORD_BINS
-    keep = (bins < WORD_BINS).any(1)
-    first_word = np.concatenate([[0], np.cumsum(keep)])[first_word]
-    bins, used = np.unique(bins[keep], return_inverse=True)
+    bins, used = np.unique(bins, return_inverse=True)
     used, silent = used.reshape(-1, 2), bins == WORD_BINS
     sentence = row_of(first_word)
     weights, seen = np.zeros(len(bins)), np.full(len(bins), 1e-8)
@@ -128,45 +140,63 @@ def fit(texts: Iterable[str], labels: Iterable[int], rounds: int = 300, rate: fl
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SentenceModel:
-    """Fit on at most ``limit`` labelled documents, chosen by a hash of their ids.
+    """Fit on the whole texts of at most ``limit`` labelled documents, chosen by a hash of their ids.
 
-    ``labels`` has doc_id and toxic (0 or 1); null ids and labels take no part,
-    and an id labelled both ways counts as toxic.
+    ``labels`` has doc_id and toxic (0 or 1); null ids, labels and texts take no part.  An id
+    labelled both ways counts as toxic, and one with several texts has the first by
+    code points.  Only telling words leave Spark's tasks.  Labels of one kind alone
+    teach nothing: every text then scores 0.
     """
     bound_batches(docs.sparkSession)
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    rows = (docs.select("doc_id", F.substring("text", 1, TRAINING_BYTES).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").where("text is not null")
-            .orderBy("doc_id", F.xxhash64("text")).limit(limit).toArrow())
-    return fit(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+    rows = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+                  .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").cast("long").alias("toxic")), "toxicity-training")
+    counts = (rows.mapInArrow(_word_counts, "bin long, held long, toxic long").groupBy("bin")
+              .agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic")).toArrow())
+    held, toxic = np.zeros(WORD_BINS + 1), np.zeros(WORD_BINS + 1)
+    held[counts.column("bin")], toxic[counts.column("bin")] = counts.column("held"), counts.column("toxic")
+    if not 0 < toxic[WORD_BINS] < held[WORD_BINS]:
+        return SentenceModel(np.zeros(WORD_BINS))
+    telling = telling_bins(held[:WORD_BINS], toxic[:WORD_BINS], toxic[WORD_BINS] / held[WORD_BINS])
+    found = (rows.mapInArrow(lambda b: _telling_words(b, telling), "doc_id long, toxic long, bins binary, sizes binary")
+             .orderBy("doc_id").toArrow())
+    sizes = [np.frombuffer(x, np.int64) for x in found.column("sizes").to_pylist()]
+    starts = lambda counts: np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+    return fit(np.frombuffer(b"".join(found.column("bins").to_pylist()), np.int32).reshape(-1, 2),
+               starts(np.concatenate(sizes)), starts([len(x) for x in sizes]), found.column("toxic").to_numpy())
 
 
-def toxicity(text: Column, model: SentenceModel) -> Column:
-    """A struct of the document's ``score`` and its ``offending`` sentences.
-
-    Each offending sentence (probability of at least 0.5) is given by its first
-    byte in the text and its score.  Null and empty texts score 0.
-    """
+def _score(text: Column, model: SentenceModel, offending: bool) -> Column:
     weights = model.weights.astype(np.float32)
+    spans_type = pa.list_(pa.struct([("first_byte", pa.int32()), ("score", pa.float64())]))
 
-    @F.arrow_udf("score double, offending array<struct<first_byte: int, score: double>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = []
+            scores, places = [pa.array([], pa.float64())], [pa.array([], spans_type)]
             for _, data, bounds in slices([pa.record_batch({"text": texts})], limit=SLICE_BYTES):
                 bins, first_word, first_sentence, starts = sentences(data, bounds)
                 p = SentenceModel(weights).sentence_scores(bins, first_word)
-                bad = np.flatnonzero(p >= 0.5)
-                offsets = np.searchsorted(bad, first_sentence)
-                place = starts[first_word[bad]] - bounds[row_of(first_sentence)[bad]]
-                spans = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(p[bad])], ["first_byte", "score"])
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(worst_passage(p, first_sentence)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)],
-                    ["score", "offending"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("score", pa.float64()), ("offending", pa.list_(pa.struct([("first_byte", pa.int32()), ("score", pa.float64())])))]))
-    return scored(text)
+                scores.append(pa.array(worst_passage(p, first_sentence)))
+                if offending:
+                    bad = np.flatnonzero(p >= 0.5)
+                    place = starts[first_word[bad]] - bounds[row_of(first_sentence)[bad]]
+                    spans = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(p[bad])], ["first_byte", "score"])
+                    places.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(bad, first_sentence).astype(np.int32)), spans))
+            score = pa.concat_arrays(scores)
+            yield pa.StructArray.from_arrays([score, pa.concat_arrays(places)], ["score", "offending"]) if offending else score
+    # The type hints tell Spark that the function takes and gives iterators of arrays.
+    return F.arrow_udf(scored, "score double, offending array<struct<first_byte: int, score: double>>" if offending else "double")(text)
+
+
+def toxicity(text: Column, model: SentenceModel) -> Column:
+    """A struct of the document's ``score`` and its ``offending`` sentences.
+
+    Each offending sentence (probability of at least 0.5) is given by its first
+    byte in the text and its score.  Null and empty texts score 0.
+    """
+    return _score(text, model, True)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -190,4 +220,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that score under 0.5, with their columns as they came."""
-    return docs.where(toxicity(F.col("text"), trained_on(spark, data_dir, docs))["score"] < 0.5)
+    return docs.where(_score(F.col("text"), trained_on(spark, data_dir, docs), False) < 0.5)
