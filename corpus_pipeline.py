@@ -35,9 +35,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts become token ids, with the digest of the text that these decode to."""
-    vocabulary = bpe.default_vocabulary()
-    return (bpe.with_token_ids(docs, vocabulary).drop("text")
-            .withColumn("decoded_sha256", F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256)))
+    coded = docs.withColumn("_coded", bpe.encode_and_decode(F.col("text"), bpe.default_vocabulary()))
+    return (coded.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded_sha256": F.sha2("_coded.decoded", 256)})
+            .drop("text", "_coded"))
 
 
 STAGES = [
