@@ -11,6 +11,7 @@ last token no earlier merge would cross.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import os
 import struct
@@ -194,17 +195,19 @@ def decode(ids: Column, path: str) -> Column:
     return text(ids)
 
 
-def encode_and_decode(text: Column, path: str) -> Column:
-    """A struct of ``token_ids``, as ``encode`` gives them, and the ``decoded`` text they stand for.
+def encode_and_check(text: Column, path: str) -> Column:
+    """A struct of ``token_ids``, as ``encode`` gives them, and ``decoded_sha256``, the digest of their text.
 
-    Both come from one Python worker, which holds one copy of the vocabulary.
+    One Python worker encodes and decodes, with one copy of the vocabulary, and the
+    decoded text never leaves it.
     """
-    @F.arrow_udf("token_ids binary, decoded string")
+    @F.arrow_udf("token_ids binary, decoded_sha256 string")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = encoder(path)
         for batch in batches:
             ids = words.encode(batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(words.decode, ids), pa.string())], ["token_ids", "decoded"])
+            digests = [hashlib.sha256(words.decode(x).encode()).hexdigest() for x in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(digests, pa.string())], ["token_ids", "decoded_sha256"])
         words.forget()  # the worker goes on to other tasks
     return both(text)
 
@@ -225,8 +228,6 @@ def default_vocabulary() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return counts and digests of both."""
     path = default_vocabulary()
-    coded = documents(spark, data_dir).select("doc_id", encode_and_decode(F.col("text"), path).alias("coded"))
-    return coded.select(
-        "doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))
+    coded = documents(spark, data_dir).select("doc_id", encode_and_check(F.col("text"), path).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.token_ids", 256).alias("ids_sha256"), "coded.decoded_sha256")

@@ -13,7 +13,7 @@ from touchline.session import shared_dir
 BROADCAST_BYTES = 32 << 20
 
 #: Bytes that Spark hands to Python at once; long texts would fill memory if rows alone were counted.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
