@@ -35,8 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts become token ids, with the digest of the text that these decode to."""
-    coded = docs.withColumn("_coded", bpe.encode_and_decode(F.col("text"), bpe.default_vocabulary()))
-    return (coded.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded_sha256": F.sha2("_coded.decoded", 256)})
+    coded = docs.withColumn("_coded", bpe.encode_and_check(F.col("text"), bpe.default_vocabulary()))
+    return (coded.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded_sha256": F.col("_coded.decoded_sha256")})
             .drop("text", "_coded"))
 
 
