@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,51 @@ def test_held_out_accuracy_beats_majority(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "model", "model"))
 
 
+@pytest.fixture(scope="module")
+def large():
+    path = os.path.join(os.environ.get("TEST_DATA_DIR", ""), "sf0.1")
+    if not os.path.isdir(path):
+        pytest.skip("no sf0.1 folder")
+    return path
+
+
+def test_both_outcome_models_beat_the_most_common_label(spark, large, scratch):
+    pred = MD.outcome_model_comparison(spark, large, scratch + "/models").toPandas()
+    held_out = None
+    for name, rows in pred.groupby("model"):
+        assert (rows.label == rows.prediction).mean() >= rows.label.value_counts(normalize=True).iloc[0] + 0.02, name
+        assert held_out is None or held_out == set(rows.match_id)
+        held_out = set(rows.match_id)
+        assert os.path.isdir(f"{scratch}/models/models/{name}")
+    assert set(pred.model) == {"boosted_trees", "logistic_regression"} and len(held_out) * 2 == len(pred)
+
+
+def test_trained_forecast_knows_more_than_label_shares(spark, large, scratch):
+    got = MD.trained_fixture_forecast(spark, large, scratch + "/forecast").toPandas()
+    chances = got[["home_win", "draw", "away_win"]].to_numpy()
+    assert np.allclose(chances.sum(1), 1) and (chances >= 0).all()
+    results = got.kind == "result"
+    place = got.label[results].map({"win": 0, "draw": 1, "loss": 2}).to_numpy()
+    shares = np.bincount(place) / len(place)
+    assert -np.log(chances[results][np.arange(len(place)), place]).mean() <= -np.log(shares[place]).mean() - 0.02
+    fixtures = read_table(spark, large, "fixtures").select("fixture_id").distinct().count()
+    assert (~results).sum() == fixtures == got.id[~results].nunique()
+
+
+def test_upcoming_features_continue_the_history(spark, sf001):
+    """A pairing's features equal those of its next match, had it been played after all others."""
+    res = M.results(read_table(spark, sf001, "matches"))
+    teams, attrs = read_table(spark, sf001, "teams"), read_table(spark, sf001, "team_attributes")
+    pair = ml._between_known_teams(res, teams).orderBy("match_id").select("home_id", "away_id").first()
+    later = res.limit(1).withColumns({"match_id": F.lit(-1).cast("long"), "match_date": F.lit("2099-01-01").cast("date"),
+                                      "home_id": F.lit(pair.home_id), "away_id": F.lit(pair.away_id)})
+    want = ml.leak_free_features(res.unionByName(later), teams, attrs).filter("match_id = -1").select(*ml.MODEL_FEATURES).first()
+    asked = spark.createDataFrame([tuple(pair), (pair.home_id, None), (-5, -6)], "home_id long, away_id long")
+    got = {(r.home_id, r.away_id): r for r in ml.upcoming_features(asked, res, teams, attrs).collect()}
+    assert len(got) == 3 and tuple(got[tuple(pair)])[2:] == pytest.approx(tuple(want), nan_ok=True)
+    assert got[-5, -6].home_career_ppg is None and got[pair.home_id, None].home_career_ppg is not None
+
+
 def test_predictions_do_not_depend_on_partitioning(spark, sf001):
     preds = []
     for parts in (None, 7):

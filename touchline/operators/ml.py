@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import SPLIT_SEED, TEST_SHARE
 from touchline.functions import outcomes as O
+from touchline.schemas import RATINGS
 
 CLASSES = ["draw", "loss", "win"]
 
@@ -99,19 +100,25 @@ def previous_meeting_prediction(res: DataFrame) -> DataFrame:
         "prediction", F.coalesce(F.lag("label").over(w), F.lit("win")))
 
 
-def _team_day_history(res: DataFrame) -> DataFrame:
+def _team_day_history(res: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """Per team and match date, its form before that date.
 
     Results are first summed per (team, date), so every frame below ends
     strictly before the date and a same-day match never leaks into a
     feature.  ``recent_*`` cover the five previous match days, ``career_*``
-    all earlier ones.
+    all earlier ones.  ``asked`` (match_date, home_id, away_id) adds dates
+    without a result.
     """
     from touchline.operators.matches import team_matches
-    days = team_matches(res).groupBy("team_id", "match_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("goals_for").alias("gf"),
-        F.sum("goals_against").alias("ga"), F.sum("points").alias("pts"),
-        F.sum(F.when(F.col("is_home"), 1).otherwise(0)).alias("home_n"))
+    sums = {"n": F.lit(1), "gf": F.col("goals_for"), "ga": F.col("goals_against"),
+            "pts": F.col("points")}
+    played = team_matches(res).select("team_id", "match_date",
+                                      *[v.cast("bigint").alias(k) for k, v in sums.items()])
+    if asked is not None:
+        sides = asked.select("match_date", F.explode(F.array("home_id", "away_id")).alias("team_id"))
+        played = played.unionByName(sides.distinct().select(
+            "team_id", "match_date", *[F.lit(0).cast("bigint").alias(k) for k in sums]))
+    days = played.groupBy("team_id", "match_date").agg(*[F.sum(k).alias(k) for k in sums])
     order = Window.partitionBy("team_id").orderBy("match_date")
     recent = order.rowsBetween(-5, -1)
     career = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -125,12 +132,15 @@ def _team_day_history(res: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(career), F.lit(0)).cast("double").alias("career_n"))
 
 
-def _pair_history(res: DataFrame) -> DataFrame:
+def _pair_history(res: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """Per ordered (host, visitor) and date, the earlier meetings' shares."""
-    days = res.groupBy("home_id", "away_id", "match_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("home_goals") > F.col("away_goals")).alias("hw"),
-        F.count_if(F.col("home_goals") < F.col("away_goals")).alias("aw"))
+    key = ["home_id", "away_id", "match_date"]
+    met = res.select(*key, F.lit(1).alias("n"),
+                     (F.col("home_goals") > F.col("away_goals")).cast("int").alias("hw"),
+                     (F.col("home_goals") < F.col("away_goals")).cast("int").alias("aw"))
+    if asked is not None:
+        met = met.unionByName(asked.select(*key, *[F.lit(0).alias(k) for k in ("n", "hw", "aw")]))
+    days = met.groupBy(*key).agg(*[F.sum(k).alias(k) for k in ("n", "hw", "aw")])
     w = (Window.partitionBy("home_id", "away_id").orderBy("match_date")
          .rowsBetween(Window.unboundedPreceding, -1))
     return days.select(
@@ -144,67 +154,110 @@ TEAM_FEATURES = ["recent_gf", "recent_ga", "recent_ppg", "career_gf", "career_ga
                  "career_ppg", "career_n"]
 
 
-def leak_free_features(res: DataFrame, teams: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Model rows: results between two known teams with features that use
-    only matches dated before the match and ratings known on its date."""
-    from touchline.operators.features import point_in_time_attributes
-    from touchline.schemas import RATINGS
-    known = teams.select("team_id").distinct()
-    res = (res.join(known.withColumnRenamed("team_id", "home_id"), "home_id", "left_semi")
-           .join(known.withColumnRenamed("team_id", "away_id"), "away_id", "left_semi"))
-    hist = _team_day_history(res)
+def _with_histories(rows: DataFrame, res: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """``rows`` (match_date, home_id, away_id, ...) with both teams' and the pair's history."""
+    hist = _team_day_history(res, asked)
     host = hist.select(F.col("team_id").alias("home_id"), "match_date",
                        *[F.col(c).alias("home_" + c) for c in TEAM_FEATURES])
     visitor = hist.select(F.col("team_id").alias("away_id"), "match_date",
                           *[F.col(c).alias("away_" + c) for c in TEAM_FEATURES])
-    rows = (res.select("match_id", "match_date", "home_id", "away_id",
-                       O.label_outcome().alias("label"))
-            .join(host, ["home_id", "match_date"], "left")
+    return (rows.join(host, ["home_id", "match_date"], "left")
             .join(visitor, ["away_id", "match_date"], "left")
-            .join(_pair_history(res), ["home_id", "away_id", "match_date"], "left")
-            .join(point_in_time_attributes(res, attrs), "match_id", "left"))
-    feats = ([f"home_{c}" for c in TEAM_FEATURES] + [f"away_{c}" for c in TEAM_FEATURES]
-             + ["h2h_n", "h2h_home_share", "h2h_away_share"]
-             + RATINGS + [c + "_away" for c in RATINGS])
-    rows = rows.withColumn("ppg_diff", F.col("home_career_ppg") - F.col("away_career_ppg"))
-    rows = rows.withColumn("recent_diff", F.col("home_recent_ppg") - F.col("away_recent_ppg"))
-    feats += ["ppg_diff", "recent_diff"]
-    return rows.select("match_id", "label", *[F.col(c).cast("double").alias(c) for c in feats])
+            .join(_pair_history(res, asked), ["home_id", "away_id", "match_date"], "left")
+            .withColumn("ppg_diff", F.col("home_career_ppg") - F.col("away_career_ppg"))
+            .withColumn("recent_diff", F.col("home_recent_ppg") - F.col("away_recent_ppg")))
+
+
+MODEL_FEATURES = ([f"{side}_{c}" for side in ("home", "away") for c in TEAM_FEATURES]
+                  + ["h2h_n", "h2h_home_share", "h2h_away_share"]
+                  + RATINGS + [c + "_away" for c in RATINGS] + ["ppg_diff", "recent_diff"])
+
+
+def _between_known_teams(res: DataFrame, teams: DataFrame) -> DataFrame:
+    known = teams.select("team_id").distinct()
+    return (res.join(known.withColumnRenamed("team_id", "home_id"), "home_id", "left_semi")
+            .join(known.withColumnRenamed("team_id", "away_id"), "away_id", "left_semi"))
+
+
+def leak_free_features(res: DataFrame, teams: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Model rows: results between two known teams with features that use
+    only matches dated before the match and ratings known on its date."""
+    from touchline.operators.features import point_in_time_attributes
+    res = _between_known_teams(res, teams)
+    rows = res.select("match_id", "match_date", "home_id", "away_id", O.label_outcome().alias("label"))
+    rows = _with_histories(rows, res).join(point_in_time_attributes(res, attrs), "match_id", "left")
+    return rows.select("match_id", "label", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
+
+
+def upcoming_features(pairs: DataFrame, res: DataFrame, teams: DataFrame,
+                      attrs: DataFrame) -> DataFrame:
+    """The same features for pairings (home_id, away_id) yet to be played,
+    from all results and the newest ratings.  A side without a history, or a
+    null one, has null features."""
+    from touchline.operators.features import with_latest_attributes
+    # A date after every result.
+    asked = pairs.select("home_id", "away_id").distinct().withColumn(
+        "match_date", F.lit("9999-12-31").cast("date"))
+    rows = with_latest_attributes(_with_histories(asked, _between_known_teams(res, teams), asked), attrs)
+    return rows.select("home_id", "away_id", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
 
 
 def feature_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("match_id", "label", "is_test")]
 
 
-def fit_outcome_model(train: DataFrame, features: list[str], max_iter: int = 100):
-    """Mean imputation, standard scaling and multinomial logistic regression,
-    all fitted on the training rows only.
+def _fitted(train: DataFrame, features: list[str], stages: list):
+    """Mean imputation and ``stages``, fitted on the training rows only.
 
     The training rows are hash-partitioned on match_id (into the session's
     shuffle partition count) and sorted, so the fit sees the same partitions
     however the input was partitioned.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    from pyspark.ml.feature import Imputer, VectorAssembler
     partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     imputed = [f"{c}__i" for c in features]
-    stages = [
+    data = (train.withColumn("label_code", O.label_code("label").cast("double"))
+            .repartition(partitions, "match_id").sortWithinPartitions("match_id"))
+    return Pipeline(stages=[
         Imputer(strategy="mean", inputCols=features, outputCols=imputed),
         VectorAssembler(inputCols=imputed, outputCol="raw_features", handleInvalid="keep"),
+        *stages]).fit(data)
+
+
+def fit_outcome_model(train: DataFrame, features: list[str], max_iter: int = 100):
+    """Mean imputation, standard scaling and multinomial logistic regression."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler
+    return _fitted(train, features, [
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
                        withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label_code",
                            family="multinomial", maxIter=max_iter, regParam=0.001,
-                           elasticNetParam=0.0, standardization=False),
-    ]
-    data = (train.withColumn("label_code", O.label_code("label").cast("double"))
-            .repartition(partitions, "match_id").sortWithinPartitions("match_id"))
-    return Pipeline(stages=stages).fit(data)
+                           elasticNetParam=0.0, standardization=False)])
+
+
+def fit_boosted_trees(train: DataFrame, features: list[str], rounds: int = 20, depth: int = 3,
+                      rate: float = 0.3):
+    """Mean imputation and boosted trees: one ensemble for each outcome against
+    the other two, of which the surest decides."""
+    from pyspark.ml.classification import GBTClassifier, OneVsRest
+    trees = GBTClassifier(featuresCol="raw_features", labelCol="label_code", maxIter=rounds,
+                          maxDepth=depth, stepSize=rate, seed=SPLIT_SEED)
+    return _fitted(train, features, [OneVsRest(
+        classifier=trees, featuresCol="raw_features", labelCol="label_code", parallelism=len(CLASSES))])
 
 
 def predict_outcomes(model, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
-    code = F.col("prediction").cast("int")
-    names = F.when(code == 0, "draw").when(code == 1, "loss").when(code == 2, "win")
+    names = F.element_at(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int") + 1)
     return scored.select("match_id", "label", names.alias("prediction"))
+
+
+def outcome_probabilities(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``home_win``, ``draw`` and ``away_win``, which sum to 1."""
+    from pyspark.ml.functions import vector_to_array
+    scored = model.transform(rows).withColumn("__p", vector_to_array("probability"))
+    of = lambda outcome: F.col("__p")[CLASSES.index(outcome)]
+    return scored.select(*rows.columns, of("win").alias("home_win"), of("draw").alias("draw"),
+                         of("loss").alias("away_win"))

@@ -7,9 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import features as FT
+from touchline.operators import league_tables as LT
 from touchline.operators import matches as M
 from touchline.plans.match_jobs import CURRENT_MATCHES_SQL, RESULTS_SQL
 from touchline.schemas import RATINGS
+from touchline.session import job_dir, source_tag
+from touchline.sources import files
 from touchline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -57,6 +60,15 @@ def point_in_time_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
         "match_id", "home_id", "away_id", "head_to_head_wins", "head_to_head_draws")
 
 
+def pre_match_table_features(spark: SparkSession, data_dir: str,
+                             output_dir: str | None = None) -> DataFrame:
+    """Both teams' league position, points and title hopes before every match,
+    written as a feature table."""
+    out = output_dir or job_dir(spark, "pre_match_table_features", source_tag(data_dir))
+    files.write_parquet(LT.pre_match_table_features(_results(spark, data_dir), Tables(spark, data_dir).teams), out)
+    return spark.read.parquet(out)
+
+
 def latest_team_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.latest_team_attributes(Tables(spark, data_dir).team_attributes)
 
@@ -268,3 +280,33 @@ SELECT r.match_id, r.match_date, r.home_id, r.away_id, n.team_name_home, n.team_
 FROM r JOIN v USING (match_id) JOIN s USING (match_id) JOIN h USING (match_id)
 JOIN l USING (match_id) JOIN n USING (match_id)
 """
+
+PRE_MATCH_TABLE_FEATURES_SQL = f"""
+WITH m AS ({RESULTS_SQL}),
+s AS (
+  SELECT league_id, season, match_date, home_id AS team_id, home_goals - away_goals AS gd,
+         CASE WHEN home_goals > away_goals THEN 3 WHEN home_goals = away_goals THEN 1 ELSE 0 END AS pts FROM m
+  UNION ALL
+  SELECT league_id, season, match_date, away_id, away_goals - home_goals,
+         CASE WHEN home_goals < away_goals THEN 3 WHEN home_goals = away_goals THEN 1 ELSE 0 END FROM m),
+d AS (SELECT DISTINCT league_id, season, match_date FROM m),
+x AS (SELECT league_id, season, team_id FROM s
+      UNION SELECT d.league_id, d.season, t.team_id FROM d JOIN teams t ON t.league_id = d.league_id),
+tab AS (
+  SELECT d.league_id, d.season, d.match_date, x.team_id,
+         coalesce(sum(s.pts) FILTER (WHERE s.match_date < d.match_date), 0) AS points,
+         coalesce(sum(s.gd) FILTER (WHERE s.match_date < d.match_date), 0) AS gd,
+         count(s.pts) FILTER (WHERE s.match_date >= d.match_date) AS open
+  FROM d JOIN x ON x.league_id = d.league_id AND x.season = d.season
+  LEFT JOIN s ON s.league_id = x.league_id AND s.season = x.season AND s.team_id = x.team_id
+  GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season, match_date
+                               ORDER BY points DESC, gd DESC, team_id) AS position,
+         points + 3 * open >= max(points) OVER (PARTITION BY league_id, season, match_date) AS race FROM tab)
+SELECT m.match_id, h.position::INTEGER AS home_position, h.points::INTEGER AS home_points,
+       a.position::INTEGER AS away_position, a.points::INTEGER AS away_points,
+       h.race AS home_in_title_race, a.race AS away_in_title_race
+FROM m JOIN r h ON (h.league_id, h.season, h.match_date, h.team_id) = (m.league_id, m.season, m.match_date, m.home_id)
+JOIN r a ON (a.league_id, a.season, a.match_date, a.team_id) = (m.league_id, m.season, m.match_date, m.away_id)
+"""
