@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators import players as PL
 from touchline.operators import reports as R
 from touchline.session import job_dir, source_tag
-from touchline.sources import files
+from touchline.sources import csv_import, files
 from touchline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,28 @@ def player_consolidation(spark: SparkSession, data_dir: str,
     return stored
 
 
+def import_player_files(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
+    """Store every CSV delivery below ``folder`` that has a player_id column as a typed table.
+
+    Others are skipped.  Each file's row count, or that it was skipped, goes to the table
+    ``_files`` beside the imported ones and to the log.
+    """
+    tables, report = {}, []
+    for delivery in csv_import.find_deliveries(spark, folder):
+        if "player_id" not in delivery.columns:
+            report += [(path, delivery.name, None) for path in delivery.files]
+            continue
+        name = delivery.name if delivery.name not in tables else f"{delivery.name}-{len(tables)}"
+        files.write_parquet(csv_import.read_delivery(spark, delivery), f"{output_dir}/{name}")
+        tables[name] = spark.read.parquet(f"{output_dir}/{name}")
+        counts = dict(csv_import.rows_by_file(spark, delivery))
+        report += [(path, name, counts.get(path, 0)) for path in delivery.files]
+    files.write_parquet(spark.createDataFrame(report, "path string, table string, rows long"), f"{output_dir}/_files")
+    for path, name, rows in report:
+        log.info("%s: %s", path, "skipped, no player_id column" if rows is None else f"{rows} rows for {name}")
+    return tables
+
+
 def combined_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return PL.combine_player_tables(t.player_valuations, t.players, t.transfers)
