@@ -181,3 +181,44 @@ def test_combined_league_tables_stack_the_current_ones(spark, sf0001, scratch):
     want = IJ.standings_ingest(spark, sf0001, os.path.join(scratch, "ingest")).drop("league_key")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), label="stacked")
     assert spark.read.option("header", True).csv(path).count() == got.count()
+
+
+def test_every_failed_run_is_logged_once(spark, sf0001, scratch):
+    from datetime import datetime
+    from touchline.sources.tables import read_table
+    responses = read_table(spark, sf0001, "standings_responses").filter("status_code <> 200")
+    responses.write.parquet(f"{scratch}/in/standings_responses.parquet")
+    for day in (1, 2, 2):  # the last one is a restart
+        try:
+            IJ.standings_ingest(spark, f"{scratch}/in", f"{scratch}/out", datetime(2025, 1, day))
+        except Exception as error:
+            assert "tables" in str(error)  # no league has ever had a table
+    log = spark.read.parquet(f"{scratch}/out/ingestion_log").collect()
+    assert sorted((r.last_update.day, r.status) for r in log) == [(1, "failed"), (2, "failed")]
+
+
+def test_projection_returns_leagues_of_the_fixtures_only(spark, sf0001, scratch):
+    from touchline.plans import forecast_jobs as FO
+    from touchline.sources.tables import read_table
+    for name in ("fixtures", "team_aliases", "teams", "matches", "standings_responses"):
+        read_table(spark, sf0001, name).write.parquet(f"{scratch}/in/{name}.parquet")
+    leagues = {r.league_key for r in FO.league_season_projection(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    fixtures = read_table(spark, sf0001, "fixtures")
+    extra = fixtures.limit(1).withColumn("league_key", F.lit("~left")).withColumn("fixture_id", F.lit(-1).cast("long"))
+    fixtures.unionByName(extra).write.mode("overwrite").parquet(f"{scratch}/in/fixtures.parquet")
+    assert "~left" in {r.league_key for r in FO.league_season_projection(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    fixtures.write.mode("overwrite").parquet(f"{scratch}/in/fixtures.parquet")
+    again = {r.league_key for r in FO.league_season_projection(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert again == leagues
+
+
+def test_streams_notice_rewritten_files(spark, sf0001, odd, scratch):
+    from touchline.sources.tables import read_table
+    for name in ("matches", "teams"):
+        read_table(spark, sf0001, name).write.parquet(f"{scratch}/in/{name}.parquet")
+    run = lambda: rows_of_spark(RS.live_results_standings_stream(spark, f"{scratch}/in", f"{scratch}/work"))
+    first = run()
+    assert_same_rows(run(), first, label="resumed")
+    for name in ("matches", "teams"):
+        read_table(spark, odd, name).write.mode("overwrite").parquet(f"{scratch}/in/{name}.parquet")
+    assert_same_rows(run(), rows_of_sql(duck(odd), MJ.SEASON_STANDINGS_SQL), label="rewritten")

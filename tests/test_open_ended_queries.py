@@ -65,3 +65,17 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_join(big, small, "k", salts=8).select("k", "v", "w")
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     assert salted.count() == plain.count()
+
+
+def test_product_join_equals_plain_join_and_spreads_hot_keys(spark):
+    from touchline.operators.skew import product_join
+    # Key 1 repeats on the right only, key 2 on the left only, key 3 on both sides.
+    left = spark.createDataFrame([(1, 0)] + [(2, i) for i in range(900)] + [(3, i) for i in range(60)] + [(None, 1), (4, 1), (5, 2)], "k int, v int")
+    right = spark.createDataFrame([(1, i) for i in range(900)] + [(2, 0)] + [(3, i) for i in range(40)] + [(None, 1), (4, 7), (6, 2)], "k int, w int")
+    got = product_join(left, right, "k", share=0.05, partitions=40)
+    plain = left.join(right, "k")
+    assert got.columns == plain.columns
+    assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
+    places = got.withColumn("task", F.spark_partition_id()).groupBy("k").agg(F.count_distinct("task").alias("tasks"))
+    tasks = {r.k: r.tasks for r in places.collect()}
+    assert min(tasks[1], tasks[2], tasks[3]) > 1 and tasks[4] == 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.fees import max_listed_fee
-from touchline.sources import files
+from touchline.sources import csv_import, files
 from touchline.sources.tables import read_table
 
 from oracle import assert_same_rows, rows_of_spark
@@ -33,6 +33,15 @@ def test_single_csv_has_one_header(spark, sf0001, scratch):
     assert not os.path.exists(path + ".parts")
 
 
+def test_single_csv_reads_back_equal(spark, scratch):
+    """Missing and empty texts stay apart.  The texts are made up for the test."""
+    texts = [None, "", "N/A", "a,b", "line\nbreak", ' "x" ', "back\\slash"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "player_id long, note string").repartition(4)
+    files.write_single_csv(df, f"{scratch}/in/notes.csv")
+    delivery, = csv_import.find_deliveries(spark, f"{scratch}/in")
+    assert sorted(tuple(r) for r in csv_import.read_delivery(spark, delivery).collect()) == [(str(i), t) for i, t in enumerate(texts)]
+
+
 def test_discover_keyed_tables(spark, sf0001):
     found = [name for name, _ in files.discover_tables(spark, sf0001, "player_id")]
     assert found == ["player_valuations", "players", "transfers"]
@@ -43,7 +52,7 @@ def test_per_league_folders_keep_absent_leagues(spark, scratch):
     first = spark.createDataFrame([("a", 1), ("b", 2)], "league_key string, rank int")
     files.write_by_league(first, path)
     files.write_by_league(spark.createDataFrame([("a", 5)], "league_key string, rank int"), path)
-    got = sorted(tuple(r) for r in files.combined_league_tables(spark, path)
+    got = sorted(tuple(r) for r in spark.read.parquet(path)
                  .select("league_key", "rank").collect())
     assert got == [("a", 5), ("b", 2)]
 

@@ -129,33 +129,20 @@ def combine_player_tables(valuations: DataFrame, players: DataFrame,
     """Every (valuation, player row, transfer) triple of the same player.
 
     The per-player product is the requested output.  Players and transfers
-    are joined first (few rows per player); the valuations join last, with
-    players that hold a large share of the valuations split over several
-    tasks, so one hot player's fan-out does not land in one task.
+    are joined first; the valuations join last.  A player whose product is a
+    large share of the output is cut on both sides, so its rows come from
+    several tasks whichever table they are many in.
     """
-    from touchline.operators.skew import salted_join
+    from touchline.operators.skew import product_join
     v = valuations.filter(F.col("player_id").isNotNull())
     p = _renamed(nan_as_null(players), set(v.columns), "stats_", "player_id")
     t = _renamed(transfers, set(v.columns) | set(p.columns), "transfers_", "player_id")
     pt = p.join(t, "player_id")
-    out = salted_join(v, pt, "player_id")
+    out = product_join(v, pt, "player_id")
     return out.select(*v.columns, *[c for c in p.columns if c != "player_id"],
                       *[c for c in t.columns if c != "player_id"])
 
 
-def combined_row_count(valuations: DataFrame, players: DataFrame,
-                       transfers: DataFrame) -> int:
-    """Rows of ``combine_player_tables`` without running the join: the sum
-    over players of the product of their row counts in the three tables."""
-    def per_player(df, name):
-        return (df.filter(F.col("player_id").isNotNull())
-                .groupBy("player_id").agg(F.count(F.lit(1)).alias(name)))
-    prod = (per_player(valuations, "nv").join(per_player(players, "np"), "player_id")
-            .join(per_player(transfers, "nt"), "player_id"))
-    total = prod.agg(F.sum(F.col("nv") * F.col("np") * F.col("nt"))).first()[0]
-    return int(total or 0)
-
-
 def profile_members(valuations: DataFrame, players: DataFrame,
                     transfers: DataFrame) -> DataFrame:
     """player_ids present (non-null) in all three tables."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import matches as M
 from touchline.operators.ingest import data_freshness
-from touchline.session import job_dir, new_run_id, source_tag
+from touchline.session import job_dir, source_tag
 from touchline.sources import files, store
 from touchline.sources import standings as S
 from touchline.sources.tables import Tables
@@ -41,24 +41,21 @@ def standings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Latest good response per league, flattened and written one folder per
     league; a league without a good response keeps its earlier folder.  The
     run is appended to the run log once: the run id is derived from the
-    responses used, so a restart rewrites the same folders and is not logged
-    twice."""
+    responses used, or from the run's time if there were none, so a restart
+    rewrites the same folders and is not logged twice."""
     out = output_dir or job_dir(spark, "standings_ingest", source_tag(data_dir))
     responses = Tables(spark, data_dir).standings_responses
     latest = S.latest_good_responses(responses)
-    # Stored once: the tables, the log row and the run id read the same choice.
-    chosen_dir = f"{out}/_chosen"
-    latest.select("league_key", "response_id").write.mode("overwrite").parquet(chosen_dir)
-    chosen = spark.read.parquet(chosen_dir)
-    table = S.flatten_entries(latest, ["league_key"]).select(*TABLE_COLUMNS)
+    # Stored once, bodies parsed: the tables, the log row and the run id read the same choice.
+    files.write_parquet(latest, f"{out}/_chosen")
+    chosen = spark.read.parquet(f"{out}/_chosen")
+    table = S.flatten_entries(chosen, ["league_key"]).select(*TABLE_COLUMNS)
     files.write_by_league(table, f"{out}/tables", "league_key")
-    key = (chosen.agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list(
-        F.concat_ws(":", "league_key", F.col("response_id").cast("string"))))), 256))
-           .first()[0])
-    status = "failed" if chosen.isEmpty() else "success"
     run_at = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    files.append_ingestion_log(spark, f"{out}/ingestion_log", key or new_run_id(), run_at,
-                               status, chosen.select("league_key"))
+    used = (chosen.agg(F.count(F.lit(1)).alias("leagues"), F.sha2(F.concat_ws(",", F.sort_array(F.collect_list(
+        F.concat_ws(":", "league_key", F.col("response_id").cast("string"))))), 256).alias("id")).first())
+    files.append_ingestion_log(spark, f"{out}/ingestion_log", used.id if used.leagues else f"none-{run_at.isoformat()}",
+                               run_at, "success" if used.leagues else "failed", chosen.select("league_key"))
     # Folders of leagues without rows in this run stay on disk but are not its result.
     stored = spark.read.schema(schemas.LEAGUE_TABLE).parquet(f"{out}/tables")
     return (stored.join(table.select("league_key").distinct(), "league_key", "left_semi")

@@ -108,9 +108,8 @@ def combined_player_export(spark: SparkSession, data_dir: str,
     the rows, export them as one CSV file with a header and report the row
     counts.
 
-    The join runs once: its rows are stored as Parquet, the CSV is written
-    from the stored rows, and the output count comes from per-player row
-    counts of the inputs (the product of the three), not from a second join.
+    The join runs once: its rows are stored as Parquet, from which the CSV is
+    written and the rows are counted.
     """
     t = Tables(spark, data_dir)
     combined = PL.combine_player_tables(t.player_valuations, t.players, t.transfers)
@@ -120,7 +119,7 @@ def combined_player_export(spark: SparkSession, data_dir: str,
     files.write_single_csv(stored, out + "/combined_players.csv")
     counts = _row_counts({"player_valuations": t.player_valuations, "players": t.players,
                           "transfers": t.transfers})
-    counts["output"] = PL.combined_row_count(t.player_valuations, t.players, t.transfers)
+    counts["output"] = stored.count()
     log.info("combined player export rows %s", counts)
     return stored
 

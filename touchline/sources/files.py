@@ -3,11 +3,10 @@ discovery of the tables that carry a key column."""
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sources.tables import read_table
-
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path``."""
@@ -57,39 +56,53 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def write_single_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as one CSV file with one header row.
+    """Write ``df`` as one CSV file with one header row.  Returns the file path.
 
-    The rows are written in parallel as header-less parts; the parts are
-    then streamed byte-for-byte into the single file through the Hadoop
-    file system, so no task or driver holds the data.  Returns the file path.
+    The rows are written in parallel as header-less parts, in the dialect that
+    ``csv_import`` reads back unchanged.  Where the file system can join
+    files (HDFS does), only their names pass through here; elsewhere their bytes are
+    copied one after the other, one buffer at a time.
     """
-    spark = df.sparkSession
+    from touchline.sources.csv_import import write_delivery
     parts_dir = path + ".parts"
-    (df.write.mode("overwrite").option("header", False)
-     .option("emptyValue", "").csv(parts_dir))
-    jvm, conf, target, fs = _jvm_fs(spark, path)
-    header = ",".join(_csv_field(c) for c in df.columns) + "\n"
-    out = fs.create(target, True)
-    try:
-        out.write(bytearray(header.encode("utf-8")))
-        statuses = sorted(fs.listStatus(jvm.org.apache.hadoop.fs.Path(parts_dir)),
-                          key=lambda s: s.getPath().getName())
-        for status in statuses:
-            name = status.getPath().getName()
-            if not name.startswith("part-"):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+    write_delivery(df, parts_dir, header=False)
+    jvm, conf, target, fs = _jvm_fs(df.sparkSession, path)
+    parts = sorted((s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(parts_dir))
+                    if s.getPath().getName().startswith("part-") and s.getLen()), key=lambda p: p.getName())
+
+    def write(bodies: list) -> None:
+        out = fs.create(target, True)
+        try:
+            out.write(bytearray((",".join(map(_csv_field, df.columns)) + "\n").encode("utf-8")))
+            for part in bodies:
+                stream = fs.open(part)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+                finally:
+                    stream.close()
+        finally:
+            out.close()
+
+    write([])
+    if parts and not _joined(df.sparkSession, fs, target, parts):
+        write(parts)
     # The parts folder was created by this call, so it is removed here.
     fs.delete(jvm.org.apache.hadoop.fs.Path(parts_dir), True)
     return path
 
 
+def _joined(spark: SparkSession, fs, target, parts: list) -> bool:
+    """Append the parts to ``target`` inside the file system, if it can."""
+    array = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for k, part in enumerate(parts):
+        array[k] = part
+    try:
+        fs.concat(target, array)
+    except UnsupportedOperationException:
+        return False
+    return True
+
+
 def _csv_field(name: str) -> str:
     if any(ch in name for ch in ',"\n'):
         return '"' + name.replace('"', '""') + '"'
@@ -149,26 +162,6 @@ def discover_tables(spark: SparkSession, root: str, key: str,
     return tables
 
 
-def combined_league_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """All league tables written with ``write_by_league`` stacked into one
-    table (the league key comes back from the folder names)."""
-    return spark.read.parquet(folder)
-
-
-def keyed_tables(spark: SparkSession, data_dir: str, names: list[str],
-                 key: str) -> list[tuple[str, DataFrame]]:
-    """The named tables of ``data_dir`` that have a ``key`` column, in order.
-
-    Only schemas are consulted (footer reads), so skipped tables cost no scan.
-    """
-    found = []
-    for name in names:
-        df = read_table(spark, data_dir, name)
-        if key in df.columns:
-            found.append((name, df))
-    return found
-
-
 LOG_SCHEMA = "run_id string, last_update timestamp_ntz, status string, " \
     "leagues_updated array<string>"
 

@@ -42,6 +42,32 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     return data_dir.rstrip("/"), f"{name}.parquet"
 
 
+def stream_folder(spark: SparkSession, base: str, data_dir: str, name: str) -> str:
+    """The folder below ``base`` for a stream's checkpoint and tables.
+
+    A file stream reads each path once, so it would miss a file that was written anew.
+    Each run records the files it finds with their times and lengths; when one that
+    an earlier run read has changed or gone, the stream starts over in a new folder.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    now = {s.getPath().toString(): (s.getModificationTime(), s.getLen())
+           for s in (fs.globStatus(path) if fs.getFileStatus(path).isFile() else fs.listStatus(path))}
+    record = f"{base}/_read"
+    schema = "run long, path string, modified long, bytes long"
+    target = jvm.org.apache.hadoop.fs.Path(record)
+    seen = spark.read.schema(schema).parquet(record) if target.getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).exists(target) else spark.createDataFrame([], schema)
+    last = seen.agg({"run": "max"}).first()[0] or 0
+    before = {r.path: (r.modified, r.bytes) for r in seen.filter(seen.run == last).collect()}
+    run = last if all(now.get(p) == stamp for p, stamp in before.items()) else last + 1
+    new = [(run, p, *stamp) for p, stamp in now.items() if run > last or p not in before]
+    if new:
+        spark.createDataFrame(new, schema).coalesce(1).write.mode("append").parquet(record)
+    return f"{base}/{run}"
+
+
 class Tables:
     """Lazy accessors for the tables of one data folder."""
 

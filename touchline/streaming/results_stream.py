@@ -17,7 +17,7 @@ from touchline import schemas
 from touchline.functions import outcomes as O
 from touchline.operators import matches as M
 from touchline.sources import files, store
-from touchline.sources.tables import read_table, stream_source
+from touchline.sources.tables import read_table, stream_folder, stream_source
 
 TABLE_SCHEMA = ("league_id bigint, season string, team_id bigint, played int, wins int, "
                 "draws int, losses int, goals_for int, goals_against int, points int")
@@ -67,9 +67,11 @@ def live_results_standings_stream(spark: SparkSession, data_dir: str,
                                   work_dir: str | None = None) -> DataFrame:
     """Run the stream over the match rows that landed since the last call and
     return the standings.  Tables and checkpoint stay in ``work_dir``, by
-    default one folder for each input folder."""
+    default one folder for each input folder; a rewritten input file starts the
+    stream over."""
     from touchline.session import job_dir, source_tag
-    base = work_dir or job_dir(spark, "live_results_standings_stream", source_tag(data_dir))
+    base = stream_folder(spark, work_dir or job_dir(spark, "live_results_standings_stream", source_tag(data_dir)),
+                         data_dir, "matches")
     teams = read_table(spark, data_dir, "teams")
     source, file_filter = stream_source(spark, data_dir, "matches")
     query = run_results_stream(spark, source, teams, base, f"{base}/checkpoint",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.sources import files
 from touchline.sources import standings as S
-from touchline.sources.tables import stream_source
+from touchline.sources.tables import stream_folder, stream_source
 
 OUTPUT_COLUMNS = ["league_key", "response_id", "league", "rank", "team_name", "points",
                   "played", "win", "draw", "lose", "goals_diff", "form", "last_update"]
@@ -76,9 +76,11 @@ def standings_stream_latest(spark: SparkSession, data_dir: str,
                             work_dir: str | None = None) -> DataFrame:
     """Run the stream over the responses saved since the last call and return
     the resulting current tables.  Tables and checkpoint stay in ``work_dir``,
-    by default one folder for each input folder."""
+    by default one folder for each input folder; a rewritten input file starts the
+    stream over."""
     from touchline.session import job_dir, source_tag
-    base = work_dir or job_dir(spark, "standings_stream_latest", source_tag(data_dir))
+    base = stream_folder(spark, work_dir or job_dir(spark, "standings_stream_latest", source_tag(data_dir)),
+                         data_dir, "standings_responses")
     source, file_filter = stream_source(spark, data_dir, "standings_responses")
     query = run_standings_stream(spark, source, f"{base}/tables", f"{base}/checkpoint",
                                  file_filter=file_filter)
