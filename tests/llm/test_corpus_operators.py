@@ -17,7 +17,7 @@ import corpus_pipeline
 from touchline.llm import bpe, inner_products, mixing, quality, secrets, sharding, toxicity
 from touchline.llm.byte_repeats import match_bytes, without_repeats
 from touchline.llm.jaccard import link_groups, one_of_each_group
-from touchline.llm.word_repeats import without_passages
+from touchline.llm.word_repeats import factors, without_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component long, spans string, epoch string"
 
@@ -179,10 +179,12 @@ def test_largest_products_match_brute_force(spark):
     matrix = rng.integers(-9, 9, (300, 6)) * rng.integers(1, 5, (300, 1))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(matrix)] + [(900, None), (901, [1.0, None]), (902, [float("nan")]), (None, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
-    got = {tuple(r) for r in inner_products.largest_products(vectors, vectors.where("vec_id % 7 = 0"), 5).collect()}
+    queries = vectors.where("vec_id % 7 = 0")
+    got = [tuple(r) for r in inner_products.largest_products(vectors, queries.union(queries.limit(3)), 5).collect()]
     scores = matrix @ matrix.T
     want = {(q, k + 1, i, int(scores[q, i])) for q in range(0, 300, 7) for k, i in enumerate(sorted((i for i in range(300) if i != q), key=lambda i: (-scores[q, i], i))[:5])}
-    assert got == want
+    assert len(got) == len(want) and set(got) == want
+    assert inner_products.largest_products(vectors.limit(0), queries, 5).isEmpty()
 
 
 def test_token_ids_match_the_library(spark, docs):
@@ -219,6 +221,21 @@ def test_mixture_meets_targets(spark):
     assert mixing.mixed(docs.limit(0)).isEmpty()
 
 
+def test_mixing_stage_keeps_an_epoch_column(spark, docs):
+    got = corpus_pipeline.mix(spark, docs, "")
+    assert got.columns == docs.columns and {r.epoch for r in got.collect()} <= {"y", None}
+    assert [c for c in mixing.mixed(docs).columns if c == "epoch"] == ["epoch"]
+
+
+def test_factors_go_on_as_long_as_words_are_alike():
+    words = lambda *parts: np.array([w for p in parts for w in p], np.uint64)
+    a, b, c = range(100, 130), range(200, 220), range(300, 500)
+    # Document 3 is put together from 1 and 2, with words of its own between.
+    values, cuts = words(a, c, b, a, b, [7], range(310, 490), range(50)), np.cumsum([0, 230, 20, 281])
+    got = [tuple(map(int, f)) for f in zip(*factors(values, cuts, np.array([1, 2, 3])))]
+    assert got == [(2, 250, 280, 0), (2, 280, 300, 230), (2, 301, 481, 40)]
+
+
 def test_toxicity_learns_words_and_places(spark, sf001):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     scored = toxicity.toxicity_scores(spark, sf001).join(labels, "doc_id").where("held_out").toPandas()

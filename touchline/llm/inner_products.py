@@ -78,7 +78,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     """query_id, rank, vec_id and score of each query's k largest inner products.
 
     Both sides have vec_id and ``vector`` (array of doubles).  Rows with the query's
-    own id are left out and ties go to the smaller id.  Rows with a null id or a
+    own id are left out and ties go to the smaller id; a query row held twice asks once.  Rows with a null id or a
     vector that is null or holds null or non-finite components take no part;
     missing last components count as 0.  Fewer than k others give fewer rows.
     """
@@ -92,7 +92,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
                      .mapInArrow(lambda b: _pack(b, BUCKET_ROWS), _BLOCK), "vector-buckets")
     # One bucket at most, of a fixed number of rows.
     seed = buckets.orderBy(F.desc("longest"), "ids").limit(1).collect()
-    asked = usable(queries)
+    asked = usable(queries).distinct()
     packed = asked.repartition(max(1, -(-asked.count() // QUERY_ROWS))).mapInArrow(lambda b: _pack(b, QUERY_ROWS), _BLOCK)
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +105,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
                 for q, _, scores in best(query_ids, asked, ids, matrix, k, bounds.copy()):
                     if len(scores) == k:
                         bounds[q] = scores.min()
-                out.append(row | {"bounds": bounds.tobytes()})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("ids", pa.binary()), ("vectors", pa.binary()), ("width", pa.int32()), ("longest", pa.float64()), ("bounds", pa.binary())]))
+                lengths = np.sqrt((asked**2).sum(1))
+                # A vector as long as this can reach the bound of one query at least.
+                least = np.where(bounds > 0, bounds / np.maximum(lengths, 1e-300), 0).min() * (1 - 1e-9)
+                out.append(row | {"bounds": bounds.tobytes(), "least": float(least)})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("ids", pa.binary()), ("vectors", pa.binary()), ("width", pa.int32()), ("longest", pa.float64()), ("bounds", pa.binary()), ("least", pa.float64())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,12 +126,14 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
 
     if not seed:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score")).where("false")
-    bounded = stored(packed.mapInArrow(bound, _BLOCK + ", bounds binary"), "query-blocks")
+    bounded = stored(packed.mapInArrow(bound, _BLOCK + ", bounds binary, least double").withColumn("block", F.xxhash64("ids", "vectors")), "query-blocks")
     numbered = buckets.withColumn("bucket", F.xxhash64("ids"))
-    # Only block numbers meet here: a stated set of queries asks every bucket.
-    visits = bounded.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("width").alias("query_width"),
-                            "bounds").crossJoin(numbered.select("bucket").distinct())
-    found = numbered.join(visits, "bucket").drop("bucket", "longest").mapInArrow(search, "query_id long, vec_id long, score long")
+    # Only numbers and lengths of blocks meet here; vectors go where the lengths allow a find.
+    visits = (bounded.select("block", "least").crossJoin(numbered.select("bucket", F.col("longest").alias("reach")))
+              .where("reach >= least").select("block", "bucket").distinct())
+    asking = bounded.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("width").alias("query_width"), "bounds")
+    found = (numbered.join(visits.join(asking, "block"), "bucket").drop("bucket", "block", "longest")
+             .select("ids", "vectors", "width", "query_ids", "queries", "query_width", "bounds").mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

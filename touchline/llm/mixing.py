@@ -60,9 +60,11 @@ def _order(epoch: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, Column], tokens: Column,
-                budget: Column | None = None, epochs: int = MOST_EPOCHS) -> DataFrame:
+                budget: Column | None = None, epochs: int = MOST_EPOCHS, epoch: str = "epoch") -> DataFrame:
     """The chosen rows with their columns and ``epoch`` (from 1); a row may be chosen once an epoch.
 
+    ``epoch`` names that column; an input column of the same name gives way to it.
+
     ``levels`` gives each row's place in the tree, from the root down; ``weights``
     gives each node's weight from those names.  ``budget`` is an aggregate of the
     leaves' tokens, by default all of them.  The last epoch of a leaf stops before
@@ -94,19 +96,19 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, C
     extra = F.when(F.col("_stop").isNotNull() & (_order(F.col("_whole") + 1) < F.col("_stop")), 1).otherwise(0)
     times = (F.col("_whole") + extra).cast("int")
     return (placed.join(plan, names).withColumn("_times", times).where("_times > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("epoch")))
+            .select(*[c for c in docs.columns if c != epoch], F.explode(F.sequence(F.lit(1), "_times")).alias(epoch)))
 
 
 def _weight(column: str, targets: dict[str, float]) -> Column:
     return reduce(lambda rest, item: F.when(F.col(column) == item[0], item[1]).otherwise(rest), targets.items(), F.lit(OTHER_WEIGHT))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """Documents mixed by form, language and source; words stand for tokens."""
+def mixed(docs: DataFrame, epoch: str = "epoch") -> DataFrame:
+    """Documents mixed by form, language and source, with their ``epoch``; words stand for tokens."""
     form = F.when(F.length("text") >= LONG_FORM, "long").otherwise("short")
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     return mix_sources(docs, {"domain": form, "lang": F.col("lang"), "source": F.col("source")},
-                       {"domain": _weight("domain", DOMAIN_WEIGHTS), "lang": _weight("lang", LANGUAGE_WEIGHTS), "source": F.lit(1.0)}, words)
+                       {"domain": _weight("domain", DOMAIN_WEIGHTS), "lang": _weight("lang", LANGUAGE_WEIGHTS), "source": F.lit(1.0)}, words, epoch=epoch)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Passage deduplication by relative Lempel-Ziv parsing.
 
 The reference is every earlier document, indexed in blocks of strings that share
-an anchor.  A document is parsed greedily against each block that can hold a long
-factor: a factor copies from one place of the reference as long as the words go on
-alike there.  At each factor's end the next window is looked up anew, so passages
-put together from several references are found whole.
+an anchor.  Strings that an earlier document holds whole are known by their hash
+alone.  Others are parsed greedily against their block: a factor copies from one place
+of the reference as long as the words go on alike there.  At each factor's end the
+next window is looked up anew, so passages put together from several references are
+found whole.
 """
 
 from __future__ import annotations
@@ -24,6 +25,17 @@ LEAST_WORDS = 13
 GRAM_WORDS = 5
 
 
+def common_words(one: np.ndarray, other: np.ndarray) -> int:
+    """How many words two strings have in common from the start."""
+    most, done, step = min(len(one), len(other)), 0, 64
+    while done < most:
+        same = one[done:done + step][:most - done] == other[done:done + step][:most - done]
+        if not same.all():
+            return done + int(same.argmin())
+        done, step = done + len(same), 2 * step
+    return most
+
+
 def factors(values: np.ndarray, cuts: np.ndarray, docs: np.ndarray, length: int = LEAST_WORDS) -> tuple[np.ndarray, ...]:
     """String, start, end and reference place of each factor of at least ``length`` words."""
     windows = Spans(values).windows(length)
@@ -36,9 +48,13 @@ def factors(values: np.ndarray, cuts: np.ndarray, docs: np.ndarray, length: int
     source[order] = place[order][new][np.cumsum(new) - 1]  # where the earliest document holds the window
     copied = docs[owner[source]] < doc
     place, source = place[copied], source[copied]
-    starts = np.concatenate([[True], (np.diff(place) != 1) | (np.diff(source) != 1) | (np.diff(owner[place]) != 0)])[:len(place)]
-    last = np.append(np.flatnonzero(starts)[1:], len(place)) - 1 if len(place) else place
-    return owner[place[starts]], place[starts], place[last] + length, source[starts]
+    found, at = [], 0
+    while at < len(place):
+        start, origin = place[at], source[at]
+        size = common_words(values[start:cuts[owner[start] + 1]], values[origin:cuts[owner[origin] + 1]])
+        found.append((owner[start], start, start + size, origin))
+        at = int(np.searchsorted(place, start + size - length + 1))  # the first window that the factor doesn't hold
+    return tuple(np.array(found, np.int64).reshape(-1, 4).T)
 
 
 def match_words(values: np.ndarray, cuts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
