@@ -30,7 +30,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Forms, languages and sources come to their target shares; a scarce source's documents repeat."""
-    return mixing.mixed(docs).select(*docs.columns)
+    return mixing.mixed(docs, epoch="_epoch").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
