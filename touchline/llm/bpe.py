@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from touchline.llm.tables import bound_batches, documents
 
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 TEXTS_AT_ONCE = 500
 NEVER = 1 << 30
 
@@ -125,18 +125,18 @@ class WordEncoder:
             while end:
                 ids.append(tokens[end])
                 end = starts[end]
-            self.piece_ids[piece] = struct.pack(f"<{len(ids)}I", *ids[::-1])
+            (self.known if piece.isalpha() else self.piece_ids)[piece] = struct.pack(f"<{len(ids)}I", *ids[::-1])
             tokens.pop()  # the end of a word is no prefix of a longer one
             starts.pop()
             before = text
 
     def learn(self, new: set[str]) -> None:
-        """Encode words in normal form that are not known yet."""
-        split = {w: [w] if w.isalpha() else self.pieces.findall(w) for w in new}
-        self.encode_pieces({p for parts in split.values() for p in parts}.difference(self.piece_ids))
-        ids = self.piece_ids
+        """Encode words in normal form that are not known yet.  A word of letters is one piece."""
+        split = {w: self.pieces.findall(w) for w in new if not w.isalpha()}
+        pieces = {w for w in new if w.isalpha()}.union(*split.values())
+        self.encode_pieces(pieces.difference(self.piece_ids).difference(filter(str.isalpha, pieces.intersection(self.known))))
         for word, parts in split.items():
-            self.known[word] = ids[word] if len(parts) == 1 and parts[0] == word else b"".join([ids[p] for p in parts])
+            self.known[word] = b"".join([(self.known if p.isalpha() else self.piece_ids)[p] for p in parts])
 
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
