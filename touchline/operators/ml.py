@@ -22,24 +22,19 @@ CLASSES = ["draw", "loss", "win"]
 def impute_means(df: DataFrame, columns: list[str]) -> DataFrame:
     """Nulls replaced by the column mean over all rows, as doubles.  A column
     null everywhere stays null."""
-    out = df
-    for c in columns:
-        mean = df.select(F.avg(F.col(c).cast("double"))).scalar()
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), mean))
-    return out
+    means = df.select(F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns])).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), means[c]) for c in columns})
 
 
 def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
     """z-scores with the population deviation; a constant column becomes 0."""
-    out = df
-    for c in columns:
-        stats = df.select(F.avg(c).alias("m"), F.stddev_pop(c).alias("s"))
-        mean = stats.select("m").scalar()
-        sd = stats.select("s").scalar()
-        z = F.when(sd == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(c) - mean, sd))
-        out = out.withColumn(c, F.when(F.col(c).isNull(), F.lit(None)).otherwise(z)
-                             .cast("double"))
-    return out
+    stats = df.select(F.struct(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("deviation")).alias(c)
+                                 for c in columns])).scalar()
+    def z(c: str) -> Column:
+        mean, deviation = stats[c]["mean"], stats[c]["deviation"]
+        score = F.when(deviation == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(c) - mean, deviation))
+        return F.when(F.col(c).isNotNull(), score).cast("double")
+    return df.withColumns({c: z(c) for c in columns})
 
 
 def split_hash(match_id: Column, seed: int = SPLIT_SEED) -> Column:

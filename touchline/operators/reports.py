@@ -62,8 +62,8 @@ def value_histogram(profiles: DataFrame, bins: int = PLAYERS.histogram_bins) ->
     spark = profiles.sparkSession
     vals = profiles.select(F.col("value").cast("double").alias("v")).filter(
         F.col("v").isNotNull())
-    lo = vals.select(F.min("v")).scalar()
-    hi = vals.select(F.max("v")).scalar()
+    ends = vals.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = ends["lo"], ends["hi"]
     width = F.try_divide(hi - lo, F.lit(float(bins)))
     b = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.floor(F.try_divide(F.col("v") - lo, width)) + 1).cast("int")))
