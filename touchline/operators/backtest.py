@@ -14,6 +14,9 @@ per-match lookups.
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from touchline.config import FORECAST, ForecastConfig
 from touchline.functions import outcomes as O
 from touchline.functions import probabilities as P
 from touchline.operators.matches import team_matches
+from touchline.operators.ml import assign_split
 
 
 def _weighted_form(recent: Column) -> Column:
@@ -34,9 +38,8 @@ def _weighted_form(recent: Column) -> Column:
     return F.when(F.size(recent) > 0, num / (3.0 * den)).otherwise(F.lit(0.0))
 
 
-def point_in_time_forecast(res: DataFrame, cfg: ForecastConfig = FORECAST) -> DataFrame:
-    """Per result: forms, head-to-head shares and smoothed probabilities
-    from earlier results only, with the outcome and its Brier score."""
+def known_before(res: DataFrame, cfg: ForecastConfig = FORECAST) -> DataFrame:
+    """Per result: both forms and the head-to-head shares, from results of earlier days only."""
     n = cfg.form_matches
     w_team = (Window.partitionBy("team_id").orderBy("match_date", "match_id")
               .rowsBetween(-n, -1))
@@ -63,7 +66,14 @@ def point_in_time_forecast(res: DataFrame, cfg: ForecastConfig = FORECAST) -> Da
     has = F.col("h2h_n") > 0
     h2h_home = F.when(has, F.col("h2h_hw") / F.col("h2h_n")).otherwise(F.lit(cfg.prior_home))
     h2h_away = F.when(has, F.col("h2h_aw") / F.col("h2h_n")).otherwise(F.lit(cfg.prior_away))
-    raw = P.blend(h2h_home, h2h_away, "form_home", "form_away", cfg)
+    return scored.withColumns({"h2h_home": h2h_home, "h2h_away": h2h_away})
+
+
+def point_in_time_forecast(res: DataFrame, cfg: ForecastConfig = FORECAST) -> DataFrame:
+    """Per result: forms and smoothed probabilities from earlier results
+    only, with the outcome and its Brier score."""
+    scored = known_before(res, cfg)
+    raw = P.blend("h2h_home", "h2h_away", "form_home", "form_away", cfg)
     home, draw, away = P.smooth(*raw, cfg=cfg)
     label = O.label_outcome()
     out = scored.select("match_id", "match_date", "home_id", "away_id", "form_home",
@@ -88,3 +98,63 @@ def calibration(backtest: DataFrame, bins: int = 10) -> DataFrame:
     return (long.groupBy("outcome", b.alias("bin"))
             .agg(F.count(F.lit(1)).alias("matches"), F.avg("p").alias("mean_predicted"),
                  F.avg("hit").alias("observed_rate")))
+
+
+WEIGHTS = ["history", "form", "home_advantage"]
+
+
+def score_products(res: DataFrame, cfg: ForecastConfig = FORECAST) -> DataFrame:
+    """Per side of the training split: results and the sums that give the Brier score of any weights.
+
+    The forecast is linear in its weights.  As these sum to 1, so are its misses: each
+    weight adds its own part's miss.  The summed score is then a quadratic form, whose
+    six coefficients (columns named by two weights) one aggregate yields.
+    """
+    parts = {"history": (F.col("h2h_home"), F.col("h2h_away")), "form": (F.col("form_home"), F.col("form_away")),
+             "home_advantage": (F.lit(cfg.prior_home), F.lit(0.0))}
+    label = O.label_outcome()
+    happened = [(label == name).cast("double") for name in ("win", "draw", "loss")]
+    misses = {}
+    for name, (home, away) in parts.items():
+        smoothed = P.smooth(home, 1.0 - home - away, away, cfg=cfg)
+        misses[name] = F.array(*[p - y for p, y in zip(smoothed, happened)])
+    rows = assign_split(known_before(res, cfg)).select("is_test", *[m.alias(name) for name, m in misses.items()])
+    return rows.groupBy("is_test").agg(F.count(F.lit(1)).alias("results"), *[
+        F.sum(sum((F.col(a)[k] * F.col(b)[k] for k in range(3)), F.lit(0.0))).alias(f"{a} {b}")
+        for i, a in enumerate(WEIGHTS) for b in WEIGHTS[i:]])
+
+
+def best_weights(products: np.ndarray) -> np.ndarray:
+    """The weights of at least 0, summing to 1, with the least score w' products w.
+
+    Some weights are 0 at the best point and the others solve linear equations, so
+    trying every choice of zeros finds it.
+    """
+    size, found = len(products), []
+    for used in (list(u) for n in range(1, size + 1) for u in combinations(range(size), n)):
+        n = len(used)
+        equations = np.ones((n + 1, n + 1))
+        equations[:n, :n], equations[n, n] = products[np.ix_(used, used)], 0
+        weights = np.zeros(size)
+        weights[used] = np.linalg.lstsq(equations, np.append(np.zeros(n), 1.0), rcond=None)[0][:n]
+        if weights.min() >= 0 and np.isclose(weights.sum(), 1):
+            found.append((weights @ products @ weights, n, weights))
+    return min(found, key=lambda f: f[:2])[2]
+
+
+def tuned_weights(res: DataFrame, cfg: ForecastConfig = FORECAST) -> DataFrame:
+    """The forecast's set weights and those that fit the training results best, with
+    the mean Brier score of both on training and held-out results.
+
+    Without training results the set weights stay.
+    """
+    sums = {}
+    for row in score_products(res, cfg).collect():
+        products = np.array([[row[f"{a} {b}"] if f"{a} {b}" in row else row[f"{b} {a}"] for b in WEIGHTS] for a in WEIGHTS])
+        sums[row.is_test] = products / row.results
+    set_weights = np.array([cfg.weight_history, cfg.weight_current_form + cfg.weight_recent_matches, cfg.weight_home_advantage])
+    fitted = best_weights(sums[False]) if False in sums else set_weights
+    score = lambda w, is_test: float(w @ sums[is_test] @ w) if is_test in sums else None
+    return res.sparkSession.createDataFrame(
+        [(name, *map(float, w), score(w, False), score(w, True)) for name, w in (("reference", set_weights), ("fitted", fitted))],
+        "setting string, history double, form double, home_advantage double, train_brier double, test_brier double")

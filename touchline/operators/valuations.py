@@ -1,11 +1,12 @@
-"""Market values as of a date: what a player was worth around a transfer, and
-what a value a year ahead can be forecast from."""
+"""Market values over time: what a player was worth around a transfer, its stays
+at clubs, growth by age, and what a value a year ahead can be forecast from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.config import PLAYERS
 from touchline.operators import players as PL
 from touchline.operators.ml import split_hash
 
@@ -48,6 +49,47 @@ def transfer_fee_premium(transfers: DataFrame, valuations: DataFrame, days: int
                     F.col("after.value").alias("value_after")))
 
 
+def club_spells(valuations: DataFrame) -> DataFrame:
+    """Each player's stays at clubs: runs of valuations in date order that name the same club.
+
+    One valuation counts a day, the one with the largest value (ties: larger club id).  They are
+    picked before the shuffle, so a player's window holds its distinct days at most.
+    Rows without a player are dropped; repeated rows change nothing.
+    """
+    daily = (valuations.filter(F.col("player_id").isNotNull()).groupBy("player_id", "date")
+             .agg(F.max(F.struct(F.col("market_value_in_eur").alias("value"), F.col("current_club_id").alias("club"))).alias("v")))
+    by_date = Window.partitionBy("player_id").orderBy("date")
+    moved = F.when(F.lag("v.club").over(by_date).eqNullSafe(F.col("v.club")) & (F.row_number().over(by_date) > 1), 0).otherwise(1)
+    runs = (daily.withColumn("moved", moved)
+            .withColumn("spell", F.sum("moved").over(by_date.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    return runs.groupBy("player_id", "spell").agg(
+        F.first("v.club").alias("club_id"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.min_by("v.value", "date").alias("first_value"), F.max_by("v.value", "date").alias("last_value"),
+        F.max("v.value").alias("highest_value"), F.count(F.lit(1)).alias("valuations"))
+
+
+def value_ageing_curves(valuations: DataFrame, players: DataFrame) -> DataFrame:
+    """Per position and year of age, how players' values change until the next year of age.
+
+    A player's value at an age is its newest one of that age.  Players without a birth
+    date and valuations from before it are left out, and so is growth from a value of 0.
+    The median holds one number for each player of a position and age.
+    """
+    born = PL.greatest_rows(players).filter(F.col("date_of_birth").isNotNull()).select("player_id", "position", "date_of_birth")
+    midnight = F.unix_date("date").cast("long") * 86_400_000_000
+    age = F.bround((midnight - F.unix_micros("date_of_birth")) / F.lit(1e6 * PLAYERS.seconds_per_year), 0).cast("int")
+    yearly = (day_values(valuations).join(born, "player_id").filter(F.col("date") >= F.to_date("date_of_birth"))
+              .groupBy("player_id", "position", age.alias("age")).agg(F.max(F.struct("date", "value")).alias("newest")))
+    by_age = Window.partitionBy("player_id").orderBy("age")
+    following = F.lead(F.struct("age", "newest.value")).over(by_age)
+    growth = (yearly.withColumn("following", following)
+              .filter((F.col("following.age") == F.col("age") + 1) & (F.col("newest.value") > 0))
+              .select("position", "age", (F.col("following.value") / F.col("newest.value")).alias("growth")))
+    return growth.groupBy("position", "age").agg(
+        F.count(F.lit(1)).alias("players"), F.median("growth").alias("median_growth"),
+        F.avg((F.col("growth") > 1).cast("double")).alias("rising_share"))
+
+
 HORIZON_DAYS = 365
 VALUE_FEATURES = ["log_previous", "log_growth", "log_below_best", "previous_age_days", "history_years",
                   "age", "height", "log_last_fee", "moves"]

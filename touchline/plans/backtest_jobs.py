@@ -25,6 +25,11 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "observed_rate")
 
 
+def forecast_weight_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's set weights beside weights learned from history, judged on held-out matches."""
+    return BT.tuned_weights(M.results(Tables(spark, data_dir).matches))
+
+
 # --- reference SQL (DuckDB, over views named like the tables) -------------
 
 _WEIGHTED = """

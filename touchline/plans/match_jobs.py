@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import outcomes as O
+from touchline.operators import goal_strengths as GS
 from touchline.operators import matches as M
 from touchline.sources.tables import Tables
 
@@ -78,6 +79,11 @@ def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.assign_split(res).select("match_id", "is_test")
 
 
+def team_goal_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack and defence of every team, allowing for its opponents' strength."""
+    return GS.team_goal_strengths(M.results(Tables(spark, data_dir).matches))
+
+
 # --- reference SQL (DuckDB, over views named like the tables) -------------
 
 CURRENT_MATCHES_SQL = """

@@ -4,12 +4,15 @@ and the market report."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators import player_checks as PC
 from touchline.operators import players as PL
 from touchline.operators import reports as R
+from touchline.operators import similar_players as SP
 from touchline.session import job_dir, source_tag
 from touchline.sources import csv_import, files
 from touchline.sources.tables import Tables
@@ -218,6 +221,36 @@ def player_market_report(spark: SparkSession, data_dir: str,
             .withColumn("path", F.concat(F.lit(out + "/reports/"), F.col("report"))))
 
 
+def player_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Findings per player file, reason and player.
+
+    Each flagged row is stored, unchanged and with its reasons, in a quarantine table
+    named like its source; the findings are counted from these.
+    """
+    t = Tables(spark, data_dir)
+    out = output_dir or job_dir(spark, "player_file_validation", source_tag(data_dir))
+    broken = {"player_valuations": PC.broken_valuations(t.player_valuations, t.players, t.competitions),
+              "players": PC.broken_players(t.players, t.competitions),
+              "transfers": PC.broken_transfers(t.transfers, t.players)}
+    for source, rows in broken.items():
+        files.write_parquet(rows, f"{out}/{source}")
+    found = [PC.findings(source, spark.read.parquet(f"{out}/{source}")) for source in broken]
+    return reduce(DataFrame.unionByName, found)
+
+
+def similar_players(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                    most: int = 10, cell_players: int = SP.CELL_PLAYERS) -> DataFrame:
+    """For every player the ``most`` alike players of its position by age, height and value.
+
+    Players at equal distance stand in the order of their ids.
+    """
+    out = output_dir or job_dir(spark, "similar_players", source_tag(data_dir))
+    files.write_parquet(SP.comparable_players(Tables(spark, data_dir).players), out + "/players")
+    placed, trees = SP.in_cells(spark.read.parquet(out + "/players"), cell_players)
+    files.write_parquet(SP.within_cells(placed, most), out + "/within_cells")
+    return SP.similar_players(spark.read.parquet(out + "/within_cells"), trees, most)
+
+
 # --- reference SQL (DuckDB, over views named like the tables) -------------
 
 def _columns(table: str) -> list[tuple[str, str]]:
@@ -493,3 +526,36 @@ SELECT * FROM (
   WHERE name IS NOT NULL AND max_transfer_fee IS NOT NULL) x
 WHERE rank <= 10
 """
+
+_BIRTHS_SQL = "SELECT player_id, min(date_of_birth)::DATE AS born FROM players WHERE player_id IS NOT NULL GROUP BY player_id"
+
+PLAYER_FILE_VALIDATION_SQL = f"""
+WITH born AS ({_BIRTHS_SQL}),
+dated AS (
+  SELECT 'player_valuations' AS source, player_id, date, market_value_in_eur < 0 AS negative FROM player_valuations
+  UNION ALL
+  SELECT 'transfers', player_id, transfer_date, coalesce(transfer_fee < 0, false) OR coalesce(market_value_in_eur < 0, false)
+  FROM transfers),
+coded AS (
+  SELECT 'player_valuations' AS source, player_id, player_club_domestic_competition_id AS code FROM player_valuations
+  UNION ALL
+  SELECT 'players', player_id, current_club_domestic_competition_id FROM players),
+conflicting AS (
+  SELECT player_id FROM (SELECT DISTINCT * FROM ({CLEAN_PLAYERS_SQL}) p) d GROUP BY player_id HAVING count(*) > 1),
+findings AS (
+  SELECT 'player_valuations' AS source, 'missing_player' AS reason, player_id FROM player_valuations WHERE player_id IS NULL
+  UNION ALL
+  SELECT source, 'unknown_player', player_id FROM dated
+  WHERE player_id IS NOT NULL AND player_id NOT IN (SELECT player_id FROM born)
+  UNION ALL SELECT source, 'before_birth', player_id FROM dated JOIN born USING (player_id) WHERE date < born
+  UNION ALL SELECT source, 'negative_amount', player_id FROM dated WHERE negative
+  UNION ALL
+  SELECT 'players', 'negative_amount', player_id FROM players WHERE market_value_in_eur < 0 OR highest_market_value_in_eur < 0
+  UNION ALL
+  SELECT source, 'unknown_competition', player_id FROM coded
+  WHERE code IS NOT NULL AND code NOT IN (SELECT competition_id FROM competitions)
+  UNION ALL SELECT 'players', 'conflicting_player', player_id FROM players JOIN conflicting USING (player_id)
+  UNION ALL SELECT 'players', 'above_highest', player_id FROM players WHERE market_value_in_eur > highest_market_value_in_eur
+  UNION ALL SELECT 'transfers', 'same_club', player_id FROM transfers WHERE from_club_id = to_club_id)
+SELECT source, reason, player_id, count(*) AS bad_rows FROM findings GROUP BY ALL
+"""

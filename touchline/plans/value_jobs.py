@@ -1,5 +1,5 @@
-"""Jobs on players' market values over time: transfer fees against values, and
-value forecasts."""
+"""Jobs on players' market values over time: transfer fees against values, stays
+at clubs, growth by age, and value forecasts."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import valuations as V
+from touchline.plans.player_jobs import DEDUPE_PLAYERS_BY_KEY_SQL
 from touchline.session import job_dir, source_tag
 from touchline.sources import files
 from touchline.sources.tables import Tables
@@ -22,6 +23,17 @@ def transfer_fee_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.transfer_fee_premium(t.transfers, t.player_valuations)
 
 
+def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's stays at clubs, with the values at their start, end and height."""
+    return V.club_spells(Tables(spark, data_dir).player_valuations)
+
+
+def value_ageing_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How values change from one year of age to the next, per position."""
+    t = Tables(spark, data_dir)
+    return V.value_ageing_curves(t.player_valuations, t.players)
+
+
 def player_value_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to forecast market values a year ahead and return the forecasts of held-out players.
 
@@ -61,3 +73,38 @@ SELECT t.player_id, t.transfer_date, t.from_club_id, t.to_club_id, t.transfer_fe
 FROM t ASOF LEFT JOIN v b ON t.player_id = b.player_id AND t.transfer_date >= b.date
 ASOF LEFT JOIN v a ON t.player_id = a.player_id AND t.transfer_date + 365 >= a.date
 """
+
+PLAYER_CLUB_SPELLS_SQL = """
+WITH daily AS (
+  SELECT player_id, date, market_value_in_eur AS value, current_club_id AS club
+  FROM player_valuations WHERE player_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_id, date
+                             ORDER BY market_value_in_eur DESC NULLS LAST, current_club_id DESC NULLS LAST) = 1),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY date)
+            - row_number() OVER (PARTITION BY player_id, club ORDER BY date) AS run
+  FROM daily),
+spells AS (
+  SELECT player_id, club, min(date) AS first_date, max(date) AS last_date, arg_min(value, date) AS first_value,
+         arg_max(value, date) AS last_value, max(value) AS highest_value, count(*) AS valuations
+  FROM runs GROUP BY player_id, club, run)
+SELECT player_id, row_number() OVER (PARTITION BY player_id ORDER BY first_date)::INTEGER AS spell, club AS club_id,
+       first_date, last_date, first_value, last_value, highest_value, valuations
+FROM spells
+"""
+
+VALUE_AGEING_CURVES_SQL = f"""
+WITH p AS ({DEDUPE_PLAYERS_BY_KEY_SQL}),
+aged AS (
+  SELECT v.player_id, p.position, v.date, v.market_value_in_eur AS value,
+         round_even((epoch_us(v.date::TIMESTAMP) - epoch_us(p.date_of_birth)) / 31557600e6, 0)::INTEGER AS age
+  FROM player_valuations v JOIN p USING (player_id)
+  WHERE v.date >= p.date_of_birth::DATE AND v.market_value_in_eur IS NOT NULL),
+yearly AS (SELECT player_id, position, age, arg_max(value, (date, value)) AS value FROM aged GROUP BY ALL),
+growth AS (
+  SELECT a.position, a.age, b.value / a.value AS growth
+  FROM yearly a JOIN yearly b ON a.player_id = b.player_id AND b.age = a.age + 1 WHERE a.value > 0)
+SELECT position, age, count(*) AS players, median(growth) AS median_growth,
+       avg(CASE WHEN growth > 1 THEN 1.0 ELSE 0.0 END) AS rising_share
+FROM growth GROUP BY position, age
+"""
