@@ -244,6 +244,15 @@ def test_toxicity_learns_words_and_places(spark, sf001):
     assert kept.columns == docs.columns and kept.where("text is null").count() == 1
 
 
+def test_held_out_labels_have_no_say_in_toxicity(spark, sf001, scratch):
+    docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    turned = F.when(toxicity.held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels.withColumn("toxic", turned).write.parquet(f"{scratch}/labels.parquet")
+    one, other = (toxicity.trained_on(spark, folder, docs) for folder in (sf001, scratch))
+    assert one.weights.any() and (one.weights == other.weights).all() and (one.base, one.passage) == (other.base, other.passage)
+
+
 def test_toxic_passages_are_learned_anywhere_in_a_text(spark):
     # Invented texts: "vile" stands for offence, and lies behind the first 30,000 characters.
     rng = random.Random(9)

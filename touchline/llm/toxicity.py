@@ -10,7 +10,8 @@ its worst passage does, since hints that lie far apart are chance in a long text
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from touchline.llm.text_arrays import SLICE_BYTES, byte_spans, row_of, slices, w
 #: Labelled documents that the model is fitted on, at most; all others are only scored.
 TRAINING_DOCUMENTS = 6_000
 WORD_BINS = 1 << 18
-#: Log-odds that the weights of a sentence add to; their own probability is taken out again.
-BASE_LOG_ODDS = -2.0
+#: Choices for the log-odds that the weights of a sentence add to; their own probability is taken out again.
+BASE_LOG_ODDS = (-4.0, -3.0, -2.0, -1.0)
 #: Share of documents labelled toxic for no reason that their words show: fitting expects it, scores leave it out.
 UNEXPLAINED = 0.01
-#: Sentences in a row whose hints count together.
-PASSAGE_SENTENCES = 16
+#: Choices for the number of sentences in a row whose hints count together.
+PASSAGE_SENTENCES = (1, 4, 16, 64)
+#: Parts of the training documents that are left out in turn to make both choices.
+FOLDS = 3
 #: Words also count by their first bytes, so that inflected forms share a weight.
 STEM_BYTES = 4
 
@@ -40,14 +43,17 @@ _STOP[[ord(c) for c in ".!?\n"]] = True
 
 @dataclass
 class SentenceModel:
-    """Weight of each bin of words and stems: 0 for all but telling ones, never less."""
+    """Weight of each bin of words and stems (0 for all but telling ones, never less), with
+    the base log-odds that they add to and the length of a passage in sentences."""
 
     weights: np.ndarray
+    base: float = BASE_LOG_ODDS[0]
+    passage: int = PASSAGE_SENTENCES[0]
 
     def sentence_scores(self, bins: np.ndarray, first_word: np.ndarray) -> np.ndarray:
         total = np.concatenate([[0.0], np.cumsum(self.weights[bins].sum(1), dtype=np.float64)])
         found = total[first_word[1:]] - total[first_word[:-1]]
-        return -np.expm1(np.logaddexp(0, BASE_LOG_ODDS) - np.logaddexp(0, BASE_LOG_ODDS + found))
+        return -np.expm1(np.logaddexp(0, self.base) - np.logaddexp(0, self.base + found))
 
 
 def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,10 +76,17 @@ def noisy_or(scores: np.ndarray, first_sentence: np.ndarray) -> np.ndarray:
     return np.clip(1 - np.exp(clean[first_sentence[1:]] - clean[first_sentence[:-1]]), 0, 1)
 
 
-def worst_passage(scores: np.ndarray, first_sentence: np.ndarray) -> np.ndarray:
-    """The largest noisy-or of PASSAGE_SENTENCES sentences in a row, for each row; 0 without sentences."""
+def worst_passage(scores: np.ndarray, first_sentence: np.ndarray, length: int, place: np.ndarray | None = None) -> np.ndarray:
+    """The largest noisy-or of ``length`` sentences in a row, for each row; 0 without sentences.
+
+    ``place`` numbers each row's sentences where some that score 0 are left out.
+    """
     clean = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(scores, 1 - 1e-12)))])
-    ends = np.minimum(np.arange(len(scores)) + PASSAGE_SENTENCES, first_sentence[1:][row_of(first_sentence)])
+    if place is None:
+        ends = np.minimum(np.arange(len(scores)) + length, first_sentence[1:][row_of(first_sentence)])
+    else:
+        at = (row_of(first_sentence).astype(np.int64) << 32) + place
+        ends = np.searchsorted(at, at + length)
     worst, some = np.zeros(len(first_sentence) - 1), np.diff(first_sentence) > 0
     if some.any():
         worst[some] = np.maximum.reduceat(1 - np.exp(clean[ends] - clean[:-1]), first_sentence[:-1][some])
@@ -99,7 +112,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_words(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The telling words of each document, and how many each sentence with any has."""
+    """The telling words of each document, how many each sentence with any has, and the places of these sentences."""
     for rows, data, bounds in slices(batches):
         bins, first_word, first_sentence, _ = sentences(data, bounds)
         bins[~telling[bins]] = WORD_BINS
@@ -109,12 +122,13 @@ def _telling_words(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> It
         yield pa.record_batch({
             "doc_id": rows.column("doc_id"), "toxic": rows.column("toxic"),
             "bins": pa.array([bins[before[a]:before[b]].tobytes() for a, b in zip(first_sentence[:-1], first_sentence[1:])], pa.binary()),
-            "sizes": pa.array([sizes[a:b][sizes[a:b] > 0].tobytes() for a, b in zip(first_sentence[:-1], first_sentence[1:])], pa.binary())})
+            "sizes": pa.array([sizes[a:b][sizes[a:b] > 0].tobytes() for a, b in zip(first_sentence[:-1], first_sentence[1:])], pa.binary()),
+            "places": pa.array([np.flatnonzero(sizes[a:b]).tobytes() for a, b in zip(first_sentence[:-1], first_sentence[1:])], pa.binary())})
 
 
-def fit(bins: np.ndarray, first_word: np.ndarray, first_sentence: np.ndarray, labels: np.ndarray,
-        rounds: int = 300, rate: float = 0.3, shrink: float = 1e-4) -> SentenceModel:
-    """Fit word weights to document labels by gradient steps on the noisy-or likelihood.
+def fit(bins: np.ndarray, first_word: np.ndarray, first_sentence: np.ndarray, labels: np.ndarray, learned: np.ndarray,
+        base: float, rounds: int = 300, rate: float = 0.3, shrink: float = 1e-4) -> SentenceModel:
+    """Fit word weights to the labels of the ``learned`` documents by gradient steps on the noisy-or likelihood.
 
     ``bins`` holds the telling words of all documents; words without a stem (or the
     other way round) that tells have WORD_BINS in its place.
@@ -124,19 +138,43 @@ def fit(bins: np.ndarray, first_word: np.ndarray, first_sentence: np.ndarray, la
     used, silent = used.reshape(-1, 2), bins == WORD_BINS
     sentence = row_of(first_word)
     weights, seen = np.zeros(len(bins)), np.full(len(bins), 1e-8)
-    balance = 1 / len(labels)
+    balance = learned / max(1, learned.sum())
     for _ in range(rounds):
-        p = SentenceModel(weights).sentence_scores(used, first_word)
+        p = SentenceModel(weights, base).sentence_scores(used, first_word)
         whole = 1 - (1 - UNEXPLAINED) * (1 - noisy_or(p, first_sentence))
         # d log-likelihood / d log-odds of a sentence
-        step = (np.where(labels == 1, (1 - whole) / whole, -1) * balance)[row] * (1 - (1 - p) / (1 + np.exp(BASE_LOG_ODDS)))
+        step = (np.where(labels == 1, (1 - whole) / whole, -1) * balance)[row] * (1 - (1 - p) / (1 + np.exp(base)))
         slope = sum(np.bincount(used[:, k], step[sentence], len(bins)) for k in (0, 1)) - shrink * weights
         slope[silent] = 0
         seen = 0.9 * seen + 0.1 * slope**2
         weights = np.maximum(weights + rate * slope / (np.sqrt(seen) + 1e-5), 0)
     full = np.zeros(WORD_BINS + 1)
     full[bins] = weights
-    return SentenceModel(full[:WORD_BINS])
+    return SentenceModel(full, base)
+
+
+def fit_best(bins: np.ndarray, first_word: np.ndarray, first_sentence: np.ndarray, labels: np.ndarray,
+             place: np.ndarray, fold: np.ndarray) -> SentenceModel:
+    """Fit with the base log-odds and passage length that predict each fold best from the others.
+
+    Only the given documents and labels have a say.  Of all choices within one standard error
+    of the best, one with the shortest passage is taken: in long passages, hints add up by chance.
+    """
+    losses = np.zeros((len(BASE_LOG_ODDS), len(PASSAGE_SENTENCES), len(labels)))
+    for i, base in enumerate(BASE_LOG_ODDS):
+        for left_out in np.unique(fold):
+            asked = fold == left_out
+            scores = fit(bins, first_word, first_sentence, labels, ~asked, base).sentence_scores(bins, first_word)
+            for j, length in enumerate(PASSAGE_SENTENCES):
+                p = np.clip(worst_passage(scores, first_sentence, length, place)[asked], UNEXPLAINED, 1 - UNEXPLAINED)
+                losses[i, j, asked] = -np.log(np.where(labels[asked] == 1, p, 1 - p))
+    total = losses.sum(2)
+    worse = losses - losses[np.unravel_index(np.argmin(total), total.shape)]
+    close = worse.sum(2) <= worse.std(2) * np.sqrt(len(labels))
+    j = int(np.argmax(close.any(0)))
+    i = int(np.argmin(np.where(close[:, j], total[:, j], np.inf)))
+    model = fit(bins, first_word, first_sentence, labels, np.ones(len(labels), bool), BASE_LOG_ODDS[i])
+    return replace(model, weights=model.weights[:WORD_BINS], passage=PASSAGE_SENTENCES[j])
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SentenceModel:
@@ -160,16 +198,19 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     if not 0 < toxic[WORD_BINS] < held[WORD_BINS]:
         return SentenceModel(np.zeros(WORD_BINS))
     telling = telling_bins(held[:WORD_BINS], toxic[:WORD_BINS], toxic[WORD_BINS] / held[WORD_BINS])
-    found = (rows.mapInArrow(lambda b: _telling_words(b, telling), "doc_id long, toxic long, bins binary, sizes binary")
+    found = (rows.mapInArrow(lambda b: _telling_words(b, telling), "doc_id long, toxic long, bins binary, sizes binary, places binary")
              .orderBy("doc_id").toArrow())
     sizes = [np.frombuffer(x, np.int64) for x in found.column("sizes").to_pylist()]
     starts = lambda counts: np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    return fit(np.frombuffer(b"".join(found.column("bins").to_pylist()), np.int32).reshape(-1, 2),
-               starts(np.concatenate(sizes)), starts([len(x) for x in sizes]), found.column("toxic").to_numpy())
+    bins = found.column("bins").to_pylist()
+    # Copies of a text share a fold, so that none is predicted from another.
+    return fit_best(np.frombuffer(b"".join(bins), np.int32).reshape(-1, 2), starts(np.concatenate(sizes)),
+                    starts([len(x) for x in sizes]), found.column("toxic").to_numpy(),
+                    np.frombuffer(b"".join(found.column("places").to_pylist()), np.int64), np.array([crc32(b) % FOLDS for b in bins]))
 
 
 def _score(text: Column, model: SentenceModel, offending: bool) -> Column:
-    weights = model.weights.astype(np.float32)
+    model = replace(model, weights=model.weights.astype(np.float32))
     spans_type = pa.list_(pa.struct([("first_byte", pa.int32()), ("score", pa.float64())]))
 
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -177,8 +218,8 @@ def _score(text: Column, model: SentenceModel, offending: bool) -> Column:
             scores, places = [pa.array([], pa.float64())], [pa.array([], spans_type)]
             for _, data, bounds in slices([pa.record_batch({"text": texts})], limit=SLICE_BYTES):
                 bins, first_word, first_sentence, starts = sentences(data, bounds)
-                p = SentenceModel(weights).sentence_scores(bins, first_word)
-                scores.append(pa.array(worst_passage(p, first_sentence)))
+                p = model.sentence_scores(bins, first_word)
+                scores.append(pa.array(worst_passage(p, first_sentence, model.passage)))
                 if offending:
                     bad = np.flatnonzero(p >= 0.5)
                     place = starts[first_word[bad]] - bounds[row_of(first_sentence)[bad]]
