@@ -17,6 +17,7 @@ import corpus_pipeline
 from touchline.llm import bpe, inner_products, mixing, quality, secrets, sharding, toxicity
 from touchline.llm.byte_repeats import match_bytes, without_repeats
 from touchline.llm.jaccard import link_groups, one_of_each_group
+from touchline.llm.repeats import earlier_copies
 from touchline.llm.word_repeats import factors, without_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component long, spans string, epoch string"
@@ -76,6 +77,29 @@ def test_word_repeats_match_brute_force(docs, rows):
     assert sorted((r.doc_id is None, r.doc_id or 0, bytes(r.kept)) for r in got) == sorted((i is None, i or 0, b" ".join(want[i, t])) for i, t, *_ in rows)
 
 
+def test_whole_copies_are_found_by_comparison(spark):
+    text = " ".join(f"word{k}" for k in range(200))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "another text altogether")], "doc_id long, text string")
+    nothing = lambda values, cuts, ids: (np.zeros(0, int),) * 3
+    for length, gram, by_word, match in ((50, 20, False, match_bytes), (13, 5, True, lambda *a: factors(*a)[:3])):
+        assert earlier_copies(docs, length, gram, by_word, nothing).isEmpty()
+        assert [r.doc_id for r in earlier_copies(docs, length, gram, by_word, match).collect()] == [2]
+
+
+def test_matched_bytes_equal_brute_force():
+    rng = np.random.default_rng(1)
+    for _ in range(400):
+        length, docs = int(rng.integers(1, 14)), rng.integers(0, 5, rng.integers(1, 7))
+        cuts = np.append(0, np.cumsum(rng.integers(1, 30, len(docs))))
+        values = rng.integers(97, 97 + rng.integers(1, 4), cuts[-1]).astype(np.uint8)
+        windows = [(docs[r], i, values[i:i + length].tobytes()) for r in range(len(docs)) for i in range(cuts[r], cuts[r + 1] - length + 1)]
+        first: dict = {}
+        for doc, _, window in windows:
+            first[window] = min(first.get(window, doc), doc)
+        want = {i + k for doc, i, window in windows if first[window] < doc for k in range(length)}
+        assert {k for _, start, end in zip(*match_bytes(values, cuts, docs, length)) for k in range(start, end)} == want
+
+
 def test_repeated_strings_of_low_variety():
     text = np.frombuffer(b"ab" * 30 + b"b" * 55 + b"ab" * 28, np.uint8)
     run, start, end = match_bytes(text, np.array([0, 60, 115, 171]), np.array([4, 2, 1]))

@@ -1,9 +1,10 @@
 """Substring deduplication with a Burrows-Wheeler transform.
 
-Strings that may repeat are gathered in small groups.  In each group, intervals of
-the sorted suffixes are extended backward through the transform, all intervals of
-one length at a time, so common prefixes come out by increasing length; at the
-least length the extension stops and each interval holds the places of one string.
+Strings that may repeat are gathered in small groups, two copies of each at most.  In
+each group, intervals of the sorted suffixes are extended backward through the
+transform, all intervals of one length at a time, so common prefixes come out by
+increasing length.  Intervals that one document holds alone are left.  At the least
+length the extension stops, and each interval holds the places of one repeated string.
 """
 
 from __future__ import annotations
@@ -20,54 +21,81 @@ from touchline.llm.tables import documents, small_side
 
 LEAST_BYTES = 50
 GRAM_BYTES = 20
+#: Bytes that one step of the extension puts in front.
+STRIDE = 5
 #: A byte that no UTF-8 text holds, to end each string.
 _END = 255
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of the circular text in order of their first ``depth`` bytes or more, then of place."""
+    """Suffixes of the circular text in order of their first ``depth`` bytes or more."""
     n = len(text)
     ring = np.concatenate([text, np.resize(text, 8)]).astype(np.uint64)
-    keys, size = np.zeros(n, np.uint64), 8
+    keys, size, bits = np.zeros(n, np.uint64), 8, n.bit_length()
     for k in range(8):
         keys = keys << np.uint64(8) | ring[k:k + n]
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         if size >= depth:
             return order
         ranks = np.empty(n, np.uint64)
         ranks[order] = np.cumsum(np.concatenate([[0], keys[order][1:] != keys[order][:-1]]))
-        keys, size = ranks * np.uint64(n) + np.roll(ranks, -size % n), size * 2
+        keys, parts = ranks, min(64 // bits, -(-depth // size))  # as many ranks as one number holds
+        for k in range(1, parts):
+            keys = keys << np.uint64(bits) | np.roll(ranks, -k * size % n)
+        size *= parts
 
 
-def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes, and a mark where their first ``length`` bytes differ from those before."""
+def shared_prefixes(text: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the suffixes whose first ``length`` bytes several documents hold, and the interval of each.
+
+    ``docs`` holds the document of every byte.  Places come interval by interval.
+    """
     order = suffix_order(text, length)
-    transform = text[order - 1]
-    back = np.argsort(transform, kind="stable")  # where one more byte in front puts each suffix
-    differs = np.concatenate([[True], np.diff(transform[back]) != 0])
-    opens = np.zeros(len(text), bool)
-    opens[0] = True
-    for _ in range(length):
-        interval = np.cumsum(opens, dtype=np.int32)[back]
+    transform, docs = text[order - 1], docs[order]
+    back = np.argsort(transform, kind="stable").astype(np.int32)  # where each suffix was without its first byte
+    letter = transform[back]
+    differs = np.concatenate([[True], letter[1:] != letter[:-1]])
+    changes = docs[1:] != docs[:-1]
+
+    def extend(interval: np.ndarray, back: np.ndarray, differs: np.ndarray) -> np.ndarray:
+        """Put the bytes that ``back`` takes away in front; what only one document holds becomes 0."""
+        before = interval[back]
         opens = differs.copy()
-        opens[1:] |= interval[1:] != interval[:-1]
-    return order, opens
+        opens[1:] |= before[1:] != before[:-1]
+        found = np.cumsum(opens, dtype=np.int32)
+        several = np.zeros(found[-1] + 1, bool)
+        several[found[1:][~opens[1:] & changes & (before[1:] > 0)]] = True
+        return found * several[found]
+
+    stride = min(STRIDE, length)
+    far, far_differs = back, differs
+    for _ in range(stride - 1):
+        number = np.cumsum(far_differs, dtype=np.int32)[back]
+        far_differs, far = differs.copy(), far[back]
+        far_differs[1:] |= number[1:] != number[:-1]
+    interval = np.ones(len(text), np.int32)
+    for _ in range(length % stride):
+        interval = extend(interval, back, differs)
+    for _ in range(length // stride):
+        interval = extend(interval, far, far_differs)
+    rows = np.flatnonzero(interval)
+    return order[rows], interval[rows]
 
 
 def match_bytes(values: np.ndarray, cuts: np.ndarray, docs: np.ndarray, length: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of each string whose every ``length`` bytes a smaller document holds too."""
     text = np.insert(values, cuts[1:], _END)
     owner = np.repeat(np.arange(len(docs)), np.diff(cuts) + 1)
-    order, opens = equal_prefixes(text, length)
-    fits = order + length <= cuts[1:][owner[order]] + owner[order]
-    order, interval = order[fits], np.cumsum(opens)[fits]
-    doc = docs[owner[order]]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(interval) > 0])[:len(interval)])
-    if not len(first):
+    place, interval = shared_prefixes(text, docs[owner], length)
+    fits = place + length <= cuts[1:][owner[place]] + owner[place]
+    place, interval = place[fits], interval[fits]
+    if not len(place):
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
+    doc = docs[owner[place]]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(interval) > 0]))
     earliest = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(doc))))
-    start = np.sort(order[doc > earliest])
+    start = np.sort(place[doc > earliest])
     run = owner[start]
     new = np.concatenate([[True], (np.diff(start) > 1) | (np.diff(run) > 0)])[:len(start)]
     last = np.append(np.flatnonzero(new)[1:], len(start)) - 1 if len(start) else start

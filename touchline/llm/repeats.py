@@ -3,10 +3,10 @@
 Each window of ``length`` units (bytes or words) is led by an anchor: the short
 gram with the smallest hash in it.  Equal windows have equal anchors, so grouping
 by anchor brings all copies of a window together while only a few rows for each
-hundred units travel.  Neighbouring windows with one anchor form a run.  A run
-that an earlier document holds as a whole is settled by its hash.  Only runs at
-the edges of repeated passages are compared unit by unit, by the caller's
-``match``.
+hundred units travel.  Neighbouring windows with one anchor form a run.  Equal runs
+are reduced to their first two documents, and the caller's ``match`` compares those
+unit by unit with all other runs of their anchor.  Later copies of a run equal the
+second, so they need no comparison of their own.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from touchline.llm.text_arrays import Spans, byte_spans, mix, slices, words
 
 #: Groups that runs are dealt to, for each partition of the input.
 GROUPS = 8
+#: Parts of each group for the comparison, which takes texts and not only hashes.
+PARTS = 6
 #: Text that is dealt at once: more makes fewer and larger rows.
 DEALT_BYTES = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
-#: Takes the units of all edge runs (one after the other), the first unit of each, and their documents;
+#: Takes the units of all compared runs (one after the other), the first unit of each, and their documents;
 #: returns (run, start, end) of what an earlier document holds.
 Match = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -75,20 +77,23 @@ def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
 
 
 def _judge(table: pa.Table) -> pa.Table:
-    """Runs of one group that an earlier document holds whole, and those to compare at the edges."""
+    """Runs of one group to compare unit by unit, and those that equal a compared one.
+
+    Of equal runs, the first document's and the next one's are compared.  What holds
+    for the second holds for all later copies.
+    """
     anchor, whole, doc = (_numbers(table.column(c), k) for c, k in (("anchors", "u4"), ("wholes", "u8"), ("docs", "i8")))
     order = np.lexsort((doc, whole, anchor))
     anchor, whole, doc = anchor[order], whole[order], doc[order]
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new_whole = new_anchor | np.concatenate([[True], whole[1:] != whole[:-1]])
-    of_anchor, of_whole = np.cumsum(new_anchor) - 1, np.cumsum(new_whole) - 1
-    copied = doc > doc[new_whole][of_whole]
+    new_doc = new_whole | np.concatenate([[True], doc[1:] != doc[:-1]])
     opens = np.flatnonzero(new_anchor)
-    several = np.minimum.reduceat(doc, opens) < np.maximum.reduceat(doc, opens)
-    several &= np.add.reduceat(new_whole.astype(np.int64), opens) > 1
-    edge = new_whole & several[of_anchor]
-    keep = copied | edge
-    return pa.table({"doc_id": doc[keep], "whole": whole[keep].view(np.int64), "copied": copied[keep]})
+    several = (np.minimum.reduceat(doc, opens) < np.maximum.reduceat(doc, opens))[np.cumsum(new_anchor) - 1]
+    holders = np.cumsum(new_doc)
+    holder = holders - holders[new_whole][np.cumsum(new_whole) - 1]  # 0 for the first document of equal runs
+    keep = new_doc & several
+    return pa.table({"doc_id": doc[keep], "whole": whole[keep].view(np.int64), "copied": holder[keep] > 1})
 
 
 def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match: Match) -> DataFrame:
@@ -118,7 +123,7 @@ def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match
               .groupBy("part").applyInArrow(_judge, "doc_id long, whole long, copied boolean"))
     marks = stored(judged.groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("copied"), F.col("whole"))).alias("copied"),
-        F.collect_set(F.when(~F.col("copied"), F.col("whole"))).alias("edges")), "repeat-marks")
+        F.collect_set(F.when(~F.col("copied"), F.col("whole"))).alias("compared")), "repeat-marks")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in slices(batches):
@@ -126,7 +131,7 @@ def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match
             start, end, anchor, whole = runs(spans, first, length, gram)
             row = np.searchsorted(first, start, "right") - 1
             ids, text_hash = rows.column(0).to_numpy(), rows.column(2).to_numpy()
-            for column, edge in ((3, False), (4, True)):
+            for column, compared in ((3, False), (4, True)):
                 lists = rows.column(column)
                 marked = pc.list_flatten(lists).to_numpy().view(np.uint64)
                 of = mix(np.repeat(np.arange(rows.num_rows), pc.list_value_length(lists).to_numpy()).astype(np.uint64))
@@ -134,16 +139,16 @@ def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match
                 if not found.any():
                     continue
                 a, b, r = start[found], end[found], row[found]
-                if not edge:  # join what touches
+                if not compared:  # join what touches
                     new = np.concatenate([[True], (a[1:] > b[:-1]) | (r[1:] != r[:-1])])
                     a, b, r = a[new], b[np.append(np.flatnonzero(new)[1:], len(b)) - 1], r[new]
-                content = [values[i:j].tobytes() if edge else None for i, j in zip(a, b)]
-                part = (anchor[found] % np.uint64(groups)).astype(np.int32) if edge else np.full(len(a), -1, np.int32)
+                content = [values[i:j].tobytes() if compared else None for i, j in zip(a, b)]
+                part = (anchor[found] % np.uint64(groups * PARTS)).astype(np.int32) if compared else np.full(len(a), -1, np.int32)
                 yield pa.record_batch({
                     "part": part, "doc_id": ids[r], "text_hash": text_hash[r], "start": (a - first[r]).astype(np.int32),
                     "end": (b - first[r]).astype(np.int32), "content": pa.array(content, pa.binary())})
 
-    placed = stored(docs.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "copied", "edges")
+    placed = stored(docs.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "copied", "compared")
                     .mapInArrow(place, "part int, doc_id long, text_hash long, start int, end int, content binary"), "repeat-places")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -156,8 +161,8 @@ def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match
         return pa.table({"doc_id": column("doc_id")[run], "text_hash": column("text_hash")[run],
                          "start": (start + shift).astype(np.int32), "end": (end + shift).astype(np.int32)})
 
-    edges = placed.where("part >= 0").groupBy("part").applyInArrow(compare, "doc_id long, text_hash long, start int, end int")
-    spans = placed.where("part < 0").select("doc_id", "text_hash", "start", "end").union(edges)
+    matched = placed.where("part >= 0").groupBy("part").applyInArrow(compare, "doc_id long, text_hash long, start int, end int")
+    spans = placed.where("part < 0").select("doc_id", "text_hash", "start", "end").union(matched)
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.array().cast("array<struct<start:int,end:int>>"),
         lambda done, s: F.when((F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]), F.concat(

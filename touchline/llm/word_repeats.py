@@ -1,9 +1,8 @@
 """Passage deduplication by relative Lempel-Ziv parsing.
 
 The reference is every earlier document, indexed in blocks of strings that share
-an anchor.  Strings that an earlier document holds whole are known by their hash
-alone.  Others are parsed greedily against their block: a factor copies from one place
-of the reference as long as the words go on alike there.  At each factor's end the
+an anchor, two copies of each at most.  They are parsed greedily against their block: a
+factor copies from one place of the reference as long as the words go on alike there.  At each factor's end the
 next window is looked up anew, so passages put together from several references are
 found whole.
 """
