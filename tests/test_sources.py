@@ -4,11 +4,13 @@ folders and the fee-list parser, checked by exact round trips."""
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.fees import max_listed_fee
+from touchline.session import shared_dir
 from touchline.sources import csv_import, files
 from touchline.sources.tables import read_table
 
@@ -77,3 +79,19 @@ def test_numbering_is_gapless_over_many_rows(spark):
     out = numbered(spark.range(3_000_000).select(F.xxhash64("id").alias("name")), [F.col("name")], "n")
     out = out.agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n")).first()
     assert tuple(out) == (3_000_000, 3_000_000, 1, 3_000_000)
+
+
+@pytest.mark.parametrize("master,settings,folder", [
+    ("local[2]", {"spark.sql.warehouse.dir": "file:/data/warehouse/"}, "file:/data/warehouse"),
+    ("yarn", {"spark.sql.warehouse.dir": "hdfs://names/warehouse"}, "hdfs://names/warehouse"),
+    ("yarn", {"spark.sql.warehouse.dir": "file:/data/warehouse", "spark.checkpoint.dir": "/shared/"}, "/shared"),
+    ("yarn", {"spark.sql.warehouse.dir": "file:/data/warehouse"}, None),
+])
+def test_stored_tables_need_a_folder_all_machines_reach(master, settings, folder):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)))
+    if folder:
+        assert shared_dir(session) == folder
+    else:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_dir(session)

@@ -43,11 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the one named by ``spark.checkpoint.dir``, or the session's warehouse
     folder where that is unset.  Jobs write their stored tables and streaming
-    checkpoints below it.
+    checkpoints below it.  On a cluster, a warehouse folder on a local disk would
+    scatter them over the machines, so that is an error.
     """
-    path = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir")
+        if path.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return path.rstrip("/")
 
 
