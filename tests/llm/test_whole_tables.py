@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from touchline.llm import bpe, byte_repeats, inner_products, jaccard, quality, sharding, word_repeats
+from touchline.llm import bpe, byte_repeats, inner_products, jaccard, mixing, quality, secrets, sharding, toxicity, word_repeats
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +130,11 @@ def test_nearest_embeddings(spark, odd):
         best = sorted((k for k in range(len(ids)) if k != q), key=lambda k: (-scores[k], ids[k]))[:20]
         want |= {(int(ids[q]), rank + 1, int(ids[k]), int(scores[k])) for rank, k in enumerate(best)}
     assert {tuple(r)[:4] for r in inner_products.nearest_embeddings(spark, odd).collect()} == want
+
+
+def test_empty_tables_give_empty_results(spark, odd, scratch):
+    for table in ("documents", "labels", "embeddings"):
+        spark.read.parquet(f"{odd}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    jobs = (secrets.corpus_secrets, jaccard.linked_documents, sharding.document_shards, quality.quality_verdicts, byte_repeats.repeated_bytes,
+            inner_products.nearest_embeddings, word_repeats.repeated_passages, bpe.token_digests, toxicity.toxicity_scores, mixing.document_mixture)
+    assert [job.__name__ for job in jobs if not job(spark, scratch).isEmpty()] == []

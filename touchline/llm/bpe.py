@@ -226,7 +226,10 @@ def default_vocabulary() -> str:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document, decode it again, and return counts and digests of both."""
+    """Encode every document, decode it again, and return counts and digests of both.
+
+    An empty table gives an empty result.
+    """
     path = default_vocabulary()
     coded = documents(spark, data_dir).select("doc_id", encode_and_check(F.col("text"), path).alias("coded"))
     return coded.select("doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),

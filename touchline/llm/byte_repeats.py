@@ -129,6 +129,9 @@ def without_repeats(docs: DataFrame, length: int = LEAST_BYTES) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 50 bytes that earlier ones hold."""
+    """What is left of every document without passages of 50 bytes that earlier ones hold.
+
+    An empty table gives an empty result.
+    """
     return without_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -139,7 +139,10 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 largest inner products of every 20th embedding, in steps of 1/64."""
+    """The 20 largest inner products of every 20th embedding, in steps of 1/64.
+
+    An empty table gives an empty result.
+    """
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(finite).select("vec_id", steps.alias("vector"))

@@ -186,7 +186,10 @@ def link_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents whose 4-word n-grams agree to 85 percent."""
+    """Groups of documents whose 4-word n-grams agree to 85 percent.
+
+    An empty table gives an empty result.
+    """
     return link_groups(documents(spark, data_dir), 4, 85).drop("text_hash")
 
 

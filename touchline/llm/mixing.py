@@ -112,6 +112,9 @@ def mixed(docs: DataFrame, epoch: str = "epoch") -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents the mixture takes, in which epoch."""
+    """Which documents the mixture takes, in which epoch.
+
+    An empty table gives an empty result.
+    """
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", "source")
     return mixed(docs).select("doc_id", "lang", "source", F.length("text").alias("n_chars"), "epoch")

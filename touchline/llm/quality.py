@@ -153,7 +153,10 @@ def quality(docs: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict of every document; very short or repetitive texts fail at once."""
+    """Counts and verdict of every document; very short or repetitive texts fail at once.
+
+    An empty table gives an empty result.
+    """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return quality(documents(spark, data_dir)).select(
         "doc_id", *COUNTS[:5], failed.alias("base_failed"),

@@ -116,7 +116,10 @@ def secret_report(spans_of: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find secrets in every document and report where they are and how many look live."""
+    """Find secrets in every document and report where they are and how many look live.
+
+    An empty table gives an empty result.
+    """
     docs = documents(spark, data_dir)
     return secret_report(secret_spans(docs), docs)
 

@@ -113,7 +113,10 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 40 shards of equal row counts."""
+    """All documents in 40 shards of equal row counts.
+
+    An empty table gives an empty result.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
     return assign_shards(documents(spark, data_dir), 40, size).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

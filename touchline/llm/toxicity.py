@@ -251,7 +251,10 @@ def trained_on(spark: SparkSession, data_dir: str, docs: DataFrame) -> SentenceM
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document; a fifth of the labels is held out to measure the model."""
+    """Score every document; a fifth of the labels is held out to measure the model.
+
+    An empty table gives an empty result.
+    """
     docs = documents(spark, data_dir).select("doc_id", "text")
     found = toxicity(F.col("text"), trained_on(spark, data_dir, docs)).alias("found")
     return docs.select("doc_id", found).select(

@@ -87,6 +87,9 @@ def without_passages(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 13 words that earlier ones hold."""
+    """What is left of every document without passages of 13 words that earlier ones hold.
+
+    An empty table gives an empty result.
+    """
     return without_passages(documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
