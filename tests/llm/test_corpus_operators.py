@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from touchline.llm import bpe, inner_products, mixing, quality, secrets, sharding, toxicity
 from touchline.llm.byte_repeats import match_bytes, without_repeats
+from touchline.llm.repeats import batch_starts
 from touchline.llm.jaccard import link_groups, one_of_each_group
 from touchline.llm.repeats import earlier_copies
 from touchline.llm.word_repeats import factors, without_passages
@@ -304,3 +305,12 @@ def test_long_clean_text_is_not_toxic(spark):
     got = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", toxicity.toxicity(F.col("text"), model).alias("found")).collect()
     assert {r.doc_id: r.found.score >= 0.5 for r in got} == {0: False, 1: True, 2: False}
     assert [[rows[r.doc_id][1][s.first_byte:][:8] for s in r.found.offending] for r in got if r.doc_id == 1] == [["You vile"]]
+
+
+def test_runs_are_compared_in_small_batches():
+    """However many runs a task gets, a batch holds few units besides those of its last anchor."""
+    anchors = np.repeat(np.arange(5000), 4)
+    cuts = np.arange(len(anchors) + 1) * 80
+    starts = batch_starts(anchors, cuts, 10_000)
+    assert starts[0] == 0 and (starts % 4 == 0).all()
+    assert np.diff(cuts[np.append(starts, len(anchors))]).max() <= 10_000 + 4 * 80

@@ -22,28 +22,37 @@ from touchline.llm.tables import documents, small_side
 LEAST_BYTES = 50
 GRAM_BYTES = 20
 #: Bytes that one step of the extension puts in front.
-STRIDE = 5
+STRIDE = 10
 #: A byte that no UTF-8 text holds, to end each string.
 _END = 255
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of the circular text in order of their first ``depth`` bytes or more."""
-    n = len(text)
-    ring = np.concatenate([text, np.resize(text, 8)]).astype(np.uint64)
-    keys, size, bits = np.zeros(n, np.uint64), 8, n.bit_length()
-    for k in range(8):
-        keys = keys << np.uint64(8) | ring[k:k + n]
+    """Suffixes of the circular text in order of their first ``depth`` bytes or more.
+
+    Up to two million bytes, each key carries its place, since sorting numbers is
+    several times faster than sorting places by them.
+    """
+    n, size = len(text), 1
+    bits = n.bit_length() if n <= 1 << 21 else 0
+    place, ranks = np.arange(n, dtype=np.uint64), (np.cumsum(np.bincount(text, minlength=256) > 0) - 1)[text].astype(np.uint64)
     while True:
-        order = np.argsort(keys)
+        width = max(1, int(ranks.max()).bit_length())
+        parts = min((64 - bits) // width, -(-depth // size))  # as many ranks as one number holds
+        keys = ranks
+        for k in range(1, parts):
+            keys = keys << np.uint64(width) | np.roll(ranks, -k * size % n)
+        size *= parts
+        if bits:
+            keys = np.sort(keys << np.uint64(bits) | place)
+            order, keys = (keys & np.uint64((1 << bits) - 1)).astype(np.int64), keys >> np.uint64(bits)
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
         if size >= depth:
             return order
         ranks = np.empty(n, np.uint64)
-        ranks[order] = np.cumsum(np.concatenate([[0], keys[order][1:] != keys[order][:-1]]))
-        keys, parts = ranks, min(64 // bits, -(-depth // size))  # as many ranks as one number holds
-        for k in range(1, parts):
-            keys = keys << np.uint64(bits) | np.roll(ranks, -k * size % n)
-        size *= parts
+        ranks[order] = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
 
 
 def shared_prefixes(text: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +78,18 @@ def shared_prefixes(text: np.ndarray, docs: np.ndarray, length: int) -> tuple[np
         return found * several[found]
 
     stride = min(STRIDE, length)
+
+    def behind(far: np.ndarray, far_differs: np.ndarray, back: np.ndarray, differs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two steps as one."""
+        number, both = np.cumsum(far_differs, dtype=np.int32)[back], differs.copy()
+        both[1:] |= number[1:] != number[:-1]
+        return far[back], both
+
     far, far_differs = back, differs
-    for _ in range(stride - 1):
-        number = np.cumsum(far_differs, dtype=np.int32)[back]
-        far_differs, far = differs.copy(), far[back]
-        far_differs[1:] |= number[1:] != number[:-1]
+    for bit in f"{stride:b}"[1:]:  # twice as many bytes each time, and one more where the bit is set
+        far, far_differs = behind(far, far_differs, far, far_differs)
+        if bit == "1":
+            far, far_differs = behind(far, far_differs, back, differs)
     interval = np.ones(len(text), np.int32)
     for _ in range(length % stride):
         interval = extend(interval, back, differs)

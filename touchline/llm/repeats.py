@@ -26,6 +26,8 @@ from touchline.llm.text_arrays import Spans, byte_spans, mix, slices, words
 GROUPS = 8
 #: Parts of each group for the comparison, which takes texts and not only hashes.
 PARTS = 6
+#: Units that are compared at once: sorting them stays within a processor's cache.
+COMPARED_UNITS = 1 << 17
 #: Text that is dealt at once: more makes fewer and larger rows.
 DEALT_BYTES = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
@@ -96,6 +98,15 @@ def _judge(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[keep], "whole": whole[keep].view(np.int64), "copied": holder[keep] > 1})
 
 
+def batch_starts(anchors: np.ndarray, cuts: np.ndarray, limit: int = COMPARED_UNITS) -> np.ndarray:
+    """Where to cut runs in order of their anchors into batches of about ``limit`` units.
+
+    Runs of one anchor stay together.  The work for a unit thus doesn't grow with the input.
+    """
+    opens = np.flatnonzero(np.diff(anchors, prepend=-1))
+    return opens[np.flatnonzero(np.diff(cuts[opens] // limit, prepend=-1))]
+
+
 def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match: Match) -> DataFrame:
     """doc_id, text_hash and ``spans`` (start and end in units, merged) that smaller ids hold too.
 
@@ -143,20 +154,27 @@ def earlier_copies(docs: DataFrame, length: int, gram: int, by_word: bool, match
                     new = np.concatenate([[True], (a[1:] > b[:-1]) | (r[1:] != r[:-1])])
                     a, b, r = a[new], b[np.append(np.flatnonzero(new)[1:], len(b)) - 1], r[new]
                 content = [values[i:j].tobytes() if compared else None for i, j in zip(a, b)]
-                part = (anchor[found] % np.uint64(groups * PARTS)).astype(np.int32) if compared else np.full(len(a), -1, np.int32)
+                led_by = anchor[found] if compared else np.zeros(len(a), np.uint64)
+                part = (led_by % np.uint64(groups * PARTS)).astype(np.int32) if compared else np.full(len(a), -1, np.int32)
                 yield pa.record_batch({
-                    "part": part, "doc_id": ids[r], "text_hash": text_hash[r], "start": (a - first[r]).astype(np.int32),
+                    "part": part, "anchor": (led_by >> np.uint64(33)).astype(np.int32), "doc_id": ids[r], "text_hash": text_hash[r], "start": (a - first[r]).astype(np.int32),
                     "end": (b - first[r]).astype(np.int32), "content": pa.array(content, pa.binary())})
 
     placed = stored(docs.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "copied", "compared")
-                    .mapInArrow(place, "part int, doc_id long, text_hash long, start int, end int, content binary"), "repeat-places")
+                    .mapInArrow(place, "part int, anchor int, doc_id long, text_hash long, start int, end int, content binary"), "repeat-places")
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("anchor")
         column = lambda name: table.column(name).to_numpy()
         parts = table.column("content").to_pylist()
         size = 8 if by_word else 1
         cuts = np.concatenate([[0], np.cumsum([len(p) // size for p in parts])])
-        run, start, end = match(np.frombuffer(b"".join(parts), "u8" if by_word else "u1"), cuts, column("doc_id"))
+        values, docs = np.frombuffer(b"".join(parts), "u8" if by_word else "u1"), column("doc_id")
+        batches, found = batch_starts(column("anchor"), cuts), []
+        for a, b in zip(batches, np.append(batches[1:], len(parts))):
+            run, start, end = match(values[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a], docs[a:b])
+            found.append((run + a, start + cuts[a], end + cuts[a]))
+        run, start, end = map(np.concatenate, zip(*found))
         shift = column("start")[run] - cuts[run]
         return pa.table({"doc_id": column("doc_id")[run], "text_hash": column("text_hash")[run],
                          "start": (start + shift).astype(np.int32), "end": (end + shift).astype(np.int32)})
