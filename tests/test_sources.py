@@ -95,3 +95,14 @@ def test_stored_tables_need_a_folder_all_machines_reach(master, settings, folder
     else:
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             shared_dir(session)
+
+
+def test_gzipped_csv_reads_back_equal(spark, scratch):
+    """Rows that repeat their texts take little space.  The texts are made up for the test."""
+    df = spark.range(20_000).selectExpr("id AS player_id", "repeat('long text, ', 20) AS note", "if(id % 2 = 0, '', NULL) AS other").repartition(3)
+    path = files.write_single_csv(df, f"{scratch}/in/notes.csv.gz")
+    assert os.path.getsize(path) < 20_000 * 220 / 10 and not os.path.exists(path + ".parts")
+    delivery, = csv_import.find_deliveries(spark, f"{scratch}/in")
+    assert delivery.name == "notes" and delivery.columns == ("player_id", "note", "other")
+    back = csv_import.read_delivery(spark, delivery)
+    assert back.count() == 20_000 and back.exceptAll(df.withColumn("player_id", df.player_id.cast("string"))).isEmpty()
