@@ -107,3 +107,19 @@ def test_features_use_only_earlier_dates(spark, sf001):
     b = ml.leak_free_features(changed, teams, attrs).select(*cols)
     on_day = res.filter(F.col("match_date") == day).select("match_id")
     assert a.join(on_day, "match_id").exceptAll(b.join(on_day, "match_id")).count() == 0
+
+
+@pytest.mark.parametrize("fit", [ml.fit_outcome_model, ml.fit_boosted_trees])
+def test_a_fit_lays_out_its_rows_once(spark, fit):
+    """However many stages and classes read the training rows, each is made once."""
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def feature(k):
+        made.add(1)
+        return float(k * 7919 % 101)
+
+    rows = spark.range(300).select(F.col("id").alias("match_id"), F.element_at(F.array(*map(F.lit, ml.CLASSES)), (F.col("id") % 3 + 1).cast("int")).alias("label"),
+                                   feature("id").alias("form"))
+    fit(rows, ["form"], 2)
+    assert made.value == 300

@@ -206,18 +206,23 @@ def _fitted(train: DataFrame, features: list[str], stages: list):
 
     The training rows are hash-partitioned on match_id (into the session's
     shuffle partition count) and sorted, so the fit sees the same partitions
-    however the input was partitioned.
+    however the input was partitioned.  They are kept until the fit is done, since
+    each stage reads them anew.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, VectorAssembler
     partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     imputed = [f"{c}__i" for c in features]
     data = (train.withColumn("label_code", O.label_code("label").cast("double"))
-            .repartition(partitions, "match_id").sortWithinPartitions("match_id"))
-    return Pipeline(stages=[
-        Imputer(strategy="mean", inputCols=features, outputCols=imputed),
-        VectorAssembler(inputCols=imputed, outputCol="raw_features", handleInvalid="keep"),
-        *stages]).fit(data)
+            .repartition(partitions, "match_id").sortWithinPartitions("match_id")
+            .select(*features, "label_code").persist())
+    try:
+        return Pipeline(stages=[
+            Imputer(strategy="mean", inputCols=features, outputCols=imputed),
+            VectorAssembler(inputCols=imputed, outputCol="raw_features", handleInvalid="keep"),
+            *stages]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_outcome_model(train: DataFrame, features: list[str], max_iter: int = 100):
