@@ -114,3 +114,14 @@ def test_value_features_know_nothing_of_the_last_year(spark, sf001):
         F.datediff("__until", "date") < 365, F.col("market_value_in_eur") * 9 + 5).otherwise(F.col("market_value_in_eur"))).drop("__until")
     a, b = (V.value_features(newest, v, players, transfers) for v in (valuations, late))
     assert a.exceptAll(b).isEmpty() and not a.isEmpty()
+
+
+def test_blocks_of_seasons_are_drawn_together(spark, monkeypatch):
+    """A league's fixtures are sent once for several blocks, which gives the same odds."""
+    rows = [(i, "x", h, a, 0.5, 0.2, 0.3) for i, (h, a) in enumerate((h, a) for h in "abc" for a in "abc")]
+    frame = spark.createDataFrame(rows, "fixture_id long, league_key string, home_team string, away_team string, home_win double, draw double, away_win double")
+    odds = []
+    for blocks in (1, SIM.BLOCKS_AT_ONCE, 50):
+        monkeypatch.setattr(SIM, "BLOCKS_AT_ONCE", blocks)
+        odds.append({tuple(r) for r in SIM.season_position_odds(frame, 6_500).collect()})
+    assert SIM.BLOCKS_AT_ONCE > 1 and len(odds[0]) == 9 and odds[0] == odds[1] == odds[2]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: With so many seasons, 0.02 is over five standard errors of any chance.
 SEASONS = 20_000
 BLOCK_SEASONS = 1_000
+#: Blocks of a league that one call draws, so that its fixtures are sent and sorted less often.
+BLOCKS_AT_ONCE = 5
 #: Results drawn at once in one task.
 DRAWS_AT_ONCE = 2_000_000
 #: One point outweighs any goal difference.
@@ -50,24 +52,24 @@ def position_counts(home: np.ndarray, away: np.ndarray, chances: np.ndarray, sea
     """
     leads = lead_shares()
     limits = np.cumsum(np.hstack([chances[:, :1] * leads, chances[:, 1:2], chances[:, 2:] * leads]), 1)
-    limits /= limits[:, -1:]
+    limits = np.ascontiguousarray((limits / limits[:, -1:])[:, :8].T)
     lead = np.array([1, 2, 3, 4, 0, -1, -2, -3, -4])
-    worth = np.stack([POINT * np.array([3] * 4 + [1] + [0] * 4) + lead, POINT * np.array([0] * 4 + [1] + [3] * 4) - lead])
-    side = np.concatenate([home, away])
-    by_team = np.argsort(side, kind="stable")
-    first = np.searchsorted(side[by_team], np.arange(side.max() + 1))
-    counts = np.zeros((len(first), len(first)), np.int64)
-    step = max(1, DRAWS_AT_ONCE // len(side))
+    host, guest = (POINT * np.array(p) + lead * sign for p, sign in (([3] * 4 + [1] + [0] * 4, 1), ([0] * 4 + [1] + [3] * 4, -1)))
+    teams = max(home.max(), away.max()) + 1
+    counts = np.zeros(teams * teams, np.int64)
+    step = max(1, DRAWS_AT_ONCE // (2 * len(home)))
     for start in range(0, seasons, step):
         draws = rng.random((min(step, seasons - start), len(home)))
         outcome = np.zeros(draws.shape, np.int8)
-        for k in range(8):
-            outcome += draws > limits[:, k]
-        total = np.add.reduceat(np.hstack([worth[0][outcome], worth[1][outcome]])[:, by_team], first, axis=1)
-        order = np.argsort(-(total + rng.random(total.shape) / 2), axis=1)  # less than a goal: only level teams swap
-        for position, teams in enumerate(order.T):
-            counts[:, position] += np.bincount(teams, minlength=len(first))
-    return counts
+        for limit in limits:
+            outcome += draws > limit
+        total = np.zeros((teams, len(draws)))
+        for results, h, a in zip(np.ascontiguousarray(outcome.T), home, away):  # all seasons of one fixture
+            total[h] += host[results]
+            total[a] += guest[results]
+        order = np.argsort(-(total.T + rng.random(total.T.shape) / 2), axis=1)  # less than a goal: only level teams swap
+        counts += np.bincount((order * teams + np.arange(teams)).ravel(), minlength=len(counts))
+    return counts.reshape(teams, teams)
 
 
 def season_position_odds(fixtures: DataFrame, seasons: int = SEASONS, seed: int = 42) -> DataFrame:
@@ -81,20 +83,22 @@ def season_position_odds(fixtures: DataFrame, seasons: int = SEASONS, seed: int
     name = lambda side: F.lower(F.trim(f"{side}_team")).alias(side)
     played = fixtures.select("fixture_id", "league_key", name("home"), name("away"),
                              "home_win", "draw", "away_win").filter(F.col("home") != F.col("away"))
-    blocks = played.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(-(-seasons // BLOCK_SEASONS) - 1))))
+    blocks = -(-seasons // BLOCK_SEASONS)
+    dealt = played.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1), F.lit(BLOCKS_AT_ONCE))))
 
     def simulate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        league, block = key
+        league, first = key
         rows = rows.sort_values("fixture_id")
         teams, number = np.unique(np.concatenate([rows.home, rows.away]), return_inverse=True)
         home, away = number.reshape(2, -1)
-        rng = np.random.default_rng([seed, zlib.crc32(league.encode()), int(block)])
-        size = min(BLOCK_SEASONS, seasons - int(block) * BLOCK_SEASONS)
-        counts = position_counts(home, away, rows[["home_win", "draw", "away_win"]].to_numpy(), size, rng)
+        chances = rows[["home_win", "draw", "away_win"]].to_numpy()
+        counts = sum(position_counts(home, away, chances, min(BLOCK_SEASONS, seasons - block * BLOCK_SEASONS),
+                                     np.random.default_rng([seed, zlib.crc32(league.encode()), block]))
+                     for block in range(int(first), min(int(first) + BLOCKS_AT_ONCE, blocks)))
         team, position = np.indices(counts.shape)
         return pd.DataFrame({"league_key": league, "team": teams[team.ravel()], "position": position.ravel() + 1,
                              "times": counts.ravel()})
 
-    counted = blocks.groupBy("league_key", "block").applyInPandas(
+    counted = dealt.groupBy("league_key", "first").applyInPandas(
         simulate, "league_key string, team string, position int, times long")
     return counted.groupBy("league_key", "team", "position").agg((F.sum("times") / seasons).alias("probability"))
