@@ -125,3 +125,12 @@ def test_blocks_of_seasons_are_drawn_together(spark, monkeypatch):
         monkeypatch.setattr(SIM, "BLOCKS_AT_ONCE", blocks)
         odds.append({tuple(r) for r in SIM.season_position_odds(frame, 6_500).collect()})
     assert SIM.BLOCKS_AT_ONCE > 1 and len(odds[0]) == 9 and odds[0] == odds[1] == odds[2]
+
+
+def test_value_features_of_several_dates_come_at_once(spark, sf001):
+    sources = [read_table(spark, sf001, t) for t in ("player_valuations", "players", "transfers")]
+    newest = V.newest_values(sources[0]).cache()
+    ahead = newest.withColumn("date", F.date_add("date", 365))
+    both = V.value_features(newest.unionByName(ahead), *sources)
+    apart = V.value_features(newest, *sources).unionByName(V.value_features(ahead, *sources))
+    assert both.count() == apart.count() > newest.count() and both.exceptAll(apart).isEmpty()

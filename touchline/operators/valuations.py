@@ -99,12 +99,13 @@ VALUE_CATEGORIES = ["position", "sub_position", "foot"]
 def newest_values(valuations: DataFrame) -> DataFrame:
     """Each player's newest valuation of 0 or more: player_id, date and value."""
     usable = valuations.filter(F.col("market_value_in_eur") >= 0)
-    newest = day_values(usable).groupBy("player_id").agg(F.max(F.struct("date", "value")).alias("newest"))
+    newest = (usable.filter(F.col("player_id").isNotNull()).groupBy("player_id")
+              .agg(F.max(F.struct("date", F.col("market_value_in_eur").alias("value"))).alias("newest")))
     return newest.select("player_id", "newest.date", "newest.value")
 
 
 def value_features(asked: DataFrame, valuations: DataFrame, players: DataFrame, transfers: DataFrame) -> DataFrame:
-    """``asked`` (player_id, date, ...; one row a player) with ``previous_value`` and features for a forecast of that date.
+    """``asked`` (player_id, date, ...; one row for each player and date) with ``previous_value`` and features for a forecast of that date.
 
     Only valuations and transfers at least HORIZON_DAYS older than the date are used, and what
     is known about the player for good.  Players that are unknown or had no
@@ -115,17 +116,19 @@ def value_features(asked: DataFrame, valuations: DataFrame, players: DataFrame,
     log = lambda value: F.log1p(F.greatest(value.cast("double"), F.lit(0.0)))
     at, value = F.col("date"), F.col("value")
     history = (day_values(valuations.filter(F.col("market_value_in_eur") >= 0)).join(until, "player_id").filter(at <= cutoff)
-               .groupBy("player_id").agg(
+               .groupBy("player_id", "until").agg(
                    F.max(F.struct("date", "value")).alias("previous"), F.max("value").alias("best"), F.min("date").alias("first"),
                    F.max(F.when(at <= F.date_sub(cutoff, HORIZON_DAYS), F.struct("date", "value"))).alias("earlier")))
     fee = F.when(~F.isnan("transfer_fee"), F.col("transfer_fee"))
-    moved = (transfers.join(until, "player_id").filter(F.col("transfer_date") <= cutoff).groupBy("player_id").agg(
+    moved = (transfers.join(until, "player_id").filter(F.col("transfer_date") <= cutoff).groupBy("player_id", "until").agg(
         F.max(F.when(fee > 0, F.struct("transfer_date", fee.alias("fee")))).alias("last"),
         F.count_distinct("transfer_date").alias("moves")))
     person = PL.nan_as_null(PL.greatest_rows(players)).select(
         "player_id", "date_of_birth", "height_in_cm",
         *[F.coalesce(F.lower(F.trim(c)), F.lit("")).alias(c) for c in VALUE_CATEGORIES])
-    rows = asked.join(person, "player_id").join(history, "player_id").join(moved, "player_id", "left")
+    asked_on = lambda known: known.withColumnRenamed("until", "date")
+    rows = (asked.join(person, "player_id").join(asked_on(history), ["player_id", "date"])
+            .join(asked_on(moved), ["player_id", "date"], "left"))
     previous = F.col("previous.value")
     return rows.select(
         *asked.columns, previous.alias("previous_value"), *VALUE_CATEGORIES, log(previous).alias("log_previous"),

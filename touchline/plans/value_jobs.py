@@ -43,13 +43,16 @@ def player_value_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     t = Tables(spark, data_dir)
     out = output_dir or job_dir(spark, "player_value_forecast", source_tag(data_dir))
     sources = (t.player_valuations, t.players, t.transfers)
-    newest = V.newest_values(t.player_valuations)
-    files.write_parquet(V.value_features(newest, *sources).withColumn("is_test", V.is_held_out()), out + "/rows")
-    rows = spark.read.parquet(out + "/rows")
+    files.write_parquet(V.newest_values(t.player_valuations), out + "/newest")
+    newest = spark.read.parquet(out + "/newest")
+    # One pass over all valuations gives the features of both dates.
+    ahead = newest.select("player_id", F.date_add("date", V.HORIZON_DAYS).alias("date"), F.lit(None).cast("long").alias("value"))
+    files.write_parquet(V.value_features(newest.unionByName(ahead), *sources).withColumn("is_test", V.is_held_out()), out + "/rows")
+    features = spark.read.parquet(out + "/rows")
+    rows, upcoming = features.filter("value is not null"), features.filter("value is null")
     model = V.fit_value_model(rows.filter(~F.col("is_test")))
     model.write().overwrite().save(out + "/model")
-    ahead = newest.select("player_id", F.date_add("date", V.HORIZON_DAYS).alias("date"))
-    files.write_parquet(V.forecast_values(model, V.value_features(ahead, *sources))
+    files.write_parquet(V.forecast_values(model, upcoming)
                         .select("player_id", "date", F.col("previous_value").alias("value"), "predicted_value"), out + "/next_year")
     files.write_parquet(V.forecast_values(model, rows.filter(F.col("is_test")))
                         .select("player_id", "date", "value", "previous_value", "predicted_value"), out + "/held_out")
