@@ -4,6 +4,7 @@ majority class, and predictions that do not depend on input partitioning."""
 from __future__ import annotations
 
 import collections
+import datetime
 import os
 
 import numpy as np
@@ -109,6 +110,29 @@ def test_features_use_only_earlier_dates(spark, sf001):
     assert a.join(on_day, "match_id").exceptAll(b.join(on_day, "match_id")).count() == 0
 
 
+def test_each_team_is_one_series(spark):
+    """One shuffle each brings a match to its pair, its teams and back together; forms count match days, not snapshots."""
+    day = lambda k: datetime.date(2020, 1, 1) + datetime.timedelta(days=k)
+    # Team 1 scores k goals on day k, in two matches on day 3.
+    played = [(10 * k + away, 9, "2020", day(k), 1, away, k, 0) for k, away in ((1, 2), (2, 2), (3, 2), (3, 3), (4, 2), (5, 2), (6, 2), (7, 2))]
+    res = spark.createDataFrame(played, "match_id long, league_id long, season string, match_date date, "
+                                "home_id long, away_id long, home_goals int, away_goals int")
+    teams = spark.createDataFrame([(1,), (2,), (3,)], "team_id long")
+    attrs = spark.createDataFrame([(k, 1, day(k), *[50 + k] * 5) for k in (4, 6, 8)],
+                                  "snapshot_id long, team_id long, snapshot_date date, " + ", ".join(f"{c} int" for c in ml.RATINGS))
+    rows = ml.leak_free_features(res, teams, attrs)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Two more for each side's look-up among the known teams, and one to list these.
+    assert plan.count("Exchange hashpartitioning") <= 3 + 2 * 3
+    got = {r.match_id: r for r in rows.collect()}
+    assert len(got) == len(played) and got[12].home_career_n == 0 and got[12].home_recent_gf is None
+    assert got[32].home_career_n == got[33].home_career_n == 2
+    last = got[72]
+    assert (last.home_recent_gf, last.home_career_gf, last.home_career_n) == pytest.approx((23 / 6, 24 / 7, 7))
+    assert (last.h2h_n, last.h2h_home_share, last.build_up_speed, last.build_up_speed_away) == (6, 1, 56, None)
+    assert got[42].build_up_speed == got[52].build_up_speed == 54 and got[33].build_up_speed is None
+
+
 @pytest.mark.parametrize("fit", [ml.fit_outcome_model, ml.fit_boosted_trees])
 def test_a_fit_lays_out_its_rows_once(spark, fit):
     """However many stages and classes read the training rows, each is made once."""

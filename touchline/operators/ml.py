@@ -9,6 +9,9 @@ pipeline fitted on the training rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,78 +98,16 @@ def previous_meeting_prediction(res: DataFrame) -> DataFrame:
         "prediction", F.coalesce(F.lag("label").over(w), F.lit("win")))
 
 
-def _team_day_history(res: DataFrame, asked: DataFrame | None = None) -> DataFrame:
-    """Per team and match date, its form before that date.
-
-    Results are first summed per (team, date), so every frame below ends
-    strictly before the date and a same-day match never leaks into a
-    feature.  ``recent_*`` cover the five previous match days, ``career_*``
-    all earlier ones.  ``asked`` (match_date, home_id, away_id) adds dates
-    without a result.
-    """
-    from touchline.operators.matches import team_matches
-    sums = {"n": F.lit(1), "gf": F.col("goals_for"), "ga": F.col("goals_against"),
-            "pts": F.col("points")}
-    played = team_matches(res).select("team_id", "match_date",
-                                      *[v.cast("bigint").alias(k) for k, v in sums.items()])
-    if asked is not None:
-        sides = asked.select("match_date", F.explode(F.array("home_id", "away_id")).alias("team_id"))
-        played = played.unionByName(sides.distinct().select(
-            "team_id", "match_date", *[F.lit(0).cast("bigint").alias(k) for k in sums]))
-    days = played.groupBy("team_id", "match_date").agg(*[F.sum(k).alias(k) for k in sums])
-    order = Window.partitionBy("team_id").orderBy("match_date")
-    recent = order.rowsBetween(-5, -1)
-    career = order.rowsBetween(Window.unboundedPreceding, -1)
-    mean = lambda col, w: F.try_divide(F.sum(col).over(w), F.sum("n").over(w))
-    return days.select(
-        "team_id", "match_date",
-        mean("gf", recent).alias("recent_gf"), mean("ga", recent).alias("recent_ga"),
-        mean("pts", recent).alias("recent_ppg"),
-        mean("gf", career).alias("career_gf"), mean("ga", career).alias("career_ga"),
-        mean("pts", career).alias("career_ppg"),
-        F.coalesce(F.sum("n").over(career), F.lit(0)).cast("double").alias("career_n"))
-
-
-def _pair_history(res: DataFrame, asked: DataFrame | None = None) -> DataFrame:
-    """Per ordered (host, visitor) and date, the earlier meetings' shares."""
-    key = ["home_id", "away_id", "match_date"]
-    met = res.select(*key, F.lit(1).alias("n"),
-                     (F.col("home_goals") > F.col("away_goals")).cast("int").alias("hw"),
-                     (F.col("home_goals") < F.col("away_goals")).cast("int").alias("aw"))
-    if asked is not None:
-        met = met.unionByName(asked.select(*key, *[F.lit(0).alias(k) for k in ("n", "hw", "aw")]))
-    days = met.groupBy(*key).agg(*[F.sum(k).alias(k) for k in ("n", "hw", "aw")])
-    w = (Window.partitionBy("home_id", "away_id").orderBy("match_date")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return days.select(
-        "home_id", "away_id", "match_date",
-        F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double").alias("h2h_n"),
-        F.try_divide(F.sum("hw").over(w), F.sum("n").over(w)).alias("h2h_home_share"),
-        F.try_divide(F.sum("aw").over(w), F.sum("n").over(w)).alias("h2h_away_share"))
-
-
 TEAM_FEATURES = ["recent_gf", "recent_ga", "recent_ppg", "career_gf", "career_ga",
                  "career_ppg", "career_n"]
-
-
-def _with_histories(rows: DataFrame, res: DataFrame, asked: DataFrame | None = None) -> DataFrame:
-    """``rows`` (match_date, home_id, away_id, ...) with both teams' and the pair's history."""
-    hist = _team_day_history(res, asked)
-    host = hist.select(F.col("team_id").alias("home_id"), "match_date",
-                       *[F.col(c).alias("home_" + c) for c in TEAM_FEATURES])
-    visitor = hist.select(F.col("team_id").alias("away_id"), "match_date",
-                          *[F.col(c).alias("away_" + c) for c in TEAM_FEATURES])
-    return (rows.join(host, ["home_id", "match_date"], "left")
-            .join(visitor, ["away_id", "match_date"], "left")
-            .join(_pair_history(res, asked), ["home_id", "away_id", "match_date"], "left")
-            .withColumn("ppg_diff", F.col("home_career_ppg") - F.col("away_career_ppg"))
-            .withColumn("recent_diff", F.col("home_recent_ppg") - F.col("away_recent_ppg")))
-
-
 MODEL_FEATURES = ([f"{side}_{c}" for side in ("home", "away") for c in TEAM_FEATURES]
                   + ["h2h_n", "h2h_home_share", "h2h_away_share"]
                   + RATINGS + [c + "_away" for c in RATINGS] + ["ppg_diff", "recent_diff"])
 
+RECENT_DAYS = 5
+# Rows of a team's series, in their order within a date.
+SNAPSHOT, HOST, VISITOR = range(3)
+
 
 def _between_known_teams(res: DataFrame, teams: DataFrame) -> DataFrame:
     known = teams.select("team_id").distinct()
@@ -174,14 +115,79 @@ def _between_known_teams(res: DataFrame, teams: DataFrame) -> DataFrame:
             .join(known.withColumnRenamed("team_id", "away_id"), "away_id", "left_semi"))
 
 
+def _form(side: str) -> dict[str, Column]:
+    """One side's features from its totals ``{side}_recent_n``, ``{side}_career_n`` and so on."""
+    mean = lambda span, k: F.try_divide(F.col(f"{side}_{span}_{k}"), F.col(f"{side}_{span}_n"))
+    means = {f"{side}_{span}_{c}": mean(span, k) for span in ("recent", "career")
+             for c, k in (("gf", "gf"), ("ga", "ga"), ("ppg", "pts"))}
+    return means | {f"{side}_career_n": F.col(f"{side}_career_n")}
+
+
+def _model_features(totals: DataFrame, *keep: str | Column) -> DataFrame:
+    """``keep`` and the features, from both sides' and the pair's totals and the ratings."""
+    made = _form("home") | _form("away") | {
+        "h2h_home_share": F.try_divide("h2h_hw", "h2h_n"), "h2h_away_share": F.try_divide("h2h_aw", "h2h_n")}
+    made |= {f"{c}_diff": made[f"home_{k}_ppg"] - made[f"away_{k}_ppg"]
+             for c, k in (("ppg", "career"), ("recent", "recent"))}
+    return totals.select(*keep, *[made.get(c, F.col(c)).cast("double").alias(c) for c in MODEL_FEATURES])
+
+
+def _with_earlier_meetings(res: DataFrame) -> DataFrame:
+    """Adds how often this host met this visitor before the match's date, and who won."""
+    w = Window.partitionBy("home_id", "away_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    won = lambda winner, loser: F.count_if(F.col(f"{winner}_goals") > F.col(f"{loser}_goals")).over(w)
+    counts = {"h2h_n": F.count(F.lit(1)).over(w), "h2h_hw": won("home", "away"), "h2h_aw": won("away", "home")}
+    return (res.select("match_id", F.unix_date("match_date").alias("day"), "home_id", "away_id",
+                       "home_goals", "away_goals")
+            .withColumns({k: F.when(F.col("day").isNotNull(), v) for k, v in counts.items()}))
+
+
 def leak_free_features(res: DataFrame, teams: DataFrame, attrs: DataFrame) -> DataFrame:
     """Model rows: results between two known teams with features that use
-    only matches dated before the match and ratings known on its date."""
-    from touchline.operators.features import point_in_time_attributes
-    res = _between_known_teams(res, teams)
-    rows = res.select("match_id", "match_date", "home_id", "away_id", O.label_outcome().alias("label"))
-    rows = _with_histories(rows, res).join(point_in_time_attributes(res, attrs), "match_id", "left")
-    return rows.select("match_id", "label", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
+    only matches dated before the match and ratings known on its date.
+
+    Each team's matches and rating snapshots form one series, from which a single
+    pass takes its form and ratings before every match.  ``recent_*`` cover the
+    five previous match days, ``career_*`` all earlier ones; both frames end
+    before the match's date, so a same-day match never leaks into a feature.
+    Shuffles carry whole-number totals, which pack better than their means.
+
+    The rows are hash-partitioned on match_id (into the session's shuffle partition
+    count) and sorted, however the input was partitioned.
+    """
+    pair, known = ["h2h_n", "h2h_hw", "h2h_aw"], F.col("day").isNotNull()
+    side = lambda me, other, kind: F.struct(
+        F.col(f"{me}_id").alias("team_id"), F.lit(kind).alias("kind"),
+        F.col(f"{me}_goals").cast("bigint").alias("gf"), F.col(f"{other}_goals").cast("bigint").alias("ga"),
+        *[(F.col(c) if kind == HOST else F.lit(None).cast("bigint")).alias(c) for c in pair])
+    games = _with_earlier_meetings(_between_known_teams(res, teams)).select(
+        "match_id", "day", F.inline(F.array(side("home", "away", HOST), side("away", "home", VISITOR))))
+    # Snapshots of a date come before its matches, larger snapshot ids later.
+    snaps = attrs.select("team_id", F.unix_date("snapshot_date").alias("day"), F.lit(SNAPSHOT).alias("kind"),
+                         "snapshot_id", *RATINGS)
+    order = Window.partitionBy("team_id").orderBy("day", "kind", "snapshot_id")
+    so_far, before = [order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1)]
+    played = F.col("kind") != SNAPSHOT
+    last_day = F.last(F.when(played, F.col("day")), ignorenulls=True).over(before)
+    series = games.unionByName(snaps, allowMissingColumns=True).withColumns(
+        {c: F.last(c, ignorenulls=True).over(so_far) for c in RATINGS}
+        | {"new_day": (played & ~last_day.eqNullSafe(F.col("day"))).cast("int")})
+    series = series.withColumn("match_day", F.sum("new_day").over(so_far)).filter(played)
+    by_day = Window.partitionBy("team_id").orderBy("match_day")
+    form = {}
+    for span, start in (("recent", -RECENT_DAYS), ("career", Window.unboundedPreceding)):
+        w = by_day.rangeBetween(start, -1)
+        form |= {f"{span}_n": F.when(known, F.count(F.lit(1)).over(w)), f"{span}_gf": F.sum("gf").over(w),
+                 f"{span}_ga": F.sum("ga").over(w), f"{span}_pts": F.sum(O.result_points("gf", "ga")).over(w)}
+    partitions = int(res.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = (series.select("match_id", "kind", "gf", "ga", *pair, *RATINGS, *[v.alias(k) for k, v in form.items()])
+             .repartition(partitions, "match_id"))
+    of = lambda kind, c: F.max(F.when(F.col("kind") == kind, F.col(c)))
+    totals = sides.groupBy("match_id").agg(
+        *[of(HOST, c).alias(c) for c in ["gf", "ga", *pair, *RATINGS]],
+        *[of(VISITOR, c).alias(c + "_away") for c in RATINGS],
+        *[of(kind, c).alias(f"{name}_{c}") for kind, name in ((HOST, "home"), (VISITOR, "away")) for c in form])
+    return _model_features(totals, "match_id", O.label_outcome("gf", "ga").alias("label")).sortWithinPartitions("match_id")
 
 
 def upcoming_features(pairs: DataFrame, res: DataFrame, teams: DataFrame,
@@ -190,11 +196,29 @@ def upcoming_features(pairs: DataFrame, res: DataFrame, teams: DataFrame,
     from all results and the newest ratings.  A side without a history, or a
     null one, has null features."""
     from touchline.operators.features import with_latest_attributes
-    # A date after every result.
-    asked = pairs.select("home_id", "away_id").distinct().withColumn(
-        "match_date", F.lit("9999-12-31").cast("date"))
-    rows = with_latest_attributes(_with_histories(asked, _between_known_teams(res, teams), asked), attrs)
-    return rows.select("home_id", "away_id", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
+    res = _between_known_teams(res, teams)
+    side = lambda me, other: F.struct(F.col(f"{me}_id").alias("team_id"), F.col(f"{me}_goals").cast("bigint").alias("gf"),
+                                      F.col(f"{other}_goals").cast("bigint").alias("ga"))
+    games = res.select("match_date", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    newest = F.dense_rank().over(Window.partitionBy("team_id").orderBy(F.desc("match_date")))
+    def form(rows: DataFrame, span: str) -> DataFrame:
+        return rows.groupBy("team_id").agg(
+            F.count(F.lit(1)).alias(f"{span}_n"), F.sum("gf").alias(f"{span}_gf"), F.sum("ga").alias(f"{span}_ga"),
+            F.sum(O.result_points("gf", "ga")).alias(f"{span}_pts"))
+    forms = form(games, "career").join(
+        form(games.withColumn("newest", newest).filter(F.col("newest") <= RECENT_DAYS), "recent"), "team_id")
+    met = res.groupBy("home_id", "away_id").agg(
+        F.count(F.lit(1)).alias("h2h_n"), F.count_if(F.col("home_goals") > F.col("away_goals")).alias("h2h_hw"),
+        F.count_if(F.col("home_goals") < F.col("away_goals")).alias("h2h_aw"))
+    rows = pairs.select("home_id", "away_id").distinct().join(met, ["home_id", "away_id"], "left")
+    for name in ("home", "away"):
+        rows = rows.join(forms.select(*[F.col(c).alias(f"{name}_{'id' if c == 'team_id' else c}") for c in forms.columns]),
+                         f"{name}_id", "left")
+    none_yet = lambda c, *ids: F.when(reduce(and_, [F.col(i).isNotNull() for i in ids]), F.coalesce(c, F.lit(0)))
+    rows = rows.withColumns({"h2h_n": none_yet("h2h_n", "home_id", "away_id"),
+                             "home_career_n": none_yet("home_career_n", "home_id"),
+                             "away_career_n": none_yet("away_career_n", "away_id")})
+    return _model_features(with_latest_attributes(rows, attrs), "home_id", "away_id")
 
 
 def feature_names(df: DataFrame) -> list[str]:
@@ -204,18 +228,14 @@ def feature_names(df: DataFrame) -> list[str]:
 def _fitted(train: DataFrame, features: list[str], stages: list):
     """Mean imputation and ``stages``, fitted on the training rows only.
 
-    The training rows are hash-partitioned on match_id (into the session's
-    shuffle partition count) and sorted, so the fit sees the same partitions
-    however the input was partitioned.  They are kept until the fit is done, since
-    each stage reads them anew.
+    The rows are taken as ``leak_free_features`` lays them out, so the fit sees the
+    same partitions however its input was partitioned.  They are kept until the fit
+    is done, since each stage reads them anew.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, VectorAssembler
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     imputed = [f"{c}__i" for c in features]
-    data = (train.withColumn("label_code", O.label_code("label").cast("double"))
-            .repartition(partitions, "match_id").sortWithinPartitions("match_id")
-            .select(*features, "label_code").persist())
+    data = train.select(*features, O.label_code("label").cast("double").alias("label_code")).persist()
     try:
         return Pipeline(stages=[
             Imputer(strategy="mean", inputCols=features, outputCols=imputed),

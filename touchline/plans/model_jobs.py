@@ -37,11 +37,11 @@ def outcome_classification_report(spark: SparkSession, data_dir: str) -> DataFra
     return ml.classification_report(ml.previous_meeting_prediction(res))
 
 
-def _model_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def _model_rows(spark: SparkSession, data_dir: str, out: str, results: DataFrame | None = None) -> DataFrame:
     """Leak-free features with the split, stored once so that fitting and
     scoring read the same rows."""
     t = Tables(spark, data_dir)
-    rows = ml.leak_free_features(M.results(t.matches), t.teams, t.team_attributes)
+    rows = ml.leak_free_features(M.results(t.matches) if results is None else results, t.teams, t.team_attributes)
     files.write_parquet(ml.assign_split(rows), out + "/rows")
     return spark.read.parquet(out + "/rows")
 
@@ -95,7 +95,11 @@ def trained_fixture_forecast(spark: SparkSession, data_dir: str,
     """
     t = Tables(spark, data_dir)
     out = output_dir or job_dir(spark, "trained_fixture_forecast", source_tag(data_dir))
-    rows = _model_rows(spark, data_dir, out)
+    # Both the model's rows and the fixtures' features need the results.
+    files.write_parquet(M.results(t.matches).select("match_id", "match_date", "home_id", "away_id", "home_goals",
+                                                    "away_goals"), out + "/results")
+    results = spark.read.parquet(out + "/results")
+    rows = _model_rows(spark, data_dir, out, results)
     model = ml.fit_outcome_model(rows.filter(~F.col("is_test")), ml.feature_names(rows))
     model.write().overwrite().save(out + "/model")
     cover = FC.name_coverage(FC.projection_resolution(t.fixtures, t.team_aliases, t.teams), t.teams)
@@ -104,13 +108,13 @@ def trained_fixture_forecast(spark: SparkSession, data_dir: str,
                         .join(side("away"), "away_team", "left")
                         .select("fixture_id", "home_id", "away_id"), out + "/pairings")
     pairings = spark.read.parquet(out + "/pairings")
-    features = ml.upcoming_features(pairings, M.results(t.matches), t.teams, t.team_attributes)
+    features = ml.upcoming_features(pairings, results, t.teams, t.team_attributes)
     same = (pairings.home_id.eqNullSafe(features.home_id)) & (pairings.away_id.eqNullSafe(features.away_id))
     chances = ["home_win", "draw", "away_win"]
     fixtures = (ml.outcome_probabilities(model, pairings.join(features, same).select("fixture_id", *ml.MODEL_FEATURES))
                 .groupBy("fixture_id").agg(*[F.avg(c).alias(c) for c in chances]))
-    results = ml.outcome_probabilities(model, rows.filter(F.col("is_test")))
-    forecast = (results.select(F.lit("result").alias("kind"), F.col("match_id").alias("id"), "label", *chances)
+    held_out = ml.outcome_probabilities(model, rows.filter(F.col("is_test")))
+    forecast = (held_out.select(F.lit("result").alias("kind"), F.col("match_id").alias("id"), "label", *chances)
                 .unionByName(fixtures.select(F.lit("fixture").alias("kind"), F.col("fixture_id").alias("id"),
                                              F.lit(None).cast("string").alias("label"), *chances)))
     files.write_parquet(forecast, out + "/forecast")
