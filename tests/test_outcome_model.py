@@ -147,3 +147,19 @@ def test_a_fit_lays_out_its_rows_once(spark, fit):
                                    feature("id").alias("form"))
     fit(rows, ["form"], 2)
     assert made.value == 300
+
+
+def test_trees_take_a_task_for_each_partition_of_their_rows(spark):
+    """Trees take hundreds of short steps, so needless tasks add up."""
+    rows = spark.range(0, 300, 1, 2).select(
+        F.col("id").alias("match_id"), F.element_at(F.array(*map(F.lit, ml.CLASSES)), (F.col("id") % 3 + 1).cast("int")).alias("label"),
+        (F.col("id") * 7919 % 101).cast("double").alias("form"))
+    context = spark.sparkContext
+    context.setJobGroup("trees", "fit of boosted trees")
+    try:
+        ml.fit_boosted_trees(rows, ["form"], 2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("trees") for s in tracker.getJobInfo(j).stageIds]
+    assert len(stages) > 10 and max(s.numTasks for s in stages if s) == 2

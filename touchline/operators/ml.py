@@ -260,12 +260,16 @@ def fit_outcome_model(train: DataFrame, features: list[str], max_iter: int = 100
 def fit_boosted_trees(train: DataFrame, features: list[str], rounds: int = 20, depth: int = 3,
                       rate: float = 0.3):
     """Mean imputation and boosted trees: one ensemble for each outcome against
-    the other two, of which the surest decides."""
+    the other two, of which the surest decides.
+
+    The ensembles are fitted one after the other, since each keeps its own copy of
+    all training rows in memory.
+    """
     from pyspark.ml.classification import GBTClassifier, OneVsRest
     trees = GBTClassifier(featuresCol="raw_features", labelCol="label_code", maxIter=rounds,
                           maxDepth=depth, stepSize=rate, seed=SPLIT_SEED)
     return _fitted(train, features, [OneVsRest(
-        classifier=trees, featuresCol="raw_features", labelCol="label_code", parallelism=len(CLASSES))])
+        classifier=trees, featuresCol="raw_features", labelCol="label_code", parallelism=1)])
 
 
 def predict_outcomes(model, rows: DataFrame) -> DataFrame:
